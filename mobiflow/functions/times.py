@@ -29,6 +29,12 @@ def date_lit(value: date) -> Column:
     return F.expr(f"date'{value.isoformat()}'")
 
 
+def utc_now(spark) -> Column:
+    """The current time as UTC wall clock, whatever the session time zone."""
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    return F.convert_timezone(F.lit(tz), F.lit("UTC"), F.localtimestamp())
+
+
 def to_local(c: ColumnLike, tz: str = LOCAL_TZ) -> Column:
     """UTC wall clock to the wall clock of ``tz``."""
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), _col(c))
