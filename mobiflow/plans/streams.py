@@ -8,14 +8,16 @@ must add nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mobiflow.operators.air_quality import active_sensors
-from mobiflow.operators.stations import RAW_STATUS_COLUMNS
+from mobiflow.operators.stations import RAW_STATUS_COLUMNS, latest_load_rows
 from mobiflow.plans import inputs
 from mobiflow.plans.status import read_raw_status
 from mobiflow.session import configure_session, work_dir
 from mobiflow.sources.tables import read_table
 from mobiflow.streaming import loads
+from mobiflow.streaming import publish as publish_streams
 from mobiflow.streaming import status as status_streams
 from mobiflow.streaming.sources import MESSAGE_COLUMNS, table_stream
 
@@ -83,3 +85,25 @@ def stream_air_quality_hourly(spark: SparkSession, root: str) -> DataFrame:
         )
     )
     return loads.read_first_values(spark, table)
+
+
+def published_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """Envelopes of every polled status snapshot (latest load run of each hour)."""
+    configure_session(spark)
+    reports = latest_load_rows(inputs.status_reports(spark, root))
+    payloads = publish_streams.snapshot_payloads(reports)
+    return publish_streams.envelopes(payloads, "polled_at", F.col("system_id"))
+
+
+def publish_status_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """Publish each status snapshot as an envelope to the topic stand-in, and read it back."""
+    sink = work_dir(spark, "status_topic")
+    publish_streams.publish(published_envelopes(spark, root), sink)
+    return spark.read.schema("sent_at timestamp_ntz, key string, value string").json(sink)
+
+
+def replay_status_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Republish the snapshot in force at every 15-minute step of each system's history."""
+    configure_session(spark)
+    reports = latest_load_rows(inputs.status_reports(spark, root))
+    return publish_streams.replay(publish_streams.snapshot_payloads(reports))
