@@ -149,20 +149,36 @@ def drop_informational(events: DataFrame) -> DataFrame:
     return events.where(real("cause") | real("severity"))
 
 
-# Daily counters: name -> predicate on a flagged event.
-DAILY_COUNTERS = {
-    "num_active_disruptions": F.lit(True),
-    "num_planned_disruptions": F.col("is_planned"),
-    "num_short_disruptions": F.col("duration_category") == "short",
-    "num_medium_disruptions": F.col("duration_category") == "medium",
-    "num_long_disruptions": F.col("duration_category") == "long",
-    "num_extended_disruptions": F.col("duration_category") == "extended",
-    "num_persistent_disruptions": F.col("duration_category") == "persistent",
-    "num_construction_disruptions": F.col("cause") == "TRAVAUX",
-    "num_incident_disruptions": F.col("cause").isin("PERTURBATION", "INFORMATION"),
-    "num_blocking_disruptions": F.col("severity") == "BLOQUANTE",
-    "num_delayed_disruptions": F.col("severity").isin("PERTURBEE", "INFORMATION"),
-}
+def daily_counters() -> dict[str, Column]:
+    """Daily counters: name -> predicate on a flagged event."""
+    return {
+        "num_active_disruptions": F.lit(True),
+        "num_planned_disruptions": F.col("is_planned"),
+        "num_short_disruptions": F.col("duration_category") == "short",
+        "num_medium_disruptions": F.col("duration_category") == "medium",
+        "num_long_disruptions": F.col("duration_category") == "long",
+        "num_extended_disruptions": F.col("duration_category") == "extended",
+        "num_persistent_disruptions": F.col("duration_category") == "persistent",
+        "num_construction_disruptions": F.col("cause") == "TRAVAUX",
+        "num_incident_disruptions": F.col("cause").isin("PERTURBATION", "INFORMATION"),
+        "num_blocking_disruptions": F.col("severity") == "BLOQUANTE",
+        "num_delayed_disruptions": F.col("severity").isin("PERTURBEE", "INFORMATION"),
+    }
+
+
+DAILY_COUNTER_NAMES = [
+    "num_active_disruptions",
+    "num_planned_disruptions",
+    "num_short_disruptions",
+    "num_medium_disruptions",
+    "num_long_disruptions",
+    "num_extended_disruptions",
+    "num_persistent_disruptions",
+    "num_construction_disruptions",
+    "num_incident_disruptions",
+    "num_blocking_disruptions",
+    "num_delayed_disruptions",
+]
 
 DAILY_FACT_COLUMNS = [
     "date_cet",
@@ -204,12 +220,13 @@ def daily_disruption_fact(flagged: DataFrame, first_day: date, last_day: date) -
         F.least(F.to_date("end_ts"), last).alias("hi"),
     ).where(F.col("lo") <= F.col("hi"))
 
-    names = list(DAILY_COUNTERS)
-    flags = [F.when(DAILY_COUNTERS[n], 1).otherwise(0).alias(n) for n in names]
+    counters = daily_counters()
+    names = list(counters)
+    flags = [F.when(counters[n], 1).otherwise(0).alias(n) for n in names]
     plus = ev.select(F.col("lo").alias("date_cet"), *flags)
     minus = ev.select(
         F.date_add("hi", 1).alias("date_cet"),
-        *[(-F.when(DAILY_COUNTERS[n], 1).otherwise(0)).alias(n) for n in names],
+        *[(-F.when(counters[n], 1).otherwise(0)).alias(n) for n in names],
     )
     deltas = plus.unionByName(minus).groupBy("date_cet").agg(*[F.sum(n).alias(n) for n in names])
 

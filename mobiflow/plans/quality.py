@@ -9,7 +9,7 @@ from mobiflow.functions.categories import LABELS
 from mobiflow.functions.times import utc_now
 from mobiflow.operators import quality as Q
 from mobiflow.operators.dimensions import dim_time
-from mobiflow.operators.disruptions import DAILY_COUNTERS
+from mobiflow.operators.disruptions import DAILY_COUNTER_NAMES
 from mobiflow.operators.stations import hourly_station_status, flagged_reports
 from mobiflow.plans import inputs
 from mobiflow.plans.calendar import build_dim_calendar, load_holidays
@@ -54,7 +54,7 @@ def declared_suites(spark: SparkSession, root: str) -> list[tuple[str, DataFrame
         Q.expression("maintenance_not_negative", "num_bikes_in_maintenance >= 0", "warn"),
         Q.expression("utc_before_local", "last_reported < timestamp_cet_cest", "warn"),
     ]
-    counts = [c for c in DAILY_COUNTERS if c != "num_persistent_disruptions"]
+    counts = [c for c in DAILY_COUNTER_NAMES if c != "num_persistent_disruptions"]
     return [
         (
             "raw_station_status",
