@@ -178,6 +178,10 @@ class HourlyStatusUpdater:
     * a run's watermark is the newest report time of all earlier runs minus
       ``lateness``; older rows are dropped (the first run has none).
 
+    The rules are per load run, not per micro-batch, so the result is the same
+    however the runs are split into batches. The run and partition summaries
+    are one row per load run and per ingestion hour.
+
     State lives in three tables under ``state_root``, all written per batch id
     so that a replayed batch overwrites its own output: the run summaries
     (newest report time, partitions first seen), the accepted partial sums
@@ -199,39 +203,54 @@ class HourlyStatusUpdater:
         spark = batch.sparkSession
         runs = batch.groupBy("loaded_at").agg(F.max("last_reported").alias("max_reported"))
         parts = batch.groupBy("ingestion_date", "ingestion_hour").agg(F.min("loaded_at").alias("first_loaded_at"))
-
-        prior_max = None
-        seen = None
         if path_exists(spark, self.runs_path):
             earlier = spark.read.parquet(self.runs_path).where(F.col("batch_id") < batch_id)
-            prior_max = earlier.where(F.col("kind") == "run").agg(F.max("max_reported").alias("m")).first()["m"]
-            seen = earlier.where(F.col("kind") == "partition").select(
-                "ingestion_date", "ingestion_hour", F.col("loaded_at").alias("seen_at")
-            )
+            all_runs = earlier.where(F.col("kind") == "run").select("loaded_at", "max_reported").unionByName(runs)
+            all_parts = earlier.where(F.col("kind") == "partition").select(
+                "ingestion_date", "ingestion_hour", F.col("loaded_at").alias("first_loaded_at")
+            ).unionByName(parts)
+        else:
+            all_runs, all_parts = runs, parts
+        # A load run may span micro-batches: its newest report time and each
+        # partition's first load run are judged over all batches so far.
+        all_runs = all_runs.groupBy("loaded_at").agg(F.max("max_reported").alias("max_reported"))
+        first_runs = all_parts.groupBy("ingestion_date", "ingestion_hour").agg(
+            F.min("first_loaded_at").alias("first_loaded_at")
+        )
 
         # Watermark of each run: newest report time of all earlier runs, minus lateness.
         w = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-        marks = runs.withColumn("before", F.max("max_reported").over(w))
-        if prior_max is not None:
-            marks = marks.withColumn("before", F.greatest(F.col("before"), F.lit(prior_max).cast("timestamp_ntz")))
-        marks = marks.select(
+        marks = all_runs.select(
             "loaded_at",
-            (F.col("before") - F.expr(f"INTERVAL {int(self.lateness.total_seconds())} SECONDS")).alias("watermark"),
+            (F.max("max_reported").over(w) - F.expr(f"INTERVAL {int(self.lateness.total_seconds())} SECONDS")).alias(
+                "watermark"
+            ),
+        )
+
+        rows = (
+            batch.where(F.col("station_id").isNotNull())
+            .join(first_runs, ["ingestion_date", "ingestion_hour"])
+            .where(F.col("loaded_at") == F.col("first_loaded_at"))
+            .join(marks, "loaded_at")
+            .where(F.col("watermark").isNull() | (F.col("last_reported") >= F.col("watermark")))
         )
 
-        rows = batch.where(F.col("station_id").isNotNull()).join(
-            parts, ["ingestion_date", "ingestion_hour"]
-        ).where(F.col("loaded_at") == F.col("first_loaded_at"))
-        if seen is not None:
-            rows = rows.join(seen, ["ingestion_date", "ingestion_hour"], "left_anti")
-        rows = rows.join(F.broadcast(marks), "loaded_at").where(
-            F.col("watermark").isNull() | (F.col("last_reported") >= F.col("watermark"))
+        run_rows = runs.select(
+            F.lit("run").alias("kind"), "loaded_at", "max_reported",
+            F.lit(None).cast("date").alias("ingestion_date"), F.lit(None).cast("int").alias("ingestion_hour"),
+        )
+        part_rows = parts.select(
+            F.lit("partition").alias("kind"), F.col("first_loaded_at").alias("loaded_at"),
+            F.lit(None).cast("timestamp_ntz").alias("max_reported"), "ingestion_date", "ingestion_hour",
         )
+        overwrite_partitions(run_rows.unionByName(part_rows).withColumn("batch_id", F.lit(batch_id)), self.runs_path, ["batch_id"])
 
         partials = _partials(flag_reports(attach_capacity(rows, self.history))).withColumns(
             {"hour_date": F.to_date("last_reported_hourly_utc"), "batch_id": F.lit(batch_id)}
         )
         overwrite_partitions(partials, self.partials_path, ["hour_date", "batch_id"])
+        if not path_exists(spark, self.partials_path):
+            return
 
         touched = spark.read.parquet(self.partials_path).where(F.col("batch_id") == batch_id).select(
             "station_id", "last_reported_hourly_utc", "hour_date"
@@ -245,16 +264,6 @@ class HourlyStatusUpdater:
         result = finish_hourly(recomputed).withColumn("hour_date", F.to_date("last_reported_hourly_utc"))
         upsert_by_key(spark, result, self.result_path, ["station_id", "last_reported_hourly_utc"], ["hour_date"], self.staging)
 
-        run_rows = runs.select(
-            F.lit("run").alias("kind"), "loaded_at", "max_reported",
-            F.lit(None).cast("date").alias("ingestion_date"), F.lit(None).cast("int").alias("ingestion_hour"),
-        )
-        part_rows = parts.select(
-            F.lit("partition").alias("kind"), F.col("first_loaded_at").alias("loaded_at"),
-            F.lit(None).cast("timestamp_ntz").alias("max_reported"), "ingestion_date", "ingestion_hour",
-        )
-        overwrite_partitions(run_rows.unionByName(part_rows).withColumn("batch_id", F.lit(batch_id)), self.runs_path, ["batch_id"])
-
     def result(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.result_path).select(*HOURLY_STREAM_COLUMNS)
 
