@@ -190,3 +190,23 @@ def mart_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def query_marts_default(spark: SparkSession, root: str) -> DataFrame:
     """Station availability by weekday and AM/PM, answered with SQL over the marts."""
     return query_marts(spark, mart_views(spark, root), DEFAULT_MART_SQL)
+
+
+# Reference SQL (DuckDB) for failed_checks_trend over the run_results table.
+FAILED_CHECKS_TREND_SQL = """
+WITH results AS (
+    SELECT environment, generated_at, UNNEST(results) AS r FROM run_results
+), tests AS (
+    SELECT environment, CAST(generated_at AS DATE) AS run_date, r.status AS status
+    FROM results WHERE starts_with(r.unique_id, 'test.')
+)
+SELECT environment, run_date,
+       COUNT(*) AS tests,
+       COUNT(*) FILTER (WHERE status = 'pass') AS passed,
+       COUNT(*) FILTER (WHERE status = 'warn') AS warned,
+       COUNT(*) FILTER (WHERE status = 'fail') AS failed,
+       COUNT(*) FILTER (WHERE status = 'error') AS errored,
+       COUNT(*) FILTER (WHERE status = 'fail') / COUNT(*) AS fail_rate
+FROM tests
+GROUP BY environment, run_date
+"""

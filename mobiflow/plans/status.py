@@ -271,3 +271,72 @@ def approx_top_reporting_stations(spark: SparkSession, root: str, min_share: flo
     return counts.where(F.col("approx_reports") >= total * F.lit(min_share)).select(
         "station_id", "approx_reports", (F.col("approx_reports") / total).alias("approx_share")
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the feed tables as views.
+LOAD_STATS_SQL = """
+SELECT ingestion_date, ingestion_hour,
+       COUNT(*) AS row_count,
+       COUNT(DISTINCT loaded_at) AS load_runs,
+       COUNT(*) FILTER (WHERE loaded_at < latest) AS reloaded_rows,
+       COUNT(*) FILTER (WHERE station_id IS NULL) AS null_station_rows,
+       MAX(last_reported) AS max_last_reported
+FROM (SELECT *, MAX(loaded_at) OVER (PARTITION BY ingestion_date, ingestion_hour) AS latest FROM station_reports)
+GROUP BY ingestion_date, ingestion_hour
+"""
+
+LATE_REPORTS_SQL = """
+WITH cur AS (
+    SELECT *, CAST(ingestion_date AS TIMESTAMP) + to_hours(ingestion_hour) AS arrival
+    FROM (SELECT *, MAX(loaded_at) OVER (PARTITION BY ingestion_date, ingestion_hour) AS latest FROM station_reports)
+    WHERE loaded_at = latest
+), marked AS (
+    SELECT *, last_reported = TIMESTAMP '1970-01-01 00:00:00' AS is_epoch,
+           last_reported <> TIMESTAMP '1970-01-01 00:00:00' AND last_reported < arrival - INTERVAL 2 HOUR AS is_late
+    FROM cur
+)
+SELECT arrival AS arrival_hour_utc,
+       COUNT(*) AS reports,
+       COUNT(*) FILTER (WHERE is_epoch) AS epoch_reports,
+       COUNT(*) FILTER (WHERE is_late) AS late_reports,
+       MAX(CASE WHEN is_late THEN CAST(floor((epoch(arrival) - epoch(last_reported)) / 60) AS BIGINT) END) AS max_lateness_minutes
+FROM marked
+GROUP BY arrival
+"""
+
+STATUS_RANGE_FAILURES_SQL = """
+SELECT station_id, last_reported, timestamp_cet_cest, num_bikes_available, num_docks_available, file_path, loaded_at, failed_rule
+FROM (
+    SELECT *, 'bikes_range' AS failed_rule FROM station_reports WHERE num_bikes_available NOT BETWEEN 0 AND 200
+    UNION ALL
+    SELECT *, 'docks_range' AS failed_rule FROM station_reports WHERE num_docks_available NOT BETWEEN 0 AND 200
+    UNION ALL
+    SELECT *, 'utc_before_local' AS failed_rule FROM station_reports WHERE last_reported >= timestamp_cet_cest
+)
+"""
+
+DEDUPED_REPORTS_SQL = """
+SELECT DISTINCT station_id, num_bikes_available, num_docks_available, is_installed, is_renting, last_reported,
+       timestamp_cet_cest, ingestion_date, ingestion_hour, file_path, loaded_at, is_returning
+FROM (SELECT *, MAX(loaded_at) OVER (PARTITION BY ingestion_date, ingestion_hour) AS latest FROM station_reports)
+WHERE loaded_at = latest
+"""
+
+LATEST_STATION_STATUS_SQL = """
+SELECT station_id, last_reported, num_bikes_available, num_docks_available, is_installed, is_renting,
+       CAST(floor((epoch(TIMESTAMP '2025-11-02 12:00:00') - epoch(last_reported)) / 60) AS BIGINT) AS minutes_since_report
+FROM (SELECT *, MAX(loaded_at) OVER (PARTITION BY ingestion_date, ingestion_hour) AS latest FROM station_reports)
+WHERE loaded_at = latest AND station_id IS NOT NULL
+QUALIFY ROW_NUMBER() OVER (
+    PARTITION BY station_id
+    ORDER BY last_reported DESC, loaded_at DESC, num_bikes_available DESC NULLS LAST,
+             num_docks_available DESC NULLS LAST, is_installed DESC, is_renting DESC) = 1
+"""
+
+TOP_REPORTING_STATIONS_SQL = """
+WITH counts AS (SELECT station_id, COUNT(*) AS n FROM station_reports WHERE station_id IS NOT NULL GROUP BY station_id),
+     total AS (SELECT SUM(n) AS total FROM counts)
+SELECT station_id, CAST(n AS DOUBLE) AS approx_reports, n / total AS approx_share
+FROM counts, total
+WHERE n >= 0.01 * total
+"""
