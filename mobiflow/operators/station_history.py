@@ -96,7 +96,6 @@ def apply_snapshots(log: DataFrame, docs: DataFrame) -> DataFrame:
     rows, in the change-log schema; the caller appends them.
     """
     listings = snapshot_listings(docs)
-    spark = docs.sparkSession
 
     # Order the non-empty snapshots of each system: one row per document.
     snaps = listings.select("file_path", "system_id", "landed_at").distinct()
@@ -147,6 +146,16 @@ def apply_snapshots(log: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def changed_rows(log: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Versions a snapshot adds for stations that are new, returned or changed."""
+    return apply_snapshots(log, snapshot).where(~F.col("is_tombstone"))
+
+
+def tombstones(log: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Tombstones a non-empty snapshot adds for live stations it no longer lists."""
+    return apply_snapshots(log, snapshot).where(F.col("is_tombstone"))
+
+
 def empty_change_log(spark) -> DataFrame:
     return spark.createDataFrame([], CHANGE_LOG_SCHEMA)
 
