@@ -35,6 +35,13 @@ def utc_now(spark) -> Column:
     return F.convert_timezone(F.lit(tz), F.lit("UTC"), F.localtimestamp())
 
 
+def local_to_utc(value: datetime, tz: str = LOCAL_TZ) -> datetime:
+    """A wall-clock time of ``tz`` as UTC wall clock (the earlier instant when ambiguous)."""
+    from zoneinfo import ZoneInfo
+
+    return value.replace(tzinfo=ZoneInfo(tz), fold=0).astimezone(ZoneInfo("UTC")).replace(tzinfo=None)
+
+
 def to_local(c: ColumnLike, tz: str = LOCAL_TZ) -> Column:
     """UTC wall clock to the wall clock of ``tz``."""
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), _col(c))

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mobiflow.sources.sinks import broadcast_if_small
+
 # Station attributes compared between versions, as named in the feed.
 INFO_ATTRS = ["stationCode", "name", "lat", "lon", "capacity", "station_opening_hours", "rental_methods"]
 
@@ -98,7 +100,8 @@ def apply_snapshots(log: DataFrame, docs: DataFrame) -> DataFrame:
     listings = snapshot_listings(docs)
 
     # Order the non-empty snapshots of each system: one row per document.
-    snaps = listings.select("file_path", "system_id", "landed_at").distinct()
+    named = F.filter(chosen_station_list(), lambda s: s["station_id"].isNotNull())
+    snaps = docs.where(F.size(named) > 0).select("file_path", "system_id", "landed_at")
     order = Window.partitionBy("system_id").orderBy("landed_at", "file_path")
     snaps = snaps.withColumn("seq", F.row_number().over(order))
 
@@ -224,7 +227,9 @@ def capacity_periods(history: DataFrame) -> DataFrame:
     )
 
 
-def attach_capacity(reports: DataFrame, history: DataFrame, match: str = "as_of") -> DataFrame:
+def attach_capacity(
+    reports: DataFrame, history: DataFrame, match: str = "as_of", broadcast_rows: int | None = None
+) -> DataFrame:
     """Add ``station_capacity`` to each report.
 
     ``match="as_of"``: the version valid at ``last_reported`` (the first version
@@ -233,13 +238,22 @@ def attach_capacity(reports: DataFrame, history: DataFrame, match: str = "as_of"
 
     ``match="all"``: pair each report with every stored version of its station,
     tombstones included, as the original build did; reports multiply.
+
+    With ``broadcast_rows`` the version table is broadcast when a count shows
+    it has at most that many rows, so the report table is never shuffled for
+    this join; otherwise both sides are shuffled on ``station_id``.
     """
     if match == "all":
         versions = history.select("station_id", F.col("capacity").alias("station_capacity"))
+        if broadcast_rows:
+            versions = broadcast_if_small(versions, broadcast_rows)
         return reports.join(versions, "station_id", "left")
     if match != "as_of":
         raise ValueError(f"unknown match {match!r}")
-    periods = capacity_periods(history).alias("p")
+    periods = capacity_periods(history)
+    if broadcast_rows:
+        periods = broadcast_if_small(periods, broadcast_rows)
+    periods = periods.alias("p")
     r = reports.alias("r")
     cond = (
         (F.col("r.station_id") == F.col("p.station_id"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobiflow.config import FACT_START, LOCAL_TZ
-from mobiflow.functions.times import floor_hour, ntz, to_local
+from mobiflow.functions.times import floor_hour, local_to_utc, ntz, to_local
 from mobiflow.operators.station_history import attach_capacity
 
 EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
@@ -150,15 +150,15 @@ def fct_hourly_station_status(hourly: DataFrame, start_date: date = FACT_START,
     """Station-hours that are installed, renting and have a capacity, from the cutoff.
 
     The fact is keyed on station and UTC hour; at the autumn clock change two
-    UTC hours share a local hour.
+    UTC hours share a local hour. The local cutoff (a midnight) is turned into
+    a UTC hour once, so the filter needs no per-row time-zone conversion and
+    local columns are computed only for the kept station-hours.
     """
-    return (
-        with_local_hour(hourly, tz)
-        .where(
-            F.col("is_installed")
-            & F.col("is_renting")
-            & F.col("capacity").isNotNull()
-            & (F.col("last_reported_hourly_cet") >= ntz(datetime.combine(start_date, time())))
-        )
-        .select(*FACT_COLUMNS)
+    utc_cutoff = local_to_utc(datetime.combine(start_date, time()), tz)
+    kept = hourly.where(
+        F.col("is_installed")
+        & F.col("is_renting")
+        & F.col("capacity").isNotNull()
+        & (F.col("last_reported_hourly_utc") >= ntz(utc_cutoff))
     )
+    return with_local_hour(kept, tz).select(*FACT_COLUMNS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mobiflow.config import FACT_START, LOCAL_TZ
 from mobiflow.functions.categories import weather_labels
-from mobiflow.functions.times import floor_hour, ntz, parse_utc_minute, to_local
+from mobiflow.functions.times import floor_hour, local_to_utc, ntz, parse_utc_minute, to_local
 
 MEASURES = ["temperature_2m", "precipitation", "precipitation_probability", "visibility", "windspeed_10m"]
 
@@ -86,6 +86,6 @@ def weather_hours(current: DataFrame) -> DataFrame:
 
 def fct_hourly_weather(classified: DataFrame, start_date: date = FACT_START) -> DataFrame:
     """Local hours from the cutoff; probability rescaled to 0-1 after banding."""
-    return classified.where(F.col("timestamp_cet") >= ntz(datetime.combine(start_date, time()))).withColumn(
+    return classified.where(F.col("timestamp_utc") >= ntz(local_to_utc(datetime.combine(start_date, time())))).withColumn(
         "precipitation_probability", F.col("precipitation_probability") * F.lit(0.01)
     ).select(*FACT_COLUMNS)

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, time, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mobiflow.operators.station_history import build_change_log, station_history
+from mobiflow.config import FACT_START
+from mobiflow.functions.times import ntz
+from mobiflow.operators.station_history import attach_capacity, build_change_log, station_history
 from mobiflow.operators.stations import (
     RAW_STATUS_COLUMNS,
+    current_reports,
     fct_hourly_station_status,
-    flagged_reports,
+    flag_reports,
     hourly_station_status,
 )
-from mobiflow.session import configure_session
+from mobiflow.session import checkpoint_root, configure_session
+from mobiflow.sources.sinks import BROADCAST_MAX_ROWS
 from mobiflow.sources.tables import read_table
 
 
@@ -28,13 +35,34 @@ def change_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history(spark: SparkSession, root: str) -> DataFrame:
-    return station_history(change_log(spark, root))
+    """Station versions with validity periods, materialized once in the checkpoint folder.
+
+    The table is small (stations times versions) and feeds several joins of
+    one job; checkpointing it cuts the change-capture lineage and gives the
+    broadcast check an exact, cheap count.
+    """
+    checkpoint_root(spark)
+    return station_history(change_log(spark, root)).checkpoint()
+
+
+def hourly_status(spark: SparkSession, root: str, match: str = "as_of", since: datetime | None = None) -> DataFrame:
+    """The hourly rollup of current reports, optionally only of reports from ``since`` on (UTC)."""
+    cur = current_reports(status_reports(spark, root))
+    if since is not None:
+        cur = cur.where(F.col("last_reported") >= ntz(since))
+    return hourly_station_status(flag_reports(attach_capacity(cur, history(spark, root), match, BROADCAST_MAX_ROWS)))
+
 
+def fact_bound(start_date: date = FACT_START) -> datetime:
+    """A UTC bound a day before the fact's local cutoff: no earlier report can reach the fact.
 
-def hourly_status(spark: SparkSession, root: str, match: str = "as_of") -> DataFrame:
-    return hourly_station_status(flagged_reports(status_reports(spark, root), history(spark, root), match))
+    As a plain column-versus-literal filter it reaches the Parquet scan, which
+    skips row groups before any per-row time-zone arithmetic runs. It is
+    applied after the latest-load selection, which must see whole partitions.
+    """
+    return datetime.combine(start_date, time()) - timedelta(days=1)
 
 
-def station_fact(spark: SparkSession, root: str) -> DataFrame:
+def station_fact(spark: SparkSession, root: str, match: str = "as_of") -> DataFrame:
     """Rows of the hourly station fact."""
-    return fct_hourly_station_status(hourly_status(spark, root))
+    return fct_hourly_station_status(hourly_status(spark, root, match, since=fact_bound()))
