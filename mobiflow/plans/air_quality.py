@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobiflow.operators.air_quality import active_sensors, flatten_air_quality, latest_measurements
+from mobiflow.operators.air_quality import MEASUREMENT_COLUMNS, active_sensors, flatten_air_quality, latest_measurements
+from mobiflow.plans.loads import land_run_hours, read_back, upsert_measurements
 from mobiflow.plans.weather import classified_hours
-from mobiflow.session import configure_session
+from mobiflow.session import configure_session, work_dir
 from mobiflow.sources.tables import read_table
 
 
@@ -18,20 +19,44 @@ def list_active_sensors(spark: SparkSession, root: str) -> DataFrame:
     return active_sensors(locations)
 
 
-def ingest_air_quality(spark: SparkSession, root: str) -> DataFrame:
+def measurement_rows(spark: SparkSession, root: str) -> DataFrame:
     """One measurement row per usable result of an active sensor's response."""
     responses = read_table(spark, root, "aq_responses", ["sensor_id", "location_id", "fetched_at", "results"])
     return flatten_air_quality(responses, list_active_sensors(spark, root))
 
 
-def load_air_quality(spark: SparkSession, root: str) -> DataFrame:
+def measurements(spark: SparkSession, root: str) -> DataFrame:
     """One row per sensor and time, from the latest response carrying it."""
-    return latest_measurements(ingest_air_quality(spark, root))
+    return latest_measurements(measurement_rows(spark, root))
+
+
+INGEST_COLUMNS = [
+    "timestamp", "timestamp_cet", "value", "unit", "sensor_id", "location_id", "parameter", "location_name", "fetched_at",
+]
+
+
+def ingest_air_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Measurements landed under the run hour of their fetch, each run hour replaced."""
+    table = work_dir(spark, "landed_air_quality")
+    rows = measurement_rows(spark, root).withColumns(
+        {"run_date": F.to_date("fetched_at"), "run_hour": F.hour("fetched_at")}
+    )
+    land_run_hours(rows, table, ["run_date", "run_hour"])
+    return read_back(spark, table, rows, INGEST_COLUMNS)
+
+
+def load_air_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The air-quality table after upserting by sensor and time (twice: the rerun changes nothing)."""
+    table, state = work_dir(spark, "raw_air_quality"), work_dir(spark, "load_state")
+    rows = measurements(spark, root)
+    for _ in range(2):
+        upsert_measurements(spark, rows, table, state, work_dir(spark, "staging"))
+    return read_back(spark, table, rows, MEASUREMENT_COLUMNS)
 
 
 def air_quality_hourly_by_parameter(spark: SparkSession, root: str) -> DataFrame:
     """Per pollutant, unit and UTC hour: sensors, mean and maximum value."""
-    return load_air_quality(spark, root).groupBy("parameter", "unit", F.col("timestamp").alias("hour_utc")).agg(
+    return measurements(spark, root).groupBy("parameter", "unit", F.col("timestamp").alias("hour_utc")).agg(
         F.count_distinct("sensor_id").alias("sensors"),
         F.avg("value").alias("mean_value"),
         F.max("value").alias("max_value"),
@@ -40,7 +65,7 @@ def air_quality_hourly_by_parameter(spark: SparkSession, root: str) -> DataFrame
 
 def air_quality_daily_location(spark: SparkSession, root: str) -> DataFrame:
     """Per location, pollutant, unit and local day: hours, mean, minimum and maximum."""
-    rows = load_air_quality(spark, root)
+    rows = measurements(spark, root)
     return rows.groupBy("location_id", "parameter", "unit", F.to_date("timestamp_cet").alias("day_cet")).agg(
         F.max("location_name").alias("location_name"),
         F.count_distinct("timestamp").alias("hours"),
@@ -53,7 +78,7 @@ def air_quality_daily_location(spark: SparkSession, root: str) -> DataFrame:
 def air_quality_by_wind(spark: SparkSession, root: str) -> DataFrame:
     """Mean pollutant level per wind band of the same UTC hour."""
     weather = classified_hours(spark, root).select(F.col("timestamp_utc").alias("timestamp"), "wind_category")
-    joined = load_air_quality(spark, root).join(weather, "timestamp")
+    joined = measurements(spark, root).join(weather, "timestamp")
     return joined.groupBy("parameter", "unit", "wind_category").agg(
         F.count(F.lit(1)).alias("measurements"),
         F.count_distinct("sensor_id").alias("sensors"),

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mobiflow.operators.dimensions import dim_calendar, holidays_from_maps, yearly_holiday_maps
-from mobiflow.session import configure_session
+from mobiflow.plans.loads import load_holiday_years
+from mobiflow.session import configure_session, work_dir
+from mobiflow.sources.sinks import replace_table
 from mobiflow.sources.tables import read_table
 
 
@@ -16,8 +18,17 @@ def holiday_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_holidays(spark: SparkSession, root: str) -> DataFrame:
-    """The holiday table rebuilt from one stored map per year from 2024."""
-    return holiday_table(spark, root)
+    """The holiday table rebuilt in full from one stored map per year from 2024.
+
+    Each year's map is stored separately and replaced only by a fetch that
+    contains that year.
+    """
+    configure_session(spark)
+    docs = read_table(spark, root, "holiday_docs", ["fetched_at", "holidays"])
+    stored = load_holiday_years(spark, yearly_holiday_maps(docs), work_dir(spark, "holiday_years"))
+    table = work_dir(spark, "raw_french_holidays")
+    replace_table(holidays_from_maps(stored), table)
+    return spark.read.parquet(table)
 
 
 def build_dim_calendar(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,8 @@ from mobiflow.operators.disruptions import (
     local_now,
     unseen_events,
 )
-from mobiflow.session import configure_session
+from mobiflow.plans.loads import insert_new_keys
+from mobiflow.session import configure_session, work_dir
 from mobiflow.sources.tables import read_table
 
 DOC_COLUMNS = ["file_path", "fetched_at", "disruptions"]
@@ -38,8 +39,16 @@ def stored_disruptions(spark: SparkSession, root: str, keep_lines: bool = False)
 
 
 def load_disruptions_hourly(spark: SparkSession, root: str) -> DataFrame:
-    """Each event once, as first sighted; later edits are ignored."""
-    return stored_disruptions(spark, root).select(*LOADED_COLUMNS)
+    """Each event once, as first sighted; later edits are ignored.
+
+    The load is insert-only by event id: it runs twice over the same
+    documents, and the second run adds nothing.
+    """
+    table = work_dir(spark, "raw_transport_disruption")
+    rows = stored_disruptions(spark, root).select(*LOADED_COLUMNS)
+    for _ in range(2):
+        insert_new_keys(spark, rows, table, ["event_id"], work_dir(spark, "staging"))
+    return spark.read.parquet(table).select(*LOADED_COLUMNS)
 
 
 def backfill_range(

@@ -12,26 +12,34 @@ from mobiflow.operators.dimensions import dim_time
 from mobiflow.operators.disruptions import DAILY_COUNTER_NAMES
 from mobiflow.operators.stations import hourly_station_status, flagged_reports
 from mobiflow.plans import inputs
-from mobiflow.plans.calendar import build_dim_calendar, load_holidays
+from mobiflow.plans.calendar import build_dim_calendar, holiday_table
 from mobiflow.plans.disruptions import build_fct_daily_transport_disruption, flagged as flagged_disruptions
 from mobiflow.plans.stations import build_dim_station
 from mobiflow.plans.weather import build_fct_hourly_weather
-from mobiflow.session import configure_session
+from mobiflow.session import configure_session, work_dir
+from mobiflow.sources.sinks import append_table
 from mobiflow.sources.tables import read_table
 
 RUN_RESULT_COLUMNS = ["invocation_id", "environment", "generated_at", "results"]
 
 
-def log_check_results(spark: SparkSession, root: str) -> DataFrame:
+def check_log(spark: SparkSession, root: str) -> DataFrame:
     """Audit rows for every test result in the check-run logs."""
     configure_session(spark)
     runs = read_table(spark, root, "run_results", RUN_RESULT_COLUMNS)
     return Q.check_log_rows(runs, utc_now(spark))
 
 
+def log_check_results(spark: SparkSession, root: str) -> DataFrame:
+    """The check log after appending every test result of the run logs."""
+    table = work_dir(spark, "check_log")
+    append_table(check_log(spark, root), table)
+    return spark.read.parquet(table).select(*Q.CHECK_LOG_COLUMNS)
+
+
 def failed_checks_trend(spark: SparkSession, root: str) -> DataFrame:
     """Per environment and UTC day: tests passed, warned, failed and errored."""
-    rows = log_check_results(spark, root)
+    rows = check_log(spark, root)
     status = F.col("status")
     return rows.groupBy("environment", F.to_date("generated_at").alias("run_date")).agg(
         F.count(F.lit(1)).alias("tests"),
@@ -139,7 +147,7 @@ def declared_suites(spark: SparkSession, root: str) -> list[tuple[str, DataFrame
                 Q.in_range("quarter_number", 1, 4),
             ],
         ),
-        ("raw_french_holidays", load_holidays(spark, root), [Q.not_null("date"), Q.unique("date")]),
+        ("raw_french_holidays", holiday_table(spark, root), [Q.not_null("date"), Q.unique("date")]),
     ]
 
 

@@ -17,7 +17,8 @@ from mobiflow.operators.stations import (
     latest_load_rows,
     without_epoch,
 )
-from mobiflow.operators.status_feed import RAW_STATUS_COLUMNS, flatten_station_status, parsed_messages
+from mobiflow.operators.status_feed import RAW_STATUS_COLUMNS, flatten_station_status, invalid_messages, parsed_messages
+from mobiflow.plans.loads import load_status, read_back
 from mobiflow.plans import inputs
 from mobiflow.session import configure_session, work_dir
 from mobiflow.sources.sinks import overwrite_partitions, reload_partition
@@ -43,10 +44,24 @@ def read_raw_status(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def load_station_status_hour(spark: SparkSession, root: str) -> DataFrame:
-    """Raw status rows after loading every arrival hour of the topic."""
+    """Raw status rows after loading every arrival hour of the topic.
+
+    Each arrival-hour partition is replaced, messages that are not valid JSON
+    are listed in a side table, and the newest report time is stored as the
+    status checkpoint.
+    """
+    messages = _messages(spark, root)
     table = work_dir(spark, "raw_station_status")
-    load_status_hours(spark, _messages(spark, root), table)
-    return read_raw_status(spark, table)
+    rows = flatten_station_status(messages, utc_now(spark))
+    load_status(
+        spark,
+        rows,
+        invalid_messages(messages),
+        table,
+        work_dir(spark, "raw_station_status_rejected"),
+        work_dir(spark, "load_state"),
+    )
+    return read_back(spark, table, rows, RAW_STATUS_COLUMNS)
 
 
 def reload_status_partition(spark: SparkSession, root: str) -> DataFrame:
@@ -93,16 +108,16 @@ def status_feed_health(spark: SparkSession, root: str) -> DataFrame:
 
 def load_checkpoints(spark: SparkSession, root: str, now: datetime = DATA_NOW) -> DataFrame:
     """The checkpoint each raw table stores after loading all input."""
-    from mobiflow.plans.air_quality import load_air_quality
-    from mobiflow.plans.weather import ingest_current_weather, load_weather_forecast
+    from mobiflow.plans.air_quality import measurements
+    from mobiflow.plans.weather import current_hours, forecast_versions
 
     status = flatten_station_status(_messages(spark, root), utc_now(spark))
     cap = ntz(now)
     marks = [
         status.select(F.lit("raw_station_status").alias("table_name"), F.max("last_reported").alias("m"), F.lit(False).alias("capped")),
-        ingest_current_weather(spark, root).select(F.lit("raw_weather"), F.max("time"), F.lit(True)),
-        load_weather_forecast(spark, root).select(F.lit("raw_weather_forecast"), F.max("time"), F.lit(True)),
-        load_air_quality(spark, root).select(F.lit("raw_air_quality"), F.max("timestamp"), F.lit(True)),
+        current_hours(spark, root).select(F.lit("raw_weather"), F.max("time"), F.lit(True)),
+        forecast_versions(spark, root).select(F.lit("raw_weather_forecast"), F.max("time"), F.lit(True)),
+        measurements(spark, root).select(F.lit("raw_air_quality"), F.max("timestamp"), F.lit(True)),
     ]
     out = marks[0]
     for m in marks[1:]:

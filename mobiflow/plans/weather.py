@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,10 @@ from mobiflow.operators.weather import (
     forecast_rows,
     weather_hours,
 )
-from mobiflow.session import configure_session
+from mobiflow.config import DATA_NOW
+from mobiflow.operators.incremental import advance_checkpoint
+from mobiflow.plans.loads import append_versions, land_run_hours, read_back
+from mobiflow.session import configure_session, work_dir
 from mobiflow.sources.tables import read_table
 
 RESPONSE_COLUMNS = ["fetched_at", "kind", "hourly"]
@@ -25,16 +30,42 @@ def _responses(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "weather_responses", RESPONSE_COLUMNS)
 
 
-def ingest_current_weather(spark: SparkSession, root: str) -> DataFrame:
+def current_hours(spark: SparkSession, root: str) -> DataFrame:
     """Per run hour, the row for that hour from the run's latest response."""
     return current_weather(_responses(spark, root))
 
 
-def load_weather_forecast(spark: SparkSession, root: str) -> DataFrame:
+def forecast_versions(spark: SparkSession, root: str) -> DataFrame:
     """Every forecast version of every hour, told apart by fetch time."""
     return forecast_rows(_responses(spark, root))
 
 
+CURRENT_COLUMNS = ["run_date", "run_hour", "time", "time_cet", *MEASURES]
+FORECAST_COLUMNS = ["forecast_fetched_at", "time", "time_cet", *MEASURES]
+
+
+def ingest_current_weather(spark: SparkSession, root: str) -> DataFrame:
+    """The landed weather table: each run hour's partition replaced by that run's row."""
+    table = work_dir(spark, "landed_weather")
+    rows = current_hours(spark, root)
+    land_run_hours(rows, table, ["run_date", "run_hour"])
+    return read_back(spark, table, rows, CURRENT_COLUMNS)
+
+
+def load_weather_forecast(spark: SparkSession, root: str, now: datetime = DATA_NOW) -> DataFrame:
+    """The raw forecast table after appending every version (twice: the rerun adds nothing).
+
+    The forecast checkpoint is the newest forecast hour, capped at now.
+    """
+    table, state = work_dir(spark, "raw_weather_forecast"), work_dir(spark, "load_state")
+    rows = forecast_versions(spark, root)
+    for _ in range(2):
+        append_versions(spark, rows, table, ["forecast_fetched_at", "time"], work_dir(spark, "staging"))
+    stored = read_back(spark, table, rows, FORECAST_COLUMNS)
+    advance_checkpoint(spark, state, "raw_weather_forecast", stored, "time", now=now)
+    return stored
+
+
 def classified_hours(spark: SparkSession, root: str) -> DataFrame:
     """Observed hours with labels, before the fact's cutoff."""
     return classify_weather(weather_hours(current_weather(_responses(spark, root))))
