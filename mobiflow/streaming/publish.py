@@ -129,3 +129,44 @@ def replay(payloads: DataFrame, step: timedelta = timedelta(minutes=15), tz: str
         payloads.select(F.col("file_path").alias("source_file"), "payload"), "source_file"
     )
     return envelopes(chosen, "step_at", F.col("system_id"), tz)
+
+
+def replay_requests(spark, start, end, step: timedelta = timedelta(minutes=15)) -> DataFrame:
+    """One request per ``step`` of ``[start, end)``: the snapshot time as key and request."""
+    n = int((end - start) / step)
+    secs = int(step.total_seconds())
+    first = F.lit(start).cast("timestamp_ntz")
+    t = first + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (F.col("id") * secs).cast("decimal(18,6)"))
+    return spark.range(n).select(
+        F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss").alias("key"),
+        F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss").alias("request"),
+        t.alias("step_at"),
+    )
+
+
+def replay_with_fetcher(
+    spark,
+    start,
+    end,
+    fetcher,
+    partitions: int,
+    city: str,
+    step: timedelta = timedelta(minutes=15),
+    tz: str = LOCAL_TZ,
+    attempts: int = 5,
+) -> DataFrame:
+    """Fetch the provider's snapshot for every step of ``[start, end)`` and wrap each as an envelope.
+
+    ``fetcher(step_text)`` returns the snapshot payload as JSON text; failed
+    steps are dropped from the envelopes and keep their error in the fetch
+    result.
+    """
+    from mobiflow.sources.fetch import fetch_per_key
+
+    reqs = replay_requests(spark, start, end, step)
+    fetched = fetch_per_key(reqs, fetcher, partitions, attempts=attempts).where(F.col("body").isNotNull())
+    payload_type = "struct<data:struct<stations:array<struct<station_id:string,num_bikes_available:int,num_docks_available:int,is_installed:int,is_renting:int,is_returning:int,last_reported:bigint>>>>"
+    joined = fetched.join(reqs.select("key", "step_at"), "key").select(
+        "step_at", F.from_json("body", payload_type).alias("payload")
+    )
+    return envelopes(joined, "step_at", F.lit(city), tz)
