@@ -1,4 +1,12 @@
-"""Runs of consecutive report times (gaps and islands) per station."""
+"""Runs of consecutive report times (gaps and islands) per station.
+
+A station may hold a large share of all reports, so no step orders all of a
+station's times in one window. Times are first ordered within each station
+and day; runs inside a day are found there. A run that reaches the end of a
+day may continue into the next day with reports: those boundary pieces (at
+most two per station and day) are stitched with a second, small window over
+days.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +19,7 @@ def state_per_time(reports: DataFrame, in_state: Column, all_rows: bool) -> Data
 
     ``in_state`` is judged per row; a time is in the state when any row
     (``all_rows=False``) or every row (``all_rows=True``) at it is. Collapsing
-    first means a station that repeats the same report many times adds no
-    work to the ordered window that follows.
+    first means repeated reports add no work to the ordering that follows.
     """
     agg = F.bool_and(in_state) if all_rows else F.bool_or(in_state)
     return reports.groupBy("station_id", "last_reported").agg(
@@ -26,26 +33,54 @@ def runs(times: DataFrame) -> DataFrame:
     Each run gets ``run_start``, ``run_end``, ``times`` and ``rows``, and
     ``closed`` when an out-of-state time follows it.
     """
-    w = Window.partitionBy("station_id").orderBy("last_reported")
-    marked = times.withColumns(
+    t = times.withColumn("day", F.to_date("last_reported"))
+    in_day = Window.partitionBy("station_id", "day").orderBy("last_reported")
+    # Out-of-state times seen so far in the day: constant along a run.
+    t = t.withColumn(
+        "brk", F.sum((~F.col("in_state")).cast("int")).over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    pieces = t.where("in_state").groupBy("station_id", "day", "brk").agg(
+        F.min("last_reported").alias("run_start"),
+        F.max("last_reported").alias("run_end"),
+        F.count(F.lit(1)).alias("times"),
+        F.sum("rows").alias("rows"),
+    )
+    days = t.groupBy("station_id", "day").agg(
+        F.min_by("in_state", "last_reported").alias("first_in"),
+        F.max_by("in_state", "last_reported").alias("last_in"),
+        F.max("brk").alias("day_breaks"),
+    )
+    by_day = Window.partitionBy("station_id").orderBy("day")
+    # A day's first piece continues the previous reporting day's last piece
+    # when both ends are in the state.
+    days = days.withColumn("continues", F.col("first_in") & F.coalesce(F.lag("last_in").over(by_day), F.lit(False)))
+
+    pieces = pieces.join(days, ["station_id", "day"]).withColumns(
         {
-            # Out-of-state times seen so far: constant along a run.
-            "breaks": F.sum((~F.col("in_state")).cast("int")).over(
-                w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            ),
-            "station_last": F.max("last_reported").over(Window.partitionBy("station_id")),
+            "leading": F.col("brk") == 0,
+            "trailing": (F.col("brk") == F.col("day_breaks")) & F.col("last_in"),
         }
     )
+    boundary = pieces.where(F.col("leading") | F.col("trailing"))
+    interior = pieces.where(~(F.col("leading") | F.col("trailing")))
+
+    order = Window.partitionBy("station_id").orderBy("day", "brk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts_run = ~(F.col("leading") & F.col("continues"))
+    anchored = boundary.withColumn(
+        "anchor", F.last(F.when(starts_run, F.struct("day", "brk")), ignorenulls=True).over(order)
+    )
+    parts = anchored.select("station_id", "anchor", "run_start", "run_end", "times", "rows").unionByName(
+        interior.select("station_id", F.struct("day", "brk").alias("anchor"), "run_start", "run_end", "times", "rows")
+    )
+    merged = parts.groupBy("station_id", "anchor").agg(
+        F.min("run_start").alias("run_start"),
+        F.max("run_end").alias("run_end"),
+        F.sum("times").alias("times"),
+        F.sum("rows").alias("rows"),
+    )
+    last_time = times.groupBy("station_id").agg(F.max("last_reported").alias("station_last"))
     return (
-        marked.where("in_state")
-        .groupBy("station_id", "breaks")
-        .agg(
-            F.min("last_reported").alias("run_start"),
-            F.max("last_reported").alias("run_end"),
-            F.count(F.lit(1)).alias("times"),
-            F.sum("rows").alias("rows"),
-            F.max("station_last").alias("station_last"),
-        )
+        merged.join(last_time, "station_id")
         .withColumn("closed", F.col("station_last") > F.col("run_end"))
-        .drop("breaks", "station_last")
+        .drop("anchor", "station_last")
     )
