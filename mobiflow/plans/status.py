@@ -17,7 +17,7 @@ from mobiflow.operators.stations import (
     latest_load_rows,
     without_epoch,
 )
-from mobiflow.operators.status_feed import RAW_STATUS_COLUMNS, flatten_station_status, invalid_messages, parsed_messages
+from mobiflow.operators.status_feed import RAW_STATUS_COLUMNS, feed_health, flatten_station_status, invalid_messages
 from mobiflow.plans.loads import load_status, read_back
 from mobiflow.plans import inputs
 from mobiflow.session import configure_session, work_dir
@@ -81,29 +81,8 @@ def reload_status_partition(spark: SparkSession, root: str) -> DataFrame:
 
 
 def status_feed_health(spark: SparkSession, root: str) -> DataFrame:
-    """Per arrival hour: messages, invalid or foreign ones, redeliveries and station elements.
-
-    Redeliveries are found by grouping on the message text and keeping its
-    first position; grouping aggregates partially, so a text repeated very
-    often does not overload one task.
-    """
-    msgs = parsed_messages(_messages(spark, root))
-    first_pos = (
-        msgs.where(F.col("value").isNotNull())
-        .groupBy("value")
-        .agg(F.min(F.struct("kafka_partition", "kafka_offset")).alias("p"))
-        .select(F.col("p.kafka_partition").alias("kafka_partition"), F.col("p.kafka_offset").alias("kafka_offset"))
-        .withColumn("is_first", F.lit(True))
-    )
-    marked = msgs.join(first_pos, ["kafka_partition", "kafka_offset"], "left")
-    n_stations = F.coalesce(F.size("stations"), F.lit(0))
-    return marked.groupBy(floor_hour("kafka_timestamp").alias("arrival_hour_utc")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(~F.col("valid_json")).alias("invalid_json"),
-        F.count_if(F.col("valid_json") & (n_stations == 0)).alias("no_station_list"),
-        F.count_if(F.col("value").isNotNull() & F.col("is_first").isNull()).alias("redelivered"),
-        F.sum(F.when(F.col("valid_json"), n_stations).otherwise(0)).cast("long").alias("station_elements"),
-    )
+    """Per arrival hour: messages, invalid or foreign ones, redeliveries and station elements."""
+    return feed_health(_messages(spark, root))
 
 
 def load_checkpoints(spark: SparkSession, root: str, now: datetime = DATA_NOW) -> DataFrame:

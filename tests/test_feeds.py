@@ -97,3 +97,17 @@ def test_time_dimension(spark):
     assert len(rows) == 24
     assert (rows[8]["hour_label"], rows[8]["time_format"], rows[8]["is_morning"], rows[8]["am_pm"]) == ("08h", "08:00", True, "AM")
     assert rows[5]["is_night"] and rows[18]["is_evening"] and rows[12]["am_pm"] == "PM"
+
+
+def test_feed_health_counts(spark):
+    from mobiflow.operators.status_feed import feed_health
+
+    # Made-up status messages for the test.
+    env = '{"payload":{"data":{"stations":[{"station_id":"1"},{"station_id":"2"}]}}}'
+    values = [env, '{"data":{"stations":[{"station_id":"3"}]}}', '{"ts":"x","value":1}', '{"data":', env, '{"data":{"stations":[]}}']
+    msgs = spark.createDataFrame(
+        [(0, i, datetime(2025, 10, 1, 8, i), v) for i, v in enumerate(values)],
+        "kafka_partition int, kafka_offset bigint, kafka_timestamp timestamp_ntz, value string",
+    )
+    r = feed_health(msgs).first()
+    assert (r["messages"], r["invalid_json"], r["no_station_list"], r["redelivered"], r["station_elements"]) == (6, 1, 2, 1, 5)
