@@ -45,12 +45,20 @@ def history(spark: SparkSession, root: str) -> DataFrame:
     return station_history(change_log(spark, root)).checkpoint()
 
 
-def hourly_status(spark: SparkSession, root: str, match: str = "as_of", since: datetime | None = None) -> DataFrame:
-    """The hourly rollup of current reports, optionally only of reports from ``since`` on (UTC)."""
+def flagged(spark: SparkSession, root: str, hist: DataFrame | None = None, match: str = "as_of", since: datetime | None = None) -> DataFrame:
+    """Current reports with capacity and flags, optionally only from ``since`` on (UTC)."""
     cur = current_reports(status_reports(spark, root))
     if since is not None:
         cur = cur.where(F.col("last_reported") >= ntz(since))
-    return hourly_station_status(flag_reports(attach_capacity(cur, history(spark, root), match, BROADCAST_MAX_ROWS)))
+    hist = history(spark, root) if hist is None else hist
+    return flag_reports(attach_capacity(cur, hist, match, BROADCAST_MAX_ROWS))
+
+
+def hourly_status(
+    spark: SparkSession, root: str, match: str = "as_of", since: datetime | None = None, hist: DataFrame | None = None
+) -> DataFrame:
+    """The hourly rollup of current reports, optionally only of reports from ``since`` on (UTC)."""
+    return hourly_station_status(flagged(spark, root, hist, match, since))
 
 
 def fact_bound(start_date: date = FACT_START) -> datetime:
@@ -63,6 +71,6 @@ def fact_bound(start_date: date = FACT_START) -> datetime:
     return datetime.combine(start_date, time()) - timedelta(days=1)
 
 
-def station_fact(spark: SparkSession, root: str, match: str = "as_of") -> DataFrame:
+def station_fact(spark: SparkSession, root: str, match: str = "as_of", hist: DataFrame | None = None) -> DataFrame:
     """Rows of the hourly station fact."""
-    return fct_hourly_station_status(hourly_status(spark, root, match, since=fact_bound()))
+    return fct_hourly_station_status(hourly_status(spark, root, match, since=fact_bound(), hist=hist))

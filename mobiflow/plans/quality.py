@@ -10,13 +10,13 @@ from mobiflow.functions.times import utc_now
 from mobiflow.operators import quality as Q
 from mobiflow.operators.dimensions import dim_time
 from mobiflow.operators.disruptions import DAILY_COUNTER_NAMES
-from mobiflow.operators.stations import hourly_station_status, flagged_reports
+from mobiflow.operators.station_history import dim_station
+from mobiflow.operators.stations import hourly_station_status
 from mobiflow.plans import inputs
 from mobiflow.plans.calendar import build_dim_calendar, holiday_table
 from mobiflow.plans.disruptions import build_fct_daily_transport_disruption, flagged as flagged_disruptions
-from mobiflow.plans.stations import build_dim_station
 from mobiflow.plans.weather import build_fct_hourly_weather
-from mobiflow.session import configure_session, work_dir
+from mobiflow.session import checkpoint_root, configure_session, work_dir
 from mobiflow.sources.sinks import append_table
 from mobiflow.sources.tables import read_table
 
@@ -54,7 +54,7 @@ def declared_suites(spark: SparkSession, root: str) -> list[tuple[str, DataFrame
     """The assertions declared for raw, staged, intermediate and mart tables."""
     reports = inputs.status_reports(spark, root)
     history = inputs.history(spark, root)
-    flagged = flagged_reports(reports, history)
+    flagged = inputs.flagged(spark, root, history)
     hourly = hourly_station_status(flagged)
     within_capacity = [
         Q.expression("bikes_within_capacity", "num_bikes_available <= station_capacity", "warn"),
@@ -89,7 +89,7 @@ def declared_suites(spark: SparkSession, root: str) -> list[tuple[str, DataFrame
         ),
         (
             "fct_hourly_station_status",
-            inputs.station_fact(spark, root),
+            inputs.station_fact(spark, root, hist=history),
             [
                 Q.not_null("station_id"),
                 Q.unique_combination(["station_id", "last_reported_hourly_utc"]),
@@ -127,7 +127,7 @@ def declared_suites(spark: SparkSession, root: str) -> list[tuple[str, DataFrame
         ),
         (
             "dim_station",
-            build_dim_station(spark, root),
+            dim_station(history),
             [
                 Q.not_null("station_id"),
                 Q.in_range("latitude", -90, 90),
@@ -151,11 +151,22 @@ def declared_suites(spark: SparkSession, root: str) -> list[tuple[str, DataFrame
     ]
 
 
+# Suites over stored feed tables; every other suite checks a table the build derives.
+STORED_TABLES = {"raw_station_status"}
+
+
 def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
-    """Every declared assertion with its failure count and pass, warn or fail."""
+    """Every declared assertion with its failure count and pass, warn or fail.
+
+    A derived table is materialized once (as the build stores it) before its
+    checks run, so each check reads it instead of rebuilding it. Results of
+    all suites are gathered into one small table.
+    """
+    checkpoint_root(spark)
     out = None
     for name, df, checks in declared_suites(spark, root):
-        part = Q.run_checks(name, df, checks)
+        source = df if name in STORED_TABLES else df.checkpoint()
+        part = Q.run_checks(name, source, checks)
         out = part if out is None else out.unionByName(part)
     return out
 
