@@ -214,3 +214,68 @@ def disruption_versions(spark: SparkSession, root: str) -> DataFrame:
         "severity",
         "message",
     )
+
+
+# Reference SQL (DuckDB) over the disruption_docs table. The first CTE is the
+# insert-only load: candidates per event and period, local times parsed in the
+# compact or ISO form only, first candidate per event id.
+LOADED_DISRUPTIONS_CTE = r"""
+WITH el AS (
+    SELECT file_path, fetched_at, z[2] AS pos, z[1] AS e
+    FROM (
+        SELECT file_path, fetched_at, UNNEST(list_zip(disruptions, range(len(disruptions)))) AS z
+        FROM disruption_docs WHERE disruptions IS NOT NULL
+    )
+), cand AS (
+    SELECT file_path, fetched_at, pos, 0 AS ppos, e, NULL::VARCHAR AS b, NULL::VARCHAR AS en
+    FROM el WHERE e.applicationPeriods IS NULL
+    UNION ALL
+    SELECT file_path, fetched_at, pos, p[2] AS ppos, e, p[1].begin AS b, p[1]."end" AS en
+    FROM (
+        SELECT *, UNNEST(list_zip(e.applicationPeriods, range(len(e.applicationPeriods)))) AS p
+        FROM el WHERE e.applicationPeriods IS NOT NULL
+    )
+), parsed AS (
+    SELECT e.id AS event_id,
+           CASE WHEN regexp_full_match(b, '\d{8}T\d{6}') THEN try_strptime(b, '%Y%m%dT%H%M%S')
+                WHEN regexp_full_match(b, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}') THEN try_strptime(b, '%Y-%m-%dT%H:%M:%S') END AS start_ts,
+           CASE WHEN regexp_full_match(en, '\d{8}T\d{6}') THEN try_strptime(en, '%Y%m%dT%H%M%S')
+                WHEN regexp_full_match(en, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}') THEN try_strptime(en, '%Y-%m-%dT%H:%M:%S') END AS end_ts,
+           e.cause AS cause, e.severity AS severity, e.title AS title, e.message AS message,
+           CAST(fetched_at AS DATE) AS ingestion_date, CAST(hour(fetched_at) AS INTEGER) AS ingestion_hour,
+           fetched_at, file_path, pos, ppos
+    FROM cand WHERE e.id IS NOT NULL
+), loaded AS (
+    SELECT event_id, start_ts, end_ts, cause, severity, title, message, ingestion_date, ingestion_hour
+    FROM parsed
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY fetched_at, file_path, pos, ppos) = 1
+), flagged AS (
+    SELECT *,
+           CASE WHEN start_ts IS NULL OR end_ts IS NULL THEN 'persistent'
+                WHEN epoch(end_ts) - epoch(start_ts) < 3600 THEN 'short'
+                WHEN epoch(end_ts) - epoch(start_ts) <= 86400 THEN 'medium'
+                WHEN epoch(end_ts) - epoch(start_ts) <= 7 * 86400 THEN 'long'
+                WHEN epoch(end_ts) - epoch(start_ts) <= 30 * 86400 THEN 'extended'
+                ELSE 'persistent' END AS duration_category,
+           coalesce(end_ts > TIMESTAMP '2025-11-02 13:00:00', false) AS is_active,
+           coalesce(start_ts > TIMESTAMP '2025-11-02 13:00:00', false) AS is_planned
+    FROM loaded
+)
+"""
+
+LOADED_DISRUPTIONS_SQL = LOADED_DISRUPTIONS_CTE + "SELECT * FROM loaded"
+
+DISRUPTIONS_START_AFTER_END_SQL = LOADED_DISRUPTIONS_CTE + """
+SELECT event_id, start_ts, end_ts, CAST(trunc((epoch(end_ts) - epoch(start_ts)) / 60) AS BIGINT) AS duration_minutes
+FROM loaded WHERE start_ts > end_ts
+"""
+
+CAUSE_DURATION_MIX_SQL = LOADED_DISRUPTIONS_CTE + """
+SELECT cause, duration_category, COUNT(*) AS events, COUNT(*) FILTER (WHERE is_planned) AS planned
+FROM flagged GROUP BY cause, duration_category
+"""
+
+ACTIVE_OR_PLANNED_SQL = LOADED_DISRUPTIONS_CTE + """
+SELECT event_id, start_ts, end_ts, cause, severity, title, is_active, is_planned, duration_category
+FROM flagged WHERE is_active OR is_planned
+"""
