@@ -108,3 +108,54 @@ def weather_forecast_error(spark: SparkSession, root: str) -> DataFrame:
         F.avg(F.abs(F.col("windspeed_10m") - F.col("obs_windspeed_10m"))).alias("mae_windspeed"),
         F.avg(hit).alias("rain_hit_rate"),
     )
+
+
+# Reference SQL (DuckDB) over the weather_responses table. Rows pair the
+# hourly arrays by position up to the shortest array; times are UTC minutes.
+WEATHER_ROWS_CTE = r"""
+WITH sized AS (
+    SELECT fetched_at, kind, hourly,
+           least(coalesce(len(hourly.time), 0), coalesce(len(hourly.temperature_2m), 0),
+                 coalesce(len(hourly.precipitation), 0), coalesce(len(hourly.precipitation_probability), 0),
+                 coalesce(len(hourly.visibility), 0), coalesce(len(hourly.windspeed_10m), 0)) AS n
+    FROM weather_responses
+), positions AS (
+    SELECT fetched_at, kind, hourly, UNNEST(range(1, n + 1)) AS i FROM sized WHERE n > 0
+), wx AS (
+    SELECT fetched_at, kind,
+           CASE WHEN regexp_full_match(hourly.time[i], '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}')
+                THEN try_strptime(hourly.time[i], '%Y-%m-%dT%H:%M') END AS time,
+           hourly.temperature_2m[i] AS temperature_2m, hourly.precipitation[i] AS precipitation,
+           hourly.precipitation_probability[i] AS precipitation_probability,
+           hourly.visibility[i] AS visibility, hourly.windspeed_10m[i] AS windspeed_10m
+    FROM positions
+), wx_local AS (
+    SELECT *, (time AT TIME ZONE 'UTC') AT TIME ZONE 'Europe/Paris' AS time_cet FROM wx
+)
+"""
+
+CURRENT_WEATHER_SQL = WEATHER_ROWS_CTE + """
+, latest AS (
+    SELECT * FROM wx_local
+    WHERE fetched_at = (SELECT MAX(fetched_at) FROM weather_responses w
+                        WHERE date_trunc('hour', w.fetched_at) = date_trunc('hour', wx_local.fetched_at))
+)
+SELECT CAST(fetched_at AS DATE) AS run_date, CAST(hour(fetched_at) AS INTEGER) AS run_hour, time, time_cet,
+       temperature_2m, precipitation, precipitation_probability, visibility, windspeed_10m
+FROM latest WHERE time = date_trunc('hour', fetched_at)
+"""
+
+FORECAST_VERSIONS_SQL = WEATHER_ROWS_CTE + """
+SELECT fetched_at AS forecast_fetched_at, time, time_cet,
+       temperature_2m, precipitation, precipitation_probability, visibility, windspeed_10m
+FROM wx_local WHERE kind = 'forecast_7d'
+"""
+
+LATEST_FORECAST_SQL = WEATHER_ROWS_CTE + """
+SELECT time, fetched_at AS forecast_fetched_at,
+       CAST(floor((epoch(time) - epoch(fetched_at)) / 3600) AS BIGINT) AS lead_hours,
+       temperature_2m, precipitation, precipitation_probability, visibility, windspeed_10m
+FROM wx_local
+WHERE kind = 'forecast_7d' AND fetched_at < time
+QUALIFY ROW_NUMBER() OVER (PARTITION BY time ORDER BY fetched_at DESC) = 1
+"""
