@@ -84,3 +84,60 @@ def air_quality_by_wind(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("sensor_id").alias("sensors"),
         F.avg("value").alias("mean_value"),
     )
+
+
+# Reference SQL (DuckDB) over aq_locations and aq_responses. ISO UTC times end
+# in Z or +00:00 and may carry up to six fractional digits.
+AIR_QUALITY_CTE = r"""
+WITH loc AS (
+    SELECT location_id, name, coordinates, sensors,
+           CASE WHEN regexp_full_match(lastUpdated, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|\+00:00)')
+                THEN try_strptime(left(lastUpdated, 19), '%Y-%m-%dT%H:%M:%S') END AS updated
+    FROM aq_locations
+), sensors AS (
+    SELECT s.id AS sensor_id, location_id, coalesce(s.parameter.name, '') AS parameter,
+           coalesce(name, 'Unknown') AS location_name
+    FROM (
+        SELECT *, UNNEST(sensors) AS s FROM loc
+        WHERE coordinates.longitude BETWEEN 2.2241 AND 2.4699
+          AND coordinates.latitude BETWEEN 48.8156 AND 48.9021
+          AND NOT coalesce(updated < TIMESTAMP '2025-11-02 12:00:00' - INTERVAL 7 DAY, false)
+    )
+), res AS (
+    SELECT r.sensor_id, r.location_id, r.fetched_at, s.parameter, s.location_name, UNNEST(r.results) AS x
+    FROM aq_responses r JOIN sensors s ON r.sensor_id = s.sensor_id AND r.location_id = s.location_id
+    WHERE r.results IS NOT NULL
+), parsed AS (
+    SELECT CASE WHEN regexp_full_match(x.period.datetimeFrom.utc, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|\+00:00)')
+                THEN try_strptime(left(x.period.datetimeFrom.utc, 19), '%Y-%m-%dT%H:%M:%S')
+                     + to_microseconds(CAST(rpad(regexp_extract(x.period.datetimeFrom.utc, '\.(\d{1,6})', 1), 6, '0') AS BIGINT))
+           END AS timestamp,
+           try_cast(x.value AS DOUBLE) AS value, x.parameter.units AS unit,
+           sensor_id, location_id, parameter, location_name, fetched_at
+    FROM res
+), measured AS (
+    SELECT timestamp, (timestamp AT TIME ZONE 'UTC') AT TIME ZONE 'Europe/Paris' AS timestamp_cet, value, unit,
+           sensor_id, location_id, parameter, location_name, fetched_at
+    FROM parsed
+    WHERE timestamp IS NOT NULL AND value IS NOT NULL AND NOT isnan(value) AND NOT isinf(value)
+), latest AS (
+    SELECT * FROM measured
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY sensor_id, timestamp ORDER BY fetched_at DESC, value DESC) = 1
+)
+"""
+
+ACTIVE_SENSORS_SQL = AIR_QUALITY_CTE + "SELECT sensor_id, location_id, parameter, location_name FROM sensors"
+
+MEASUREMENTS_SQL = AIR_QUALITY_CTE + """
+SELECT timestamp, timestamp_cet, value, unit, sensor_id, location_id, parameter, location_name, fetched_at FROM measured
+"""
+
+LATEST_MEASUREMENTS_SQL = AIR_QUALITY_CTE + """
+SELECT sensor_id, timestamp, timestamp_cet, value, unit, location_id, parameter, location_name FROM latest
+"""
+
+HOURLY_BY_PARAMETER_SQL = AIR_QUALITY_CTE + """
+SELECT parameter, unit, timestamp AS hour_utc, COUNT(DISTINCT sensor_id) AS sensors,
+       AVG(value) AS mean_value, MAX(value) AS max_value
+FROM latest GROUP BY parameter, unit, timestamp
+"""
