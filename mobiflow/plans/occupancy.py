@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mobiflow.plans import inputs
 from mobiflow.plans.calendar import build_dim_calendar
 from mobiflow.plans.disruptions import build_fct_daily_transport_disruption
+from mobiflow.plans.stations import STATION_CTE
 from mobiflow.plans.weather import build_fct_hourly_weather
 
 
@@ -126,3 +127,42 @@ def weekly_network_summary(spark: SparkSession, root: str) -> DataFrame:
         F.avg("pct_time_full").alias("mean_pct_time_full"),
         F.avg("avg_num_bikes_available").alias("mean_bikes"),
     )
+
+
+# Reference SQL (DuckDB), built on the station fact's reference SQL.
+TOP_EMPTY_STATIONS_SQL = STATION_CTE + """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY mean_pct_time_empty DESC, station_id) AS INTEGER) AS rank,
+       station_id, hours, mean_pct_time_empty
+FROM (SELECT station_id, COUNT(*) AS hours, AVG(pct_time_empty) AS mean_pct_time_empty FROM fact GROUP BY station_id)
+QUALIFY rank <= 10
+"""
+
+NETWORK_HOURLY_TOTALS_SQL = STATION_CTE + """
+SELECT last_reported_hourly_utc AS hour_utc, MIN(last_reported_hourly_cet) AS hour_cet, COUNT(*) AS stations,
+       SUM(avg_num_bikes_available) AS total_bikes, SUM(avg_num_docks_available) AS total_docks,
+       COUNT(*) FILTER (WHERE pct_time_empty > 0) AS stations_with_empty
+FROM fact GROUP BY last_reported_hourly_utc
+"""
+
+WEEKLY_NETWORK_SUMMARY_SQL = STATION_CTE + """
+SELECT CAST(date_trunc('week', last_reported_date_cet) AS DATE) AS week_start, COUNT(DISTINCT station_id) AS stations,
+       COUNT(*) AS station_hours, AVG(pct_time_empty) AS mean_pct_time_empty, AVG(pct_time_full) AS mean_pct_time_full,
+       AVG(avg_num_bikes_available) AS mean_bikes
+FROM fact GROUP BY 1
+"""
+
+DAILY_AVAILABILITY_SQL = STATION_CTE + """
+SELECT station_id, last_reported_date_cet AS date_cet, COUNT(*) AS hours,
+       COUNT(*) FILTER (WHERE pct_time_empty > 0) AS hours_with_empty,
+       COUNT(*) FILTER (WHERE pct_time_empty = 1) AS hours_always_empty,
+       AVG(avg_num_bikes_available) AS mean_bikes, MIN(avg_num_bikes_available) AS min_bikes,
+       MAX(avg_num_bikes_available) AS max_bikes
+FROM fact GROUP BY station_id, last_reported_date_cet
+"""
+
+TYPICAL_DAY_SQL = STATION_CTE + """
+SELECT station_id, CASE WHEN isodow(last_reported_date_cet) >= 6 THEN 'weekend' ELSE 'weekday' END AS day_kind,
+       last_reported_hour_cet AS hour_cet, COUNT(*) AS station_hours,
+       AVG(avg_num_bikes_available) AS mean_bikes, AVG(pct_time_empty) AS mean_pct_time_empty
+FROM fact GROUP BY 1, 2, 3
+"""
