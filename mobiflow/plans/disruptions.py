@@ -279,3 +279,46 @@ ACTIVE_OR_PLANNED_SQL = LOADED_DISRUPTIONS_CTE + """
 SELECT event_id, start_ts, end_ts, cause, severity, title, is_active, is_planned, duration_category
 FROM flagged WHERE is_active OR is_planned
 """
+
+# The daily fact with an explicit range join of kept events to calendar days.
+DAILY_DISRUPTION_FACT_SQL = LOADED_DISRUPTIONS_CTE + """
+, kept AS (
+    SELECT *, epoch(end_ts) - epoch(start_ts) AS secs FROM flagged
+    WHERE (cause IS NOT NULL AND cause <> 'INFORMATION') OR (severity IS NOT NULL AND severity <> 'INFORMATION')
+), days AS (
+    SELECT CAST(d AS DATE) AS date_cet FROM range(DATE '2025-09-29', DATE '2029-01-01', INTERVAL 1 DAY) t(d)
+), on_day AS (
+    SELECT d.date_cet, k.* FROM days d JOIN kept k
+      ON k.start_ts IS NOT NULL AND k.end_ts IS NOT NULL
+     AND CAST(k.start_ts AS DATE) <= d.date_cet AND d.date_cet <= CAST(k.end_ts AS DATE)
+), counts AS (
+    SELECT date_cet,
+           COUNT(DISTINCT event_id) AS num_active_disruptions,
+           COUNT(DISTINCT event_id) FILTER (WHERE is_planned) AS num_planned_disruptions,
+           to_microseconds(CAST(median(DISTINCT secs) FILTER (WHERE duration_category <> 'persistent') * 1000000 AS BIGINT)) AS median_disruption_duration,
+           COUNT(DISTINCT event_id) FILTER (WHERE duration_category = 'short') AS num_short_disruptions,
+           COUNT(DISTINCT event_id) FILTER (WHERE duration_category = 'medium') AS num_medium_disruptions,
+           COUNT(DISTINCT event_id) FILTER (WHERE duration_category = 'long') AS num_long_disruptions,
+           COUNT(DISTINCT event_id) FILTER (WHERE duration_category = 'extended') AS num_extended_disruptions,
+           COUNT(DISTINCT event_id) FILTER (WHERE duration_category = 'persistent') AS num_persistent_disruptions,
+           COUNT(DISTINCT event_id) FILTER (WHERE cause = 'TRAVAUX') AS num_construction_disruptions,
+           COUNT(DISTINCT event_id) FILTER (WHERE cause IN ('PERTURBATION', 'INFORMATION')) AS num_incident_disruptions,
+           COUNT(DISTINCT event_id) FILTER (WHERE severity = 'BLOQUANTE') AS num_blocking_disruptions,
+           COUNT(DISTINCT event_id) FILTER (WHERE severity IN ('PERTURBEE', 'INFORMATION')) AS num_delayed_disruptions
+    FROM on_day GROUP BY date_cet
+)
+SELECT d.date_cet,
+       coalesce(num_active_disruptions, 0) AS num_active_disruptions,
+       coalesce(num_planned_disruptions, 0) AS num_planned_disruptions,
+       median_disruption_duration,
+       coalesce(num_short_disruptions, 0) AS num_short_disruptions,
+       coalesce(num_medium_disruptions, 0) AS num_medium_disruptions,
+       coalesce(num_long_disruptions, 0) AS num_long_disruptions,
+       coalesce(num_extended_disruptions, 0) AS num_extended_disruptions,
+       coalesce(num_persistent_disruptions, 0) AS num_persistent_disruptions,
+       coalesce(num_construction_disruptions, 0) AS num_construction_disruptions,
+       coalesce(num_incident_disruptions, 0) AS num_incident_disruptions,
+       coalesce(num_blocking_disruptions, 0) AS num_blocking_disruptions,
+       coalesce(num_delayed_disruptions, 0) AS num_delayed_disruptions
+FROM days d LEFT JOIN counts c USING (date_cet)
+"""

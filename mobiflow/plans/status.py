@@ -334,3 +334,35 @@ SELECT station_id, CAST(n AS DOUBLE) AS approx_reports, n / total AS approx_shar
 FROM counts, total
 WHERE n >= 0.01 * total
 """
+
+# Runs with one ordered window per station (the jobs split by day instead).
+_RUN_TIMES_CTE = """
+WITH cur AS (
+    SELECT * FROM (SELECT *, MAX(loaded_at) OVER (PARTITION BY ingestion_date, ingestion_hour) AS latest FROM station_reports)
+    WHERE loaded_at = latest AND station_id IS NOT NULL AND last_reported <> TIMESTAMP '1970-01-01 00:00:00'
+), times AS (
+    SELECT station_id, last_reported, {state} AS in_state, COUNT(*) AS n
+    FROM cur {where} GROUP BY station_id, last_reported
+), marked AS (
+    SELECT *, SUM(CASE WHEN in_state THEN 0 ELSE 1 END) OVER (PARTITION BY station_id ORDER BY last_reported) AS grp,
+           MAX(last_reported) OVER (PARTITION BY station_id) AS station_last
+    FROM times
+), runs AS (
+    SELECT station_id, grp, MIN(last_reported) AS run_start, MAX(last_reported) AS run_end, SUM(n) AS rows,
+           MAX(station_last) > MAX(last_reported) AS closed
+    FROM marked WHERE in_state GROUP BY station_id, grp
+)
+"""
+
+OUTAGE_RUNS_SQL = _RUN_TIMES_CTE.format(state="bool_or(NOT (is_installed AND is_renting))", where="") + """
+SELECT station_id, run_start, run_end, CAST(rows AS BIGINT) AS out_reports, closed FROM runs
+"""
+
+EMPTY_STREAKS_SQL = _RUN_TIMES_CTE.format(
+    state="bool_and(num_bikes_available = 0)", where="WHERE num_bikes_available IS NOT NULL"
+) + """
+SELECT station_id, run_start AS streak_start, run_end AS streak_end,
+       CAST(epoch(run_end) - epoch(run_start) AS BIGINT) AS streak_seconds, streaks
+FROM (SELECT *, COUNT(*) OVER (PARTITION BY station_id) AS streaks FROM runs)
+QUALIFY ROW_NUMBER() OVER (PARTITION BY station_id ORDER BY epoch(run_end) - epoch(run_start) DESC, run_start) = 1
+"""
