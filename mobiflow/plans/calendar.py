@@ -34,3 +34,20 @@ def load_holidays(spark: SparkSession, root: str) -> DataFrame:
 def build_dim_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Calendar dimension from 2024-01-01 to the end of the third year after now."""
     return dim_calendar(spark, holiday_table(spark, root))
+
+
+# Reference SQL (DuckDB) over holiday_docs: each year keeps the map of the
+# latest fetch that holds it; keys that are not valid dates are dropped.
+HOLIDAYS_SQL = r"""
+WITH entries AS (
+    SELECT fetched_at, e.key AS key, e.value AS holiday_name,
+           CASE WHEN regexp_matches(e.key, '^\d{4}-') THEN CAST(left(e.key, 4) AS INTEGER) END AS year
+    FROM (SELECT fetched_at, UNNEST(map_entries(holidays)) AS e FROM holiday_docs)
+), kept AS (
+    SELECT * FROM entries WHERE year >= 2024
+    QUALIFY fetched_at = MAX(fetched_at) OVER (PARTITION BY year)
+)
+SELECT CAST(try_strptime(key, '%Y-%m-%d') AS DATE) AS date, holiday_name, true AS is_national
+FROM kept
+WHERE regexp_full_match(key, '\d{4}-\d{2}-\d{2}') AND try_strptime(key, '%Y-%m-%d') IS NOT NULL
+"""

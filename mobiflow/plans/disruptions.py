@@ -322,3 +322,38 @@ SELECT d.date_cet,
        coalesce(num_delayed_disruptions, 0) AS num_delayed_disruptions
 FROM days d LEFT JOIN counts c USING (date_cet)
 """
+
+FLAGGED_DISRUPTIONS_SQL = LOADED_DISRUPTIONS_CTE + """
+SELECT event_id, start_ts AS started_at_cet, end_ts AS ended_at_cet, cause AS disruption_cause_fr,
+       severity AS disruption_severity_fr, title AS message_title_fr,
+       to_microseconds(CAST((epoch_us(end_ts) - epoch_us(start_ts)) AS BIGINT)) AS disruption_duration,
+       duration_category, is_active, is_planned
+FROM flagged
+"""
+
+BACKFILL_SQL = LOADED_DISRUPTIONS_CTE + """
+SELECT event_id, start_ts, end_ts, cause, severity, title, message, ingestion_date, ingestion_hour
+FROM loaded WHERE ingestion_date BETWEEN DATE '2025-10-01' AND DATE '2025-10-07'
+"""
+
+DISRUPTION_VERSIONS_SQL = r"""
+WITH el AS (
+    SELECT fetched_at, file_path, z[2] AS pos, z[1] AS e
+    FROM (SELECT file_path, fetched_at, UNNEST(list_zip(disruptions, range(len(disruptions)))) AS z
+          FROM disruption_docs WHERE disruptions IS NOT NULL)
+), s AS (
+    SELECT e.id AS event_id, fetched_at, file_path, pos, e.severity AS severity, e.message AS message,
+           struct_pack(c := e.cause, s := e.severity, t := e.title, m := e.message,
+                       p := e.applicationPeriods, o := e.impactedObjects) AS content
+    FROM el WHERE e.id IS NOT NULL
+), marked AS (
+    SELECT *, SUM(CASE WHEN prev IS NOT DISTINCT FROM content AND has_prev THEN 0 ELSE 1 END)
+               OVER (PARTITION BY event_id ORDER BY fetched_at, pos, file_path) AS version_number
+    FROM (SELECT *, LAG(content) OVER (PARTITION BY event_id ORDER BY fetched_at, pos, file_path) AS prev,
+                 ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY fetched_at, pos, file_path) > 1 AS has_prev
+          FROM s)
+)
+SELECT event_id, CAST(version_number AS INTEGER) AS version_number, MIN(fetched_at) AS first_seen,
+       MAX(fetched_at) AS last_seen, COUNT(*) AS sightings, MIN(severity) AS severity, MIN(message) AS message
+FROM marked GROUP BY event_id, version_number
+"""
