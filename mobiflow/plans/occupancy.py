@@ -9,7 +9,7 @@ from mobiflow.plans import inputs
 from mobiflow.plans.calendar import build_dim_calendar
 from mobiflow.plans.disruptions import build_fct_daily_transport_disruption
 from mobiflow.plans.stations import STATION_CTE
-from mobiflow.plans.weather import build_fct_hourly_weather
+from mobiflow.plans.weather import WEATHER_FACT_SQL, build_fct_hourly_weather
 
 
 def station_occupancy_by_weather(spark: SparkSession, root: str) -> DataFrame:
@@ -166,3 +166,14 @@ SELECT station_id, CASE WHEN isodow(last_reported_date_cet) >= 6 THEN 'weekend'
        AVG(avg_num_bikes_available) AS mean_bikes, AVG(pct_time_empty) AS mean_pct_time_empty
 FROM fact GROUP BY 1, 2, 3
 """
+
+# The weather fact's reference SQL joined after the station CTE chain.
+OCCUPANCY_BY_WEATHER_SQL = STATION_CTE + """
+, weather_fact AS (
+""" + WEATHER_FACT_SQL.replace("WITH sized AS", "SELECT * FROM (WITH sized AS", 1) + """)
+)
+SELECT w.general_weather_condition, COUNT(*) AS station_hours, AVG(f.avg_num_bikes_available) AS mean_bikes,
+       AVG(f.pct_time_empty) AS mean_pct_time_empty, AVG(f.pct_time_full) AS mean_pct_time_full
+FROM fact f JOIN weather_fact w ON f.last_reported_hourly_utc = w.timestamp_utc
+GROUP BY w.general_weather_condition
+"""

@@ -159,3 +159,61 @@ FROM wx_local
 WHERE kind = 'forecast_7d' AND fetched_at < time
 QUALIFY ROW_NUMBER() OVER (PARTITION BY time ORDER BY fetched_at DESC) = 1
 """
+
+# Observed hours (the current-hour rows) with condition, bands and anomaly label.
+CLASSIFIED_HOURS_CTE = CURRENT_WEATHER_SQL.replace(
+    "SELECT CAST(fetched_at AS DATE) AS run_date", ", current_rows AS (SELECT CAST(fetched_at AS DATE) AS run_date", 1
+) + r""")
+, classified AS (
+    SELECT time AS timestamp_utc, (time AT TIME ZONE 'UTC') AT TIME ZONE 'Europe/Paris' AS timestamp_cet,
+           temperature_2m, precipitation, precipitation_probability, visibility, windspeed_10m,
+           CASE WHEN precipitation > 0.1 AND temperature_2m <= 1 THEN 'snow'
+                WHEN precipitation > 0.1 AND temperature_2m > 1 THEN 'rain'
+                WHEN visibility < 1000 THEN 'fog'
+                WHEN precipitation = 0 AND visibility >= 10000 THEN 'clear'
+                ELSE 'cloudy' END AS general_weather_condition,
+           CASE WHEN temperature_2m < 0 THEN 'cold' WHEN temperature_2m < 15 THEN 'mild'
+                WHEN temperature_2m < 25 THEN 'warm' ELSE 'hot' END AS temperature_category,
+           CASE WHEN precipitation = 0 THEN 'none' WHEN precipitation < 2 THEN 'light'
+                WHEN precipitation < 10 THEN 'moderate' ELSE 'heavy' END AS precipitation_category,
+           CASE WHEN precipitation_probability < 20 THEN 'low' WHEN precipitation_probability < 60 THEN 'medium'
+                ELSE 'high' END AS precipitation_probability_category,
+           CASE WHEN windspeed_10m < 2 THEN 'calm' WHEN windspeed_10m < 8 THEN 'breezy'
+                WHEN windspeed_10m < 17 THEN 'windy' ELSE 'storm' END AS wind_category,
+           CASE WHEN visibility < 1000 THEN 'poor' WHEN visibility < 10000 THEN 'moderate' ELSE 'good' END AS visibility_category,
+           CASE WHEN temperature_2m < -40 OR temperature_2m > 50 OR precipitation > 50 OR windspeed_10m > 40
+                     OR visibility < 0 OR visibility > 150000 THEN 'very anormal'
+                WHEN temperature_2m < -30 OR temperature_2m > 45 OR precipitation > 20 OR windspeed_10m > 25
+                     OR visibility < 100 OR visibility > 100000 THEN 'anormal'
+                ELSE 'none' END AS anormality_category
+    FROM current_rows
+)
+"""
+
+WEATHER_FACT_SQL = CLASSIFIED_HOURS_CTE + """
+SELECT timestamp_utc, timestamp_cet, CAST(timestamp_cet AS DATE) AS date_cet, CAST(hour(timestamp_cet) AS INTEGER) AS hour_cet,
+       temperature_2m, precipitation, precipitation_probability * 0.01 AS precipitation_probability, visibility, windspeed_10m,
+       general_weather_condition, temperature_category, precipitation_category, precipitation_probability_category,
+       wind_category, visibility_category, anormality_category
+FROM classified WHERE timestamp_cet >= TIMESTAMP '2025-09-29 00:00:00'
+"""
+
+FORECAST_ERROR_SQL = WEATHER_ROWS_CTE + """
+, observed AS (
+    SELECT * FROM wx_local
+    WHERE fetched_at = (SELECT MAX(fetched_at) FROM weather_responses w
+                        WHERE date_trunc('hour', w.fetched_at) = date_trunc('hour', wx_local.fetched_at))
+      AND time = date_trunc('hour', fetched_at)
+), pairs AS (
+    SELECT f.*, o.temperature_2m AS o_t, o.windspeed_10m AS o_w, o.precipitation AS o_p,
+           CAST(floor((epoch(f.time) - epoch(f.fetched_at)) / 86400) AS INTEGER) AS lead_day
+    FROM wx_local f JOIN observed o ON f.time = o.time
+    WHERE f.kind = 'forecast_7d' AND f.time >= f.fetched_at
+)
+SELECT lead_day, COUNT(*) AS pairs,
+       AVG(abs(temperature_2m - o_t)) AS mae_temperature,
+       AVG(abs(windspeed_10m - o_w)) AS mae_windspeed,
+       AVG(CASE WHEN precipitation IS NOT NULL AND o_p IS NOT NULL
+                THEN CASE WHEN (precipitation > 0 AND o_p > 0) OR (precipitation <= 0 AND o_p <= 0) THEN 1.0 ELSE 0.0 END END) AS rain_hit_rate
+FROM pairs GROUP BY lead_day
+"""
