@@ -141,3 +141,9 @@ SELECT parameter, unit, timestamp AS hour_utc, COUNT(DISTINCT sensor_id) AS sens
        AVG(value) AS mean_value, MAX(value) AS max_value
 FROM latest GROUP BY parameter, unit, timestamp
 """
+
+DAILY_LOCATION_SQL = AIR_QUALITY_CTE + """
+SELECT location_id, MAX(location_name) AS location_name, parameter, unit, CAST(timestamp_cet AS DATE) AS day_cet,
+       COUNT(DISTINCT timestamp) AS hours, AVG(value) AS mean_value, MIN(value) AS min_value, MAX(value) AS max_value
+FROM latest GROUP BY location_id, parameter, unit, CAST(timestamp_cet AS DATE)
+"""

@@ -243,8 +243,11 @@ WITH el AS (
                 WHEN regexp_full_match(en, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}') THEN try_strptime(en, '%Y-%m-%dT%H:%M:%S') END AS end_ts,
            e.cause AS cause, e.severity AS severity, e.title AS title, e.message AS message,
            CAST(fetched_at AS DATE) AS ingestion_date, CAST(hour(fetched_at) AS INTEGER) AS ingestion_hour,
-           fetched_at, file_path, pos, ppos
+           fetched_at, file_path, pos, ppos, e.impactedObjects AS impacted
     FROM cand WHERE e.id IS NOT NULL
+), first_seen AS (
+    SELECT * FROM parsed
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY fetched_at, file_path, pos, ppos) = 1
 ), loaded AS (
     SELECT event_id, start_ts, end_ts, cause, severity, title, message, ingestion_date, ingestion_hour
     FROM parsed
@@ -357,3 +360,36 @@ SELECT event_id, CAST(version_number AS INTEGER) AS version_number, MIN(fetched_
        MAX(fetched_at) AS last_seen, COUNT(*) AS sightings, MIN(severity) AS severity, MIN(message) AS message
 FROM marked GROUP BY event_id, version_number
 """
+
+LINES_DAILY_SQL = LOADED_DISRUPTIONS_CTE + """
+, lines AS (
+    SELECT DISTINCT event_id, severity, start_ts, end_ts, o.ptObject.line.id AS line_id
+    FROM (SELECT *, UNNEST(impacted) AS o FROM first_seen WHERE impacted IS NOT NULL)
+    WHERE o.ptObject.line.id IS NOT NULL AND start_ts IS NOT NULL AND end_ts IS NOT NULL
+), on_day AS (
+    SELECT *, CAST(UNNEST(range(CAST(start_ts AS DATE), CAST(end_ts AS DATE) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS date_cet
+    FROM lines WHERE CAST(start_ts AS DATE) <= CAST(end_ts AS DATE)
+)
+SELECT date_cet, line_id, COUNT(DISTINCT event_id) AS disruptions,
+       COUNT(DISTINCT event_id) FILTER (WHERE severity = 'BLOQUANTE') AS blocking
+FROM on_day GROUP BY date_cet, line_id
+"""
+
+FEED_PROFILE_SQL = r"""
+WITH ev AS (
+    SELECT file_path, fetched_at, coalesce(disruptions, []) AS d FROM disruption_docs
+), parsed AS (
+    SELECT file_path, fetched_at, d,
+           list_transform(d, lambda e: CASE
+               WHEN regexp_full_match(e.applicationPeriods[1].begin, '\d{8}T\d{6}') THEN try_strptime(e.applicationPeriods[1].begin, '%Y%m%dT%H%M%S')
+               WHEN regexp_full_match(e.applicationPeriods[1].begin, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}') THEN try_strptime(e.applicationPeriods[1].begin, '%Y-%m-%dT%H:%M:%S')
+           END) AS begins,
+           list_sort(list_distinct(list_filter(flatten(list_transform(d, lambda e: coalesce(list_transform(e.impactedObjects, lambda o: o.ptObject.line.id), []))), lambda x: x IS NOT NULL))) AS lines
+    FROM ev
+)
+SELECT file_path, fetched_at, CAST(len(d) AS BIGINT) AS num_events,
+       CAST(len(list_filter(d, lambda e: coalesce(len(e.applicationPeriods), 0) = 0 OR e.applicationPeriods[1]."end" IS NULL)) AS BIGINT) AS num_open_ended,
+       list_min(begins) AS first_begin_min, list_max(begins) AS first_begin_max,
+       CAST(len(lines) AS BIGINT) AS num_lines, lines[1:20] AS lines_preview
+FROM parsed
+"""
