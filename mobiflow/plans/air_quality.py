@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mobiflow.operators.air_quality import MEASUREMENT_COLUMNS, active_sensors, flatten_air_quality, latest_measurements
 from mobiflow.plans.loads import land_run_hours, read_back, upsert_measurements
-from mobiflow.plans.weather import classified_hours
+from mobiflow.plans.weather import CLASSIFIED_HOURS_CTE, classified_hours
 from mobiflow.session import configure_session, work_dir
 from mobiflow.sources.tables import read_table
 
@@ -147,3 +147,14 @@ SELECT location_id, MAX(location_name) AS location_name, parameter, unit, CAST(t
        COUNT(DISTINCT timestamp) AS hours, AVG(value) AS mean_value, MIN(value) AS min_value, MAX(value) AS max_value
 FROM latest GROUP BY location_id, parameter, unit, CAST(timestamp_cet AS DATE)
 """
+
+# Joined with the observed weather hours' reference SQL (every hour with a row).
+BY_WIND_SQL = AIR_QUALITY_CTE + """
+, weather_hours AS (
+""" + CLASSIFIED_HOURS_CTE.replace("WITH sized AS", "SELECT * FROM (WITH sized AS", 1) + """SELECT timestamp_utc, wind_category FROM classified)
+)
+SELECT parameter, unit, wind_category, COUNT(*) AS measurements, COUNT(DISTINCT sensor_id) AS sensors,
+       AVG(value) AS mean_value
+FROM latest l JOIN weather_hours w ON l.timestamp = w.timestamp_utc
+GROUP BY parameter, unit, wind_category
+"""

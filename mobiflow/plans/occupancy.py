@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mobiflow.plans import inputs
-from mobiflow.plans.calendar import build_dim_calendar
-from mobiflow.plans.disruptions import build_fct_daily_transport_disruption
+from mobiflow.plans.calendar import HOLIDAYS_SQL, build_dim_calendar
+from mobiflow.plans.disruptions import DAILY_DISRUPTION_FACT_SQL, build_fct_daily_transport_disruption
 from mobiflow.plans.stations import STATION_CTE
 from mobiflow.plans.weather import WEATHER_FACT_SQL, build_fct_hourly_weather
 
@@ -177,3 +177,31 @@ SELECT w.general_weather_condition, COUNT(*) AS station_hours, AVG(f.avg_num_bik
 FROM fact f JOIN weather_fact w ON f.last_reported_hourly_utc = w.timestamp_utc
 GROUP BY w.general_weather_condition
 """
+
+# Holidays from their reference SQL; weekends by ISO weekday.
+HOLIDAY_WORKDAY_SQL = STATION_CTE + """
+, holidays AS (
+""" + HOLIDAYS_SQL.replace("WITH entries AS", "SELECT * FROM (WITH entries AS", 1) + """)
+), typed AS (
+    SELECT f.*, CASE WHEN h.date IS NOT NULL THEN 'holiday'
+                     WHEN isodow(f.last_reported_date_cet) >= 6 THEN 'weekend' ELSE 'workday' END AS day_type
+    FROM fact f LEFT JOIN holidays h ON f.last_reported_date_cet = h.date
+)
+SELECT day_type, last_reported_hour_cet AS hour_cet, COUNT(DISTINCT last_reported_date_cet) AS days,
+       COUNT(*) AS station_hours, AVG(avg_num_bikes_available) AS mean_bikes, AVG(pct_time_empty) AS mean_pct_time_empty
+FROM typed GROUP BY day_type, last_reported_hour_cet
+"""
+
+# Days of the station fact next to the daily disruption fact's reference SQL.
+DISRUPTION_VS_EMPTY_SQL = STATION_CTE + """
+, daily_disruptions AS (
+""" + DAILY_DISRUPTION_FACT_SQL.replace("WITH el AS", "SELECT * FROM (WITH el AS", 1) + """)
+), daily AS (
+    SELECT last_reported_date_cet AS date_cet, COUNT(*) AS station_hours, AVG(pct_time_empty) AS mean_pct_time_empty
+    FROM fact GROUP BY last_reported_date_cet
+)
+SELECT d.date_cet, d.station_hours, d.mean_pct_time_empty,
+       coalesce(x.num_active_disruptions, 0) AS num_active_disruptions,
+       coalesce(x.num_blocking_disruptions, 0) AS num_blocking_disruptions
+FROM daily d LEFT JOIN daily_disruptions x ON d.date_cet = x.date_cet
+"""
