@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobiflow.operators.air_quality import active_sensors
+from mobiflow.plans.air_quality import AIR_QUALITY_CTE
+from mobiflow.plans.disruptions import LOADED_DISRUPTIONS_SQL
 from mobiflow.operators.stations import RAW_STATUS_COLUMNS, latest_load_rows
 from mobiflow.plans import inputs
 from mobiflow.plans.status import read_raw_status
@@ -107,3 +109,18 @@ def replay_status_snapshots(spark: SparkSession, root: str) -> DataFrame:
     configure_session(spark)
     reports = latest_load_rows(inputs.status_reports(spark, root))
     return publish_streams.replay(publish_streams.snapshot_payloads(reports))
+
+
+# Reference SQL (DuckDB) for the final state of the streams.
+LANDED_MESSAGES_SQL = """
+SELECT CAST(kafka_timestamp AS DATE) AS arrival_date, CAST(hour(kafka_timestamp) AS INTEGER) AS arrival_hour,
+       kafka_partition, kafka_offset, value
+FROM status_messages
+"""
+
+FIRST_SIGHTINGS_SQL = LOADED_DISRUPTIONS_SQL
+
+FIRST_VALUES_SQL = AIR_QUALITY_CTE + """
+SELECT sensor_id, timestamp, value, unit, parameter FROM measured
+QUALIFY ROW_NUMBER() OVER (PARTITION BY sensor_id, timestamp ORDER BY fetched_at, value) = 1
+"""
