@@ -200,7 +200,7 @@ def mart_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "fct_hourly_station_status": inputs.station_fact(spark, root),
         "fct_hourly_weather": build_fct_hourly_weather(spark, root),
         "fct_daily_transport_disruption": build_fct_daily_transport_disruption(spark, root),
-        "dim_station": build_dim_station(spark, root),
+        "dim_station": dim_station(inputs.history(spark, root)),
         "dim_calendar": build_dim_calendar(spark, root),
         "dim_time": dim_time(spark),
     }
