@@ -2,8 +2,6 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
-
 from mobiflow.operators.air_quality import active_sensors, flatten_air_quality
 from mobiflow.streaming.publish import replay_steps
 
