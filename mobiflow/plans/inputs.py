@@ -19,7 +19,7 @@ from mobiflow.operators.stations import (
 )
 from mobiflow.session import checkpoint_root, configure_session
 from mobiflow.sources.sinks import BROADCAST_MAX_ROWS
-from mobiflow.sources.tables import read_table
+from mobiflow.sources.tables import read_table, table_path
 
 
 def status_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -34,15 +34,30 @@ def change_log(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Checkpointed station histories of this application, by input path and modification time.
+_HISTORIES: dict[tuple[str, str, int], DataFrame] = {}
+
+
+def _modified(spark: SparkSession, path: str) -> int:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jpath).getModificationTime()
+
+
 def history(spark: SparkSession, root: str) -> DataFrame:
     """Station versions with validity periods, materialized once in the checkpoint folder.
 
-    The table is small (stations times versions) and feeds several joins of
-    one job; checkpointing it cuts the change-capture lineage and gives the
-    broadcast check an exact, cheap count.
+    The table is small (stations times versions) and feeds several joins and
+    jobs; checkpointing it cuts the change-capture lineage and gives the
+    broadcast check an exact, cheap count. Within one application it is built
+    once per version of the station-list table (path and modification time),
+    as a stored dimension would be.
     """
     checkpoint_root(spark)
-    return station_history(change_log(spark, root)).checkpoint()
+    path = table_path(root, "station_info_docs")
+    key = (spark.sparkContext.applicationId, path, _modified(spark, path))
+    if key not in _HISTORIES:
+        _HISTORIES[key] = station_history(change_log(spark, root)).checkpoint()
+    return _HISTORIES[key]
 
 
 def flagged(spark: SparkSession, root: str, hist: DataFrame | None = None, match: str = "as_of", since: datetime | None = None) -> DataFrame:
