@@ -366,3 +366,28 @@ SELECT station_id, run_start AS streak_start, run_end AS streak_end,
 FROM (SELECT *, COUNT(*) OVER (PARTITION BY station_id) AS streaks FROM runs)
 QUALIFY ROW_NUMBER() OVER (PARTITION BY station_id ORDER BY epoch(run_end) - epoch(run_start) DESC, run_start) = 1
 """
+
+FEED_HEALTH_SQL = """
+WITH m AS (
+    SELECT *, coalesce(json_valid(value), false) AS valid FROM status_messages
+), l AS (
+    SELECT *,
+           CASE WHEN valid THEN
+               CASE WHEN coalesce(json_type(json_extract(value, '$.payload.data')), 'NULL') <> 'NULL'
+                    THEN json_extract(value, '$.payload.data.stations')
+                    ELSE json_extract(value, '$.data.stations') END
+           END AS lst
+    FROM m
+), n AS (
+    SELECT *,
+           CASE WHEN json_type(lst) = 'ARRAY' THEN json_array_length(lst) ELSE 0 END AS n_st,
+           ROW_NUMBER() OVER (PARTITION BY value ORDER BY kafka_partition, kafka_offset) AS rn
+    FROM l
+)
+SELECT date_trunc('hour', kafka_timestamp) AS arrival_hour_utc, COUNT(*) AS messages,
+       COUNT(*) FILTER (WHERE NOT valid) AS invalid_json,
+       COUNT(*) FILTER (WHERE valid AND n_st = 0) AS no_station_list,
+       COUNT(*) FILTER (WHERE value IS NOT NULL AND rn > 1) AS redelivered,
+       CAST(SUM(CASE WHEN valid THEN n_st ELSE 0 END) AS BIGINT) AS station_elements
+FROM n GROUP BY 1
+"""
