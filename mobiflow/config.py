@@ -1,7 +1,7 @@
 """Defaults shared by the jobs.
 
 Every value here is also an argument of the functions that use it; these are
-the settings of the original pipeline.
+the settings the jobs use by default.
 """
 
 from datetime import date, datetime, timedelta

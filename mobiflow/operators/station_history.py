@@ -237,7 +237,8 @@ def attach_capacity(
     keeps exactly one row.
 
     ``match="all"``: pair each report with every stored version of its station,
-    tombstones included, as the original build did; reports multiply.
+    tombstones included, for comparison with figures built that way;
+    reports multiply.
 
     With ``broadcast_rows`` the version table is broadcast when a count shows
     it has at most that many rows, so the report table is never shuffled for

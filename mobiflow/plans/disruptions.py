@@ -101,7 +101,7 @@ def build_fct_daily_transport_disruption(spark: SparkSession, root: str, now: da
 
 
 def disruptions_active_now(spark: SparkSession, root: str) -> DataFrame:
-    """Stored events active or planned at the reference time."""
+    """Stored events active or planned at a given `now` (local wall clock)."""
     return flagged(spark, root).where(F.col("is_active") | F.col("is_planned")).select(
         "event_id", "start_ts", "end_ts", "cause", "severity", "title", "is_active", "is_planned", "duration_category"
     )
