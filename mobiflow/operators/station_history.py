@@ -69,6 +69,24 @@ def snapshot_listings(docs: DataFrame) -> DataFrame:
     return last
 
 
+def flatten_station_info(docs: DataFrame) -> DataFrame:
+    """One raw row per listed station of each snapshot, as the monthly load stores it.
+
+    The ingestion date is the first of the snapshot's month and the hour 0;
+    ``rental_methods`` is kept as a list.
+    """
+    rows = docs.select(
+        "file_path", "landed_at", F.posexplode(chosen_station_list()).alias("pos", "st")
+    ).where(F.col("st").isNotNull())
+    return rows.select(
+        *[F.col(f"st.{a}").alias(a) for a in ["station_id", *INFO_ATTRS]],
+        F.trunc(F.to_date("landed_at"), "month").alias("ingestion_date"),
+        F.lit(0).alias("ingestion_hour"),
+        "file_path",
+        "pos",
+    )
+
+
 def _latest_versions(log: DataFrame) -> DataFrame:
     """Latest stored version per (system, station)."""
     return log.groupBy("system_id", "station_id").agg(

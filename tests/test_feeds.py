@@ -111,3 +111,31 @@ def test_feed_health_counts(spark):
     )
     r = feed_health(msgs).first()
     assert (r["messages"], r["invalid_json"], r["no_station_list"], r["redelivered"], r["station_elements"]) == (6, 1, 2, 1, 5)
+
+
+def test_flatten_station_info_and_holidays(spark):
+    from mobiflow.operators.dimensions import flatten_holidays
+    from mobiflow.operators.station_history import flatten_station_info
+
+    schema = (
+        "file_path string, landed_at timestamp_ntz, data struct<stations: array<struct<station_id string, "
+        "stationCode string, name string, lat double, lon double, capacity int, station_opening_hours string, "
+        "rental_methods array<string>>>>, stations array<struct<station_id string, stationCode string, name string, "
+        "lat double, lon double, capacity int, station_opening_hours string, rental_methods array<string>>>"
+    )
+    st = ("1", "1", "A", 48.8, 2.3, 10, "24/7", ["card"])
+    docs = spark.createDataFrame(
+        [("m10", datetime(2025, 10, 1, 0, 8), ([st],), None), ("m11", datetime(2025, 11, 1, 0, 7), ([],), [st, st])],
+        schema,
+    )
+    rows = flatten_station_info(docs).orderBy("file_path", "pos").collect()
+    assert [(r["file_path"], r["ingestion_date"], r["ingestion_hour"]) for r in rows] == [
+        ("m10", date(2025, 10, 1), 0),
+        ("m11", date(2025, 11, 1), 0),
+        ("m11", date(2025, 11, 1), 0),
+    ]
+    hol = spark.createDataFrame(
+        [(datetime(2025, 1, 1), {"2023-01-01": "old", "2024-07-14": "F", "junk": "x"})],
+        "fetched_at timestamp_ntz, holidays map<string,string>",
+    )
+    assert [(r["date"], r["is_national"]) for r in flatten_holidays(hol).collect()] == [(date(2024, 7, 14), True)]
