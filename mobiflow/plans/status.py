@@ -391,3 +391,43 @@ SELECT date_trunc('hour', kafka_timestamp) AS arrival_hour_utc, COUNT(*) AS mess
        CAST(SUM(CASE WHEN valid THEN n_st ELSE 0 END) AS BIGINT) AS station_elements
 FROM n GROUP BY 1
 """
+
+
+def _nested(sql: str, select: str) -> str:
+    """A reference-SQL chain (``WITH ...``) used as a subquery ending in ``select``."""
+    body = sql.strip()
+    cte_end = body.rindex("\nSELECT ")
+    return "(" + body[:cte_end] + "\n" + select + ")"
+
+
+# Newest event time per raw table: status uncapped, the others capped at now.
+def _checkpoints_sql() -> str:
+    from mobiflow.plans.air_quality import AIR_QUALITY_CTE
+    from mobiflow.plans.weather import CURRENT_WEATHER_SQL, FORECAST_VERSIONS_SQL
+
+    status_max = """(
+    WITH m AS (SELECT value FROM status_messages WHERE coalesce(json_valid(value), false)),
+    l AS (
+        SELECT CASE WHEN coalesce(json_type(json_extract(value, '$.payload.data')), 'NULL') <> 'NULL'
+                    THEN json_extract(value, '$.payload.data.stations')
+                    ELSE json_extract(value, '$.data.stations') END AS lst
+        FROM m
+    ), e AS (SELECT UNNEST(json_extract(lst, '$[*]')) AS el FROM l WHERE json_type(lst) = 'ARRAY')
+    SELECT TIMESTAMP '1970-01-01 00:00:00'
+           + to_seconds(max(coalesce(TRY_CAST(json_extract_string(el, '$.last_reported') AS BIGINT), 0))) AS m
+    FROM e)"""
+    weather_max = _nested(CURRENT_WEATHER_SQL, "SELECT max(time) AS m FROM latest WHERE time = date_trunc('hour', fetched_at)")
+    forecast_max = _nested(FORECAST_VERSIONS_SQL, "SELECT max(time) AS m FROM wx_local WHERE kind = 'forecast_7d'")
+    aq_max = "(" + AIR_QUALITY_CTE.strip() + "\nSELECT max(timestamp) AS m FROM latest)"
+    cap = "TIMESTAMP '2025-11-02 12:00:00'"
+    return f"""
+SELECT table_name, last_loaded_at FROM (
+    SELECT 'raw_station_status' AS table_name, m AS last_loaded_at FROM {status_max}
+    UNION ALL SELECT 'raw_weather', CASE WHEN m IS NOT NULL THEN least(m, {cap}) END FROM {weather_max}
+    UNION ALL SELECT 'raw_weather_forecast', CASE WHEN m IS NOT NULL THEN least(m, {cap}) END FROM {forecast_max}
+    UNION ALL SELECT 'raw_air_quality', CASE WHEN m IS NOT NULL THEN least(m, {cap}) END FROM {aq_max}
+) WHERE last_loaded_at IS NOT NULL
+"""
+
+
+CHECKPOINTS_SQL = _checkpoints_sql()
