@@ -15,6 +15,7 @@ from mobiflow.operators.stations import hourly_station_status
 from mobiflow.plans import inputs
 from mobiflow.plans.calendar import build_dim_calendar, holiday_table
 from mobiflow.plans.disruptions import build_fct_daily_transport_disruption, flagged as flagged_disruptions
+from mobiflow.plans.stations import STATION_CTE
 from mobiflow.plans.weather import build_fct_hourly_weather
 from mobiflow.session import checkpoint_root, configure_session, work_dir
 from mobiflow.sources.sinks import append_table
@@ -229,3 +230,20 @@ SELECT environment, run_date,
 FROM tests
 GROUP BY environment, run_date
 """
+
+# The default mart question over the station fact's reference SQL, with the
+# calendar and time-of-day dimensions built in SQL.
+MART_QUESTION_SQL = STATION_CTE + """
+, dim_calendar AS (
+    SELECT CAST(d AS DATE) AS date_of_day, strftime(d, '%A') AS weekday_name_en
+    FROM range(DATE '2024-01-01', DATE '2029-01-01', INTERVAL 1 DAY) t(d)
+), dim_time AS (
+    SELECT CAST(h AS INTEGER) AS hour_number, CASE WHEN h < 12 THEN 'AM' ELSE 'PM' END AS am_pm FROM range(24) t(h)
+)
+SELECT c.weekday_name_en, t.am_pm, COUNT(*) AS station_hours,
+       AVG(f.avg_num_bikes_available) AS mean_bikes, AVG(f.pct_time_empty) AS mean_pct_time_empty
+FROM fact f
+JOIN dim_calendar c ON f.last_reported_date_cet = c.date_of_day
+JOIN dim_time t ON f.last_reported_hour_cet = t.hour_number
+GROUP BY c.weekday_name_en, t.am_pm
+"""
