@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mobiflow.operators.air_quality import active_sensors
 from mobiflow.plans.air_quality import AIR_QUALITY_CTE
 from mobiflow.plans.disruptions import LOADED_DISRUPTIONS_SQL
+from mobiflow.plans.stations import STATION_CTE
 from mobiflow.operators.stations import RAW_STATUS_COLUMNS, latest_load_rows
 from mobiflow.plans import inputs
 from mobiflow.plans.status import read_raw_status
@@ -124,3 +125,41 @@ FIRST_VALUES_SQL = AIR_QUALITY_CTE + """
 SELECT sensor_id, timestamp, value, unit, parameter FROM measured
 QUALIFY ROW_NUMBER() OVER (PARTITION BY sensor_id, timestamp ORDER BY fetched_at, value) = 1
 """
+
+# The streaming rollup's rules stated over the whole table: each partition's
+# first load run only, and each run's rows from its watermark (newest report
+# of all earlier runs minus two hours) on.
+HOURLY_STREAM_SQL = STATION_CTE + """
+, runs AS (
+    SELECT loaded_at, max(last_reported) AS newest FROM station_reports GROUP BY loaded_at
+), marks AS (
+    SELECT loaded_at,
+           max(newest) OVER (ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 2 HOUR AS watermark
+    FROM runs
+), firsts AS (
+    SELECT ingestion_date, ingestion_hour, min(loaded_at) AS first_loaded_at FROM station_reports GROUP BY 1, 2
+), accepted AS (
+    SELECT r.* FROM station_reports r
+    JOIN firsts f ON r.ingestion_date = f.ingestion_date AND r.ingestion_hour = f.ingestion_hour
+    JOIN marks m ON r.loaded_at = m.loaded_at
+    WHERE r.loaded_at = f.first_loaded_at AND r.station_id IS NOT NULL
+      AND (m.watermark IS NULL OR r.last_reported >= m.watermark)
+), acc_flagged AS (
+    SELECT c.*, p.capacity AS station_capacity,
+           coalesce(c.num_bikes_available = p.capacity, false) AS is_full,
+           coalesce(c.num_docks_available = p.capacity, false) AS is_empty,
+           p.capacity - c.num_bikes_available - c.num_docks_available AS maint
+    FROM accepted c LEFT JOIN periods p
+      ON c.station_id = p.station_id
+     AND (p.cap_from IS NULL OR p.cap_from <= c.last_reported)
+     AND (p.cap_to IS NULL OR c.last_reported < p.cap_to)
+)
+SELECT station_id, date_trunc('hour', last_reported) AS last_reported_hourly_utc,
+       CAST(max(station_capacity) AS INTEGER) AS capacity,
+       bool_or(is_installed) AS is_installed, bool_or(is_renting) AS is_renting, bool_or(is_returning) AS is_returning,
+       avg(num_bikes_available) AS avg_num_bikes_available, avg(num_docks_available) AS avg_num_docks_available,
+       avg(maint) AS avg_num_bikes_in_maintenance,
+       avg(CAST(is_full AS INTEGER)) AS pct_time_full, avg(CAST(is_empty AS INTEGER)) AS pct_time_empty,
+       COUNT(*) AS report_count
+FROM acc_flagged GROUP BY station_id, date_trunc('hour', last_reported)
+"""
