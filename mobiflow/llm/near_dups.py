@@ -6,15 +6,17 @@
    candidates. The same samples, folded into a parity bitmap (an odd sketch),
    estimate a candidate pair's similarity from the population count of an XOR.
 3. In each band bucket all members are first compared with the smallest one
-   only. Where a bucket still holds several components, its members of
-   different components are compared by sketch inside the join, which returns
-   only the likely pairs.
+   only. Where a bucket still holds several components, members are compared
+   with one that a hash picks, which joins most of them. What is then left in
+   different components is compared pair by pair inside the join, with longer
+   and so more precise sketches; the join returns the likely pairs only.
 4. Each likely pair is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +29,31 @@ from mobiflow.llm.words import mix, split_words, text_slices, window_hashes, win
 
 BANDS, BAND_ROWS = 32, 4
 SAMPLES = BANDS * BAND_ROWS
-SKETCH_WORDS = 8
-SKETCH_BITS = 64 * SKETCH_WORDS
 # Members compared with one hub in one group of the exact confirmation.
 CHUNK = 64
-# An estimate may fall this far below the true similarity: five standard
-# deviations of 128 samples at 0.75, and the bitmap's own error.
-SKETCH_SLACK = 0.25
+# Rounds in which a hash picks the members to compare with. More rounds leave fewer pairs to the last step.
+PICKED_ROUNDS = 2
 
-_SEEDS = mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64))
-_FACTOR, _OFFSET = _SEEDS[:SAMPLES] | np.uint64(1), _SEEDS[SAMPLES:]
+
+@dataclass(frozen=True)
+class Sketch:
+    """A parity bitmap of ``words`` 64-bit words over ``samples`` MinHash samples.
+
+    An estimate may fall ``slack`` below the true similarity: about five
+    standard deviations at 0.75, sampling and bitmap together.
+    """
+
+    samples: int
+    words: int
+    slack: float
+
+
+COARSE = Sketch(SAMPLES, 8, 0.25)
+# For the few documents whose buckets stay undecided.
+FINE = Sketch(1024, 32, 0.09)
+
+_SEEDS = mix(np.arange(1, 2 * FINE.samples + 1, dtype=np.uint64))
+_FACTOR, _OFFSET = _SEEDS[: FINE.samples] | np.uint64(1), _SEEDS[FINE.samples :]
 
 FEATURES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>"
 
@@ -66,10 +83,10 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
-def _samples(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def _samples(values: np.ndarray, starts: np.ndarray, count: int = SAMPLES) -> np.ndarray:
     """MinHash samples, one row per permutation and one column per set."""
-    out = np.empty((SAMPLES, len(starts)), dtype=np.uint64)
-    for j in range(SAMPLES):
+    out = np.empty((count, len(starts)), dtype=np.uint64)
+    for j in range(count):
         out[j] = np.minimum.reduceat(values * _FACTOR[j] + _OFFSET[j], starts)
     return out
 
@@ -82,12 +99,12 @@ def _bands(samples: np.ndarray) -> np.ndarray:
     return key.T
 
 
-def _sketches(samples: np.ndarray) -> np.ndarray:
+def _sketches(samples: np.ndarray, kind: Sketch = COARSE) -> np.ndarray:
     """Parity bitmaps: each sample flips one bit."""
     n = samples.shape[1]
-    bits = np.zeros((n, SKETCH_BITS), dtype=np.uint8)
-    place = mix(samples + _FACTOR[:, None]) % np.uint64(SKETCH_BITS)
-    for j in range(SAMPLES):
+    bits = np.zeros((n, 64 * kind.words), dtype=np.uint8)
+    place = mix(samples + _FACTOR[: kind.samples, None]) % np.uint64(64 * kind.words)
+    for j in range(kind.samples):
         bits[np.arange(n), place[j].astype(np.int64)] ^= 1
     return np.packbits(bits, axis=1).view(np.int64)
 
@@ -123,7 +140,7 @@ def _features(size: int):
                         pa.array(keys[0].view(np.int64), mask=empty),
                         pa.array(keys[1].view(np.int64), mask=empty),
                         _list_column(_bands(samples).copy(), len(counts), BANDS, at),
-                        _list_column(_sketches(samples), len(counts), SKETCH_WORDS, at),
+                        _list_column(_sketches(samples), len(counts), COARSE.words, at),
                     ],
                     names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"],
                 )
@@ -131,14 +148,34 @@ def _features(size: int):
     return run
 
 
-def _likely(a: str, b: str, similarity: float) -> Column:
+def _fine_sketches(size: int):
+    """Long sketches of texts that have shingles: (id, sketch)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in text_slices(batch.column("text")):
+                part = batch.slice(start, stop - start)
+                sets = shingle_sets(part.column("text"), size)
+                part = part.filter(pa.array([len(x) > 0 for x in sets]))
+                sets = [x for x in sets if len(x)]
+                if not sets:
+                    continue
+                ends = np.cumsum([len(x) for x in sets])
+                samples = _samples(np.concatenate(sets), np.concatenate(([0], ends[:-1])), FINE.samples)
+                sketches = _list_column(_sketches(samples, FINE), len(sets), FINE.words, np.arange(len(sets)))
+                yield pa.RecordBatch.from_arrays([part.column("id"), sketches], names=["id", "sketch"])
+
+    return run
+
+
+def _likely(a: str, b: str, similarity: float, kind: Sketch) -> Column:
     """Whether two odd sketches may belong to sets of at least ``similarity``."""
-    differing = sum(
-        (F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_WORDS)), F.lit(0)
-    )
-    floor = max(0.0, similarity - SKETCH_SLACK)
+    differing = F.lit(0)
+    for i in range(kind.words):
+        differing = differing + F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i]))
     # J = 1 + bits / (4 * samples) * ln(1 - 2 * differing / bits), solved for the count.
-    most = SKETCH_BITS / 2 * (1 - np.exp((floor - 1) * 4 * SAMPLES / SKETCH_BITS))
+    bits, floor = 64 * kind.words, max(0.0, similarity - kind.slack)
+    most = bits / 2 * (1 - np.exp((floor - 1) * 4 * kind.samples / bits))
     return differing <= F.lit(int(np.ceil(most)))
 
 
@@ -186,6 +223,16 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, similarity: float, size:
     )
 
 
+def _unsettled(crowded: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of the buckets that hold more than one component."""
+    labelled = crowded.join(components, "id", "left").select("bucket", "id", F.coalesce("component_id", "id").alias("component_id"))
+    mixed = (
+        labelled.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+        .where("low < high").select("bucket")
+    )
+    return labelled.join(stored(mixed, "mixed"), "bucket")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.75, shingle_words: int = 5) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``similarity``.
 
@@ -227,33 +274,40 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, shingle_words: in
         crowded.where("hub < id").select("hub", "id").distinct()
         .join(sketches, "id")
         .join(sketches.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub")
-        .where(_likely("sketch", "hub_sketch", similarity))
+        .where(_likely("sketch", "hub_sketch", similarity, COARSE))
         .select("hub", "id")
     )
     links = stored(confirmed_links(pairs, texts, similarity, shingle_words), "stars")
     components = stored(connected_components(links), "components")
 
-    labelled = crowded.join(components, "id", "left").select(
-        "bucket", "hub", "id", F.coalesce("component_id", "id").alias("component_id")
-    )
-    mixed = stored(
-        labelled.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
-        .where("low < high").select("bucket"),
-        "mixed",
-    )
-    rest = stored(labelled.join(mixed, "bucket").join(sketches, "id"), "rest")
-    left, right = (rest.select("bucket", *[F.col(c).alias(f"{side}_{c}") for c in ("hub", "id", "component_id", "sketch")]) for side in "lr")
-    more = (
-        left.join(right, "bucket")
-        .where("l_id < r_id and l_component_id <> r_component_id and l_id <> l_hub")
-        .where(_likely("l_sketch", "r_sketch", similarity))
-        .select(F.col("l_id").alias("hub"), F.col("r_id").alias("id"))
-        .distinct()
-    )
-    late = stored(confirmed_links(more, texts, similarity, shingle_words), "late")
-    components = stored(
-        connected_components(late.union(components.select("id", "component_id"))), "components"
-    )
+    fine = None
+    for turn in range(PICKED_ROUNDS + 1):
+        rest = _unsettled(crowded, components)
+        if fine is None:
+            undecided = rest.select(F.col("id").alias("doc_id")).distinct()
+            fine = stored(
+                texts.join(undecided, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "text")
+                .mapInArrow(_fine_sketches(shingle_words), "id long, sketch array<long>"),
+                "sketches",
+            )
+        rest = stored(rest.join(fine, "id"), "rest")
+        if turn < PICKED_ROUNDS:
+            member = F.struct(F.xxhash64("id", F.lit(turn)).alias("draw"), "id", "component_id", "sketch")
+            hubs = stored(rest.groupBy("bucket").agg(F.min(member).alias("l")).select("bucket", "l.id", "l.component_id", "l.sketch"), "hubs")
+            apart = F.col("l_component_id") != F.col("r_component_id")
+        else:
+            hubs, apart = rest, (F.col("l_component_id") != F.col("r_component_id")) & (F.col("l_id") < F.col("r_id"))
+        left, right = (
+            side.select("bucket", *[F.col(c).alias(f"{name}_{c}") for c in ("id", "component_id", "sketch")])
+            for name, side in (("l", hubs), ("r", rest))
+        )
+        pairs = (
+            left.join(right, "bucket").where(apart).where(_likely("l_sketch", "r_sketch", similarity, FINE))
+            .select(F.col("l_id").alias("hub"), F.col("r_id").alias("id")).distinct()
+        )
+        links = stored(confirmed_links(pairs, texts, similarity, shingle_words), "more")
+        if not links.isEmpty():
+            components = stored(connected_components(links.union(components)), "components")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "class_id", "doc_id"))
     return (
         features.select("doc_id", "n_shingles", "set_a", "set_b")
