@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,6 +79,7 @@ def _nodes(passage: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pc.is_valid(batch.column("runs")))
             for start, stop in text_slices(batch.column("text")):
                 part = batch.slice(start, stop - start)
                 words = split_words(part.column("text"))
@@ -156,7 +158,8 @@ def remove_repeated_passages(docs: DataFrame, passage_words: int = 50, prefix_wo
         groups.withColumn("inverse", F.bitwise_not("prefix")).join(repeated, "inverse")
         .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("low", "high")).alias("runs"))
     )
-    nodes = known.join(runs, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "runs").mapInArrow(
+    # An outer join here and below lets Spark shuffle the texts once for both.
+    nodes = texts.join(runs, ["doc_id", "text_key"], "left").select("doc_id", "text_key", "text", "runs").mapInArrow(
         _nodes(passage_words), "node long, doc_id long, text_key long, start int"
     )
     holders = (
