@@ -142,10 +142,11 @@ def remove_repeated_passages(docs: DataFrame, passage_words: int = 50, prefix_wo
     - A row without doc_id loses nothing and costs no other row anything.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    texts = texts.withColumn("text_key", F.xxhash64("text"))
+    # Tells apart the few rows that may repeat a doc_id; short, as it travels with every node.
+    texts = texts.withColumn("text_key", F.xxhash64("text").bitwiseAND(0xFFFF).cast("int"))
     known = texts.where("doc_id is not null")
     groups = stored(
-        known.mapInArrow(_prefix_groups(passage_words, prefix_words), "doc_id long, text_key long, prefix long, low int, high int"),
+        known.mapInArrow(_prefix_groups(passage_words, prefix_words), "doc_id long, text_key int, prefix long, low int, high int"),
         "prefixes",
     )
     repeated = (
@@ -160,7 +161,7 @@ def remove_repeated_passages(docs: DataFrame, passage_words: int = 50, prefix_wo
     )
     # An outer join here and below lets Spark shuffle the texts once for both.
     nodes = texts.join(runs, ["doc_id", "text_key"], "left").select("doc_id", "text_key", "text", "runs").mapInArrow(
-        _nodes(passage_words), "node long, doc_id long, text_key long, start int"
+        _nodes(passage_words), "node long, doc_id long, text_key int, start int"
     )
     holders = (
         nodes.groupBy("node").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
