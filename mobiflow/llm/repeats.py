@@ -5,6 +5,8 @@ word, and the trees are needed only down to ``passage_words`` words: a node at
 that depth with suffixes of several documents is a repeated passage, and longer
 repeats are unions of such nodes.
 
+Of exact copies only the first takes part.
+
 1. Short prefixes split the suffixes into groups. Each window of
    ``passage_words`` words is filed under the smallest hash among the
    ``prefix_words``-word prefixes that start in it. Equal windows always land in
@@ -103,15 +105,20 @@ def _nodes(passage: int):
 
 
 def _cut(passage: int):
+    """Texts without the passages at ``starts``; a negative start stands for the whole text."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in text_slices(batch.column("text")):
                 part = batch.slice(start, stop - start)
                 words = split_words(part.column("text"))
                 at, row = flat_list(part.column("starts"))
+                whole = at < 0
+                size = np.where(whole, np.where(words.counts[row] >= passage, words.counts[row], 0), passage)
+                begin = np.where(whole, 0, at) + words.first[row]
                 edges = np.zeros(len(words.begin) + 1, dtype=np.int64)
-                np.add.at(edges, at + words.first[row], 1)
-                np.add.at(edges, at + words.first[row] + passage, -1)
+                np.add.at(edges, begin, 1)
+                np.add.at(edges, begin + size, -1)
                 covered = np.cumsum(edges[:-1]) > 0
                 removed = np.concatenate(([0], np.cumsum(covered)))[words.first]
                 yield pa.RecordBatch.from_arrays(
@@ -127,6 +134,16 @@ def _cut(passage: int):
     return run
 
 
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """Documents whose whole text an earlier one also has: (doc_id, text_key).
+
+    All their passages are repeats, and the first copy speaks for the others.
+    """
+    hashed = texts.select("doc_id", "text_key", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    firsts = hashed.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return hashed.join(stored(firsts, "firsts"), ["a", "b"]).where("doc_id > first").select("doc_id", "text_key").distinct()
+
+
 def remove_repeated_passages(docs: DataFrame, passage_words: int = 50, prefix_words: int = 10) -> DataFrame:
     """Remove words inside passages that an earlier document also holds.
 
@@ -145,6 +162,7 @@ def remove_repeated_passages(docs: DataFrame, passage_words: int = 50, prefix_wo
     # Tells apart the few rows that may repeat a doc_id; short, as it travels with every node.
     texts = texts.withColumn("text_key", F.xxhash64("text").bitwiseAND(0xFFFF).cast("int"))
     known = texts.where("doc_id is not null")
+    copies = stored(_later_copies(known), "copies")
     groups = stored(
         known.mapInArrow(_prefix_groups(passage_words, prefix_words), "doc_id long, text_key int, prefix long, low int, high int"),
         "prefixes",
@@ -156,7 +174,8 @@ def remove_repeated_passages(docs: DataFrame, passage_words: int = 50, prefix_wo
         .select(F.bitwise_not("prefix").alias("inverse"))
     )
     runs = (
-        groups.withColumn("inverse", F.bitwise_not("prefix")).join(repeated, "inverse")
+        groups.join(copies, ["doc_id", "text_key"], "left_anti")
+        .withColumn("inverse", F.bitwise_not("prefix")).join(repeated, "inverse")
         .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("low", "high")).alias("runs"))
     )
     # An outer join here and below lets Spark shuffle the texts once for both.
@@ -171,6 +190,7 @@ def remove_repeated_passages(docs: DataFrame, passage_words: int = 50, prefix_wo
     removed = (
         nodes.withColumn("inverse", F.bitwise_not("node")).join(holders, "inverse").where("doc_id > first")
         .groupBy("doc_id", "text_key").agg(F.collect_set("start").alias("starts"))
+        .union(copies.select("doc_id", "text_key", F.array(F.lit(-1))))
     )
     return texts.join(removed, ["doc_id", "text_key"], "left").select("doc_id", "text", "starts").mapInArrow(
         _cut(passage_words), "doc_id long, text string, n_words long, n_removed long"
