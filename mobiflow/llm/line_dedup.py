@@ -9,7 +9,7 @@ lines that stay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobiflow.llm.expressions import BLANKS, let, lower_ascii
@@ -31,13 +31,19 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -
     Keys are told apart by two 64-bit hashes.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+    def keyed(line: Column, place: Column) -> Column:
+        def hashed(key: Column) -> Column:
+            return F.struct(place.alias("place"), F.xxhash64(key).alias("key"), F.xxhash64(F.lit(1), key).alias("key_2"))
+
+        stripped = F.btrim(line, F.lit(BLANKS))
+        return let(stripped, lambda x: F.when(F.char_length(x) >= min_chars, let(lower_ascii(x), hashed)))
+
+    keys = F.filter(F.transform(F.split(text, "\n"), keyed), lambda x: x.isNotNull())
     lines = (
         docs.where("doc_id is not null")
-        .select("doc_id", F.xxhash64(text).alias("text_key"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
-        .select("doc_id", "text_key", "place", F.btrim("line", F.lit(BLANKS)).alias("line"))
-        .where(F.char_length("line") >= min_chars)
-        .select("doc_id", "text_key", "place", lower_ascii(F.col("line")).alias("line"))
-        .select("doc_id", "text_key", "place", F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("key_2"))
+        .select("doc_id", F.xxhash64(text).alias("text_key"), F.explode(keys).alias("line"))
+        .select("doc_id", "text_key", "line.*")
     )
     counted = lines.groupBy("key", "key_2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     if min_docs > 2:
