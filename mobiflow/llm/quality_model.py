@@ -12,7 +12,7 @@ its length. Labels, language, source and ids are never features.
 from __future__ import annotations
 
 from pyspark.ml.classification import FMClassificationModel, FMClassifier
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from mobiflow.llm.quality_votes import RULES, measures
 from mobiflow.llm.tables import stored
 
 WORD_FEATURES = 2048
+LENGTHS = ("n_words", "word_chars", "n_lines")
 
 
 def with_features(docs: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def with_features(docs: DataFrame) -> DataFrame:
 
     def structure(m):
         shares = [F.least(m[r.measure] / F.greatest(m[r.per], F.lit(1)), F.lit(r.bad * 2)) / (r.bad * 2) for r in RULES]
-        lengths = [F.log1p(m[c].cast("double")) / 10 for c in ("n_words", "word_chars", "n_lines")]
+        lengths = [F.log1p(m[c].cast("double")) / 10 for c in LENGTHS]
         return F.array(*shares, *lengths)
 
     described = docs.select(
@@ -38,7 +39,9 @@ def with_features(docs: DataFrame) -> DataFrame:
     )
     hashed = HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_FEATURES, binary=True).transform(described)
     scaled = Normalizer(inputCol="counts", outputCol="hashed").transform(hashed)
-    return VectorAssembler(inputCols=["structure", "hashed"], outputCol="features").transform(scaled).select("doc_id", "features")
+    # Without the hint Spark would look at a row first, which an empty table does not have.
+    sized = VectorSizeHint(inputCol="structure", size=len(RULES) + len(LENGTHS), handleInvalid="optimistic").transform(scaled)
+    return VectorAssembler(inputCols=["structure", "hashed"], outputCol="features").transform(sized).select("doc_id", "features")
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, seed: int = 7) -> FMClassificationModel | float:
