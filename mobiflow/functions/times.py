@@ -81,9 +81,9 @@ def from_epoch_seconds(c: ColumnLike) -> Column:
     )
 
 
-_COMPACT = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})$"
-_ISO = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})$"
-_ISO_UTC = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(?:Z|\+00:00)$"
+_COMPACT = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})([0-5]\d)$"
+_ISO = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)$"
+_ISO_UTC = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)(?:\.(\d{1,6}))?(?:Z|\+00:00)$"
 _ISO_MINUTE = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})$"
 
 

@@ -32,12 +32,12 @@ RAW_STATUS_COLUMNS = [
 def latest_load_rows(reports: DataFrame) -> DataFrame:
     """Rows of each ingestion partition's latest load run.
 
-    An hour loaded twice keeps only the later run. The per-partition latest
-    load time is a one-row-per-hour aggregate, so the semi-join against it is
-    broadcast by adaptive execution once its real size is known.
+    An hour loaded twice keeps only the later run. The latest load times are
+    broadcast, so the reports are not shuffled: there is one row per arrival
+    hour, under 9,000 a year however many stations report.
     """
     latest = reports.groupBy("ingestion_date", "ingestion_hour").agg(F.max("loaded_at").alias("loaded_at"))
-    return reports.join(latest, ["ingestion_date", "ingestion_hour", "loaded_at"], "left_semi")
+    return reports.join(F.broadcast(latest), ["ingestion_date", "ingestion_hour", "loaded_at"], "left_semi")
 
 
 def current_reports(reports: DataFrame) -> DataFrame:

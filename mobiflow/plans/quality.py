@@ -188,12 +188,15 @@ _QUERY_STARTS = ("select", "with", "values", "table", "(")
 
 
 def query_marts(spark: SparkSession, marts: dict[str, DataFrame], sql: str, args: dict | None = None) -> DataFrame:
-    """Run a read-only query over the marts, exposed as views under their names."""
+    """Run a read-only query over the marts, exposed as views under their names.
+
+    The text runs as a subquery, where no statement that writes can be parsed.
+    """
     if not sql.strip().lower().startswith(_QUERY_STARTS):
         raise ValueError("only queries are served")
     for name, df in marts.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(sql, args or {})
+    return spark.sql(f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)", args or {})
 
 
 def mart_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -22,7 +22,7 @@ from mobiflow.sources.tables import read_table
 from mobiflow.streaming import loads
 from mobiflow.streaming import publish as publish_streams
 from mobiflow.streaming import status as status_streams
-from mobiflow.streaming.sources import MESSAGE_COLUMNS, table_stream
+from mobiflow.streaming.sources import MESSAGE_COLUMNS, parquet_files, table_stream
 
 
 def run_twice(start) -> None:
@@ -39,6 +39,26 @@ def land_status_stream(spark: SparkSession, root: str) -> DataFrame:
     return status_streams.read_landed(spark, landing)
 
 
+def drain_status_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Status messages landed by bounded drains of a topic that grows between them.
+
+    The older half of the offsets is there for the first drain and the rest for
+    the second; a third finds nothing new. Each message lands once.
+    """
+    configure_session(spark)
+    messages = read_table(spark, root, "status_messages", MESSAGE_COLUMNS)
+    middle = messages.agg(F.percentile_approx("kafka_offset", 0.5)).first()[0]
+    source = work_dir(spark, "topic_files")
+    landing, checkpoint = work_dir(spark, "landing_status"), work_dir(spark, "checkpoint_drain")
+    older = F.coalesce(F.col("kafka_offset") <= F.lit(middle), F.lit(True))
+    for part in (older, ~older, None):
+        if part is not None:
+            messages.where(part).write.mode("append").parquet(source)
+        stream = parquet_files(spark, source, messages.schema)
+        status_streams.land_messages(stream, landing, checkpoint).awaitTermination()
+    return status_streams.read_landed(spark, landing)
+
+
 def stream_status_to_raw_table(spark: SparkSession, root: str) -> DataFrame:
     """The raw status table as appended by the continuous load."""
     configure_session(spark)
