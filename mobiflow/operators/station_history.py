@@ -18,8 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mobiflow.sources.sinks import broadcast_if_small
-
 # Station attributes compared between versions, as named in the feed.
 INFO_ATTRS = ["stationCode", "name", "lat", "lon", "capacity", "station_opening_hours", "rental_methods"]
 
@@ -229,25 +227,37 @@ def dim_station(history: DataFrame) -> DataFrame:
 
 
 def capacity_periods(history: DataFrame) -> DataFrame:
-    """Per version, the report-time range it supplies capacity for.
+    """The report-time ranges in which each station's capacity stays the same.
 
-    The first version of a station also covers all earlier times, so reports
-    sent before the first snapshot still get a capacity.
+    Neighbouring versions with equal capacity form one range. The first range
+    also covers all earlier times, so reports sent before the first snapshot
+    still get a capacity.
     """
     w = Window.partitionBy("station_id").orderBy("valid_from")
-    return history.select(
+    starts = history.select(
         "station_id",
-        F.when(F.lag("valid_from").over(w).isNull(), F.lit(None).cast("timestamp_ntz"))
-        .otherwise(F.col("valid_from"))
-        .alias("cap_from"),
-        F.col("valid_to").alias("cap_to"),
+        "valid_from",
         F.col("capacity").alias("station_capacity"),
+        (F.row_number().over(w) == 1).alias("is_first"),
+        F.lag("capacity").over(w).alias("before"),
+    ).where(F.col("is_first") | ~F.col("station_capacity").eqNullSafe(F.col("before")))
+    return starts.select(
+        "station_id",
+        F.when(~F.col("is_first"), F.col("valid_from")).alias("cap_from"),
+        F.lead("valid_from").over(w).alias("cap_to"),
+        "station_capacity",
     )
 
 
-def attach_capacity(
-    reports: DataFrame, history: DataFrame, match: str = "as_of", broadcast_rows: int | None = None
-) -> DataFrame:
+# Parts that a station's reports are dealt to by day, so that one busy station never meets its versions in one task.
+DAY_SLICES = 32
+
+
+def _day_slice(day: F.Column) -> F.Column:
+    return F.pmod(F.unix_date(day), F.lit(DAY_SLICES))
+
+
+def attach_capacity(reports: DataFrame, history: DataFrame, match: str = "as_of") -> DataFrame:
     """Add ``station_capacity`` to each report.
 
     ``match="as_of"``: the version valid at ``last_reported`` (the first version
@@ -255,28 +265,34 @@ def attach_capacity(
     keeps exactly one row.
 
     ``match="all"``: pair each report with every stored version of its station,
-    tombstones included, for comparison with figures built that way;
-    reports multiply.
+    tombstones included, for comparison with figures built that way. Versions of
+    equal capacity share one row, which ``version_count`` counts; it is 1 for
+    unknown stations.
 
-    With ``broadcast_rows`` the version table is broadcast when a count shows
-    it has at most that many rows, so the report table is never shuffled for
-    this join; otherwise both sides are shuffled on ``station_id``.
+    Both sides meet on station and day slice. A version is repeated only for the
+    slices that its days fall into.
     """
     if match == "all":
-        versions = history.select("station_id", F.col("capacity").alias("station_capacity"))
-        if broadcast_rows:
-            versions = broadcast_if_small(versions, broadcast_rows)
-        return reports.join(versions, "station_id", "left")
-    if match != "as_of":
+        versions = history.groupBy("station_id", F.col("capacity").alias("station_capacity")).agg(
+            F.count(F.lit(1)).alias("versions")
+        )
+        days, valid = F.sequence(F.lit(0), F.lit(DAY_SLICES - 1)), F.lit(True)
+        versions = versions.withColumn("slice", F.explode(days))
+    elif match == "as_of":
+        first, last = F.to_date("cap_from"), F.to_date("cap_to")
+        length = F.least(F.coalesce(F.date_diff(last, first), F.lit(DAY_SLICES)), F.lit(DAY_SLICES - 1))
+        start = F.coalesce(F.unix_date(first), F.lit(0))
+        days = F.transform(F.sequence(F.lit(0), length), lambda i: F.pmod(start + i, F.lit(DAY_SLICES)))
+        versions = capacity_periods(history).withColumn("slice", F.explode(days))
+        valid = (F.col("p.cap_from").isNull() | (F.col("p.cap_from") <= F.col("r.last_reported"))) & (
+            F.col("p.cap_to").isNull() | (F.col("r.last_reported") < F.col("p.cap_to"))
+        )
+    else:
         raise ValueError(f"unknown match {match!r}")
-    periods = capacity_periods(history)
-    if broadcast_rows:
-        periods = broadcast_if_small(periods, broadcast_rows)
-    periods = periods.alias("p")
-    r = reports.alias("r")
-    cond = (
-        (F.col("r.station_id") == F.col("p.station_id"))
-        & (F.col("p.cap_from").isNull() | (F.col("p.cap_from") <= F.col("r.last_reported")))
-        & (F.col("p.cap_to").isNull() | (F.col("r.last_reported") < F.col("p.cap_to")))
-    )
-    return r.join(periods, cond, "left").select("r.*", F.col("p.station_capacity"))
+    day = F.coalesce(_day_slice(F.to_date("r.last_reported")), F.lit(0))
+    same = (F.col("r.station_id") == F.col("p.station_id")) & (day == F.col("p.slice"))
+    joined = reports.alias("r").join(versions.alias("p"), same & valid, "left")
+    added = [F.col("p.station_capacity")]
+    if match == "all":
+        added.append(F.coalesce("p.versions", F.lit(1).cast("long")).alias("version_count"))
+    return joined.select("r.*", *added)

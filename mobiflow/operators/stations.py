@@ -93,32 +93,42 @@ def flagged_reports(reports: DataFrame, history: DataFrame, match: str = "as_of"
     return flag_reports(attach_capacity(current_reports(reports), history, match))
 
 
-def hourly_aggregates() -> list[Column]:
-    """Mergeable per-hour sums behind the hourly rollup."""
+def hourly_aggregates(weight: Column) -> list[Column]:
+    """Flags, capacity, weighted means and weighted shares behind the hourly rollup."""
+
+    def mean(column: str) -> Column:
+        known = F.sum(F.when(F.col(column).isNotNull(), weight))
+        return (F.sum(F.col(column) * weight) / known).alias(f"avg_{column}")
+
+    def share(flag: str) -> Column:
+        return F.sum(F.when(F.col(flag), weight).otherwise(0)) / F.sum(weight)
+
     return [
         F.bool_or("is_installed").alias("is_installed"),
         F.bool_or("is_renting").alias("is_renting"),
         F.bool_or("is_returning").alias("is_returning"),
         F.max("station_capacity").alias("capacity"),
-        F.avg("num_bikes_available").alias("avg_num_bikes_available"),
-        F.avg("num_docks_available").alias("avg_num_docks_available"),
-        F.avg("num_bikes_in_maintenance").alias("avg_num_bikes_in_maintenance"),
-        (F.count_if("is_full") / F.count(F.lit(1))).alias("pct_time_full"),
-        (F.count_if("is_empty") / F.count(F.lit(1))).alias("pct_time_empty"),
-        F.count(F.lit(1)).alias("report_count"),
+        mean("num_bikes_available"),
+        mean("num_docks_available"),
+        mean("num_bikes_in_maintenance"),
+        share("is_full").alias("pct_time_full"),
+        share("is_empty").alias("pct_time_empty"),
+        F.sum(weight).alias("report_count"),
     ]
 
 
 def hourly_station_status(flagged: DataFrame) -> DataFrame:
     """Per station and UTC hour of ``last_reported``: flags, capacity, means, shares.
 
-    Shares are of reports, not of time; repeated polls each count. Partial
-    aggregation runs before the shuffle, so a station holding a large share of
-    all rows does not make one task heavy.
+    Shares are of reports, not of time; repeated polls each count. A row counts
+    ``version_count`` times where that column is present. Partial aggregation
+    runs before the shuffle, so a station holding a large share of all rows
+    does not make one task heavy.
     """
+    weight = F.col("version_count") if "version_count" in flagged.columns else F.lit(1).cast("long")
     return flagged.groupBy(
         "station_id", floor_hour("last_reported").alias("last_reported_hourly_utc")
-    ).agg(*hourly_aggregates())
+    ).agg(*hourly_aggregates(weight))
 
 
 FACT_COLUMNS = [
@@ -162,3 +172,34 @@ def fct_hourly_station_status(hourly: DataFrame, start_date: date = FACT_START,
         & (F.col("last_reported_hourly_utc") >= ntz(utc_cutoff))
     )
     return with_local_hour(kept, tz).select(*FACT_COLUMNS)
+
+
+def rebalancing_needs(fact: DataFrame, stations: DataFrame, reserve: float = 0.2) -> DataFrame:
+    """Expected shortfall of bikes and docks per station and local hour of day.
+
+    The reserve is a share of the station's current capacity, wanted in bikes
+    and in docks alike. Deleted stations and those without a capacity are left
+    out; hours without a shortfall stay, with 0. A shortfall is null where no
+    hour has a mean.
+    """
+    current = stations.where(F.col("is_current") & ~F.col("is_deleted") & F.col("capacity").isNotNull())
+    typical = fact.groupBy("station_id", F.col("last_reported_hour_cet").alias("hour_cet")).agg(
+        F.count(F.lit(1)).alias("station_hours"),
+        F.avg("avg_num_bikes_available").alias("expected_bikes"),
+        F.avg("avg_num_docks_available").alias("expected_docks"),
+    )
+
+    def short(expected: str) -> Column:
+        missing = F.lit(reserve) * F.col("capacity") - F.col(expected)
+        return F.when(missing < 1e-9, 0.0).otherwise(missing)
+
+    return typical.join(current.select("station_id", "capacity"), "station_id").select(
+        "station_id",
+        "hour_cet",
+        "capacity",
+        "station_hours",
+        "expected_bikes",
+        "expected_docks",
+        short("expected_bikes").alias("bikes_short"),
+        short("expected_docks").alias("docks_short"),
+    )

@@ -17,9 +17,9 @@ from mobiflow.operators.stations import (
     flag_reports,
     hourly_station_status,
 )
-from mobiflow.session import checkpoint_root, configure_session
-from mobiflow.sources.sinks import BROADCAST_MAX_ROWS
-from mobiflow.sources.tables import read_table, table_path
+from mobiflow.session import configure_session, work_dir
+from mobiflow.sources.sinks import replace_table
+from mobiflow.sources.tables import read_table
 
 
 def status_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -34,30 +34,16 @@ def change_log(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Checkpointed station histories of this application, by input path and modification time.
-_HISTORIES: dict[tuple[str, str, int], DataFrame] = {}
-
-
-def _modified(spark: SparkSession, path: str) -> int:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jpath).getModificationTime()
-
-
 def history(spark: SparkSession, root: str) -> DataFrame:
-    """Station versions with validity periods, materialized once in the checkpoint folder.
+    """Station versions with validity periods, built in full, written as a table and read back.
 
-    The table is small (stations times versions) and feeds several joins and
-    jobs; checkpointing it cuts the change-capture lineage and gives the
-    broadcast check an exact, cheap count. Within one application it is built
-    once per version of the station-list table (path and modification time),
-    as a stored dimension would be.
+    Joins on the result start from files: the change capture is not repeated,
+    and Spark knows the table's size when it chooses how to join.
     """
-    checkpoint_root(spark)
-    path = table_path(root, "station_info_docs")
-    key = (spark.sparkContext.applicationId, path, _modified(spark, path))
-    if key not in _HISTORIES:
-        _HISTORIES[key] = station_history(change_log(spark, root)).checkpoint()
-    return _HISTORIES[key]
+    versions = station_history(change_log(spark, root))
+    path = work_dir(spark, "station-history")
+    replace_table(versions, path)
+    return spark.read.schema(versions.schema).parquet(path)
 
 
 def flagged(spark: SparkSession, root: str, hist: DataFrame | None = None, match: str = "as_of", since: datetime | None = None) -> DataFrame:
@@ -66,7 +52,7 @@ def flagged(spark: SparkSession, root: str, hist: DataFrame | None = None, match
     if since is not None:
         cur = cur.where(F.col("last_reported") >= ntz(since))
     hist = history(spark, root) if hist is None else hist
-    return flag_reports(attach_capacity(cur, hist, match, BROADCAST_MAX_ROWS))
+    return flag_reports(attach_capacity(cur, hist, match))
 
 
 def hourly_status(

@@ -97,17 +97,3 @@ def with_observed_counts(df: DataFrame, name: str, **metrics) -> DataFrame:
     obs = Observation(name)
     exprs = [F.count(F.lit(1)).alias("rows")] + [m.alias(k) for k, m in metrics.items()]
     return df.observe(obs, *exprs), obs
-
-
-# Largest side, in rows, that jobs broadcast to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when a count proves it has at most ``max_rows`` rows.
-
-    Meant for materialized (checkpointed) dimension tables, where the count
-    is cheap. Larger inputs are returned unmarked, and the join falls back to
-    a shuffle join with adaptive skew handling.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -1,14 +1,14 @@
 """The hourly station fact against a pandas rebuild, and the flag and capacity edge cases."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from mobiflow.operators.station_history import attach_capacity
-from mobiflow.operators.stations import flag_reports, hourly_station_status
+from mobiflow.operators.station_history import attach_capacity, capacity_periods
+from mobiflow.operators.stations import flag_reports, hourly_station_status, rebalancing_needs
 from mobiflow.plans import stations as plans
 
 HIST_SCHEMA = "station_id string, valid_from timestamp_ntz, valid_to timestamp_ntz, capacity int"
@@ -129,3 +129,34 @@ def test_autumn_clock_change_keeps_both_utc_hours(spark):
     fact = fct_hourly_station_status(hourly_station_status(flag_reports(attach_capacity(reports, hist)))).collect()
     assert len(fact) == 2
     assert {r["last_reported_hourly_cet"] for r in fact} == {datetime(2025, 10, 26, 2, 0)}
+
+
+def test_busy_station_spreads_over_tasks_and_meets_few_versions(spark):
+    """A thousand versions in two capacities: reports keep one row each, dealt over many join keys."""
+    start = datetime(2025, 9, 1)
+    times = [start + timedelta(minutes=i) for i in range(1000)]
+    versions = [("9", t, n, 20 if i < 500 else 30) for i, (t, n) in enumerate(zip(times, [*times[1:], None]))]
+    hist = spark.createDataFrame(versions, HIST_SCHEMA)
+    assert capacity_periods(hist).count() == 2
+    reports = spark.createDataFrame(
+        [("9", start + timedelta(hours=h)) for h in range(-48, 24 * 40)], "station_id string, last_reported timestamp_ntz"
+    )
+    got = attach_capacity(reports, hist).collect()
+    assert len(got) == reports.count()
+    assert all(r["station_capacity"] == (20 if r["last_reported"] < times[500] else 30) for r in got)
+    every = attach_capacity(reports, hist, "all")
+    assert every.count() == 2 * reports.count()
+    assert {(r["station_capacity"], r["version_count"]) for r in every.collect()} == {(20, 500), (30, 500)}
+
+
+def test_rebalancing_needs(spark):
+    fact = spark.createDataFrame(
+        [("1", 8, 1.0, 18.0), ("1", 8, 2.0, None), ("1", 9, None, 4.0), ("2", 8, 0.0, 0.0), ("3", 8, 0.0, 0.0)],
+        "station_id string, last_reported_hour_cet int, avg_num_bikes_available double, avg_num_docks_available double",
+    )
+    stations = spark.createDataFrame(
+        [("1", True, False, 20), ("1", False, False, 90), ("2", True, True, None), ("3", True, False, None)],
+        "station_id string, is_current boolean, is_deleted boolean, capacity int",
+    )
+    got = rebalancing_needs(fact, stations).orderBy("hour_cet").collect()
+    assert [tuple(r) for r in got] == [("1", 8, 20, 2, 1.5, 18.0, 2.5, 0.0), ("1", 9, 20, 1, None, 4.0, None, 0.0)]
