@@ -84,6 +84,7 @@ class Vocabulary:
         self.unknown = min(s for s, _ in self.scores.values()) - UNKNOWN_PENALTY
         self._byte_ids = [np.int32(byte_ids[b]).tobytes() for b in range(256)]
         self._words: dict[str, bytes] = {}
+        self._word_scores: dict[str, float] = {}
 
     def best(self, text: str, start: int = 0) -> tuple[list[float], list[int]]:
         """Best score of ``text[start:end]`` for every end, and where its last piece begins."""
@@ -133,7 +134,17 @@ class Vocabulary:
 
     def score(self, text: str) -> float:
         """Score of a marked text's best segmentation."""
-        return sum(self.best(w)[0][-1] for w in _WORD.findall(text))
+        if len(self._word_scores) >= REMEMBERED_WORDS:
+            self._word_scores.clear()
+        return sum(map(self._word_score, _WORD.findall(text)))
+
+    def _word_score(self, word: str) -> float:
+        score = self._word_scores.get(word)
+        if score is None:
+            score = self.best(word)[0][-1]
+            if len(word) <= LIBRARY_CHARS:
+                self._word_scores[word] = score
+        return score
 
     def transfer(self, text: str, size: int, last: bool) -> np.ndarray:
         """Best scores from each entry state to each exit state of a chunk.
