@@ -6,7 +6,8 @@ giant document is cut into chunks that any executor can work on:
 1. A piece may cross a cut, so a cut has as many states as a piece has
    characters: how far the crossing piece reaches into the next chunk. Each
    chunk yields its transfer matrix, the best score from every entry state to
-   every exit state.
+   every exit state. Words that lie between a chunk's first and last word start
+   are on every path and add the same to all entries, so they are left out.
 2. Such matrices combine associatively (sums of scores, maximum over states).
    A scan over a document's matrices gives the state at every cut.
 3. With both its ends known, each chunk is segmented on its own.
@@ -28,12 +29,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from mobiflow.llm.tables import stored
+from mobiflow.llm.words import slices
 
 BLANK = "▁"
 # Stands for a literal BLANK character of the text; no valid text holds it.
@@ -46,6 +49,8 @@ LOWEST_SCORE = -1e6
 LIBRARY_CHARS = 256
 # Words that a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
+# Piece ids turned into text at a time, or those of one longer text.
+DECODED_IDS = 1_000_000
 IMPOSSIBLE = -np.inf
 
 
@@ -84,7 +89,7 @@ class Vocabulary:
         self.unknown = min(s for s, _ in self.scores.values()) - UNKNOWN_PENALTY
         self._byte_ids = [np.int32(byte_ids[b]).tobytes() for b in range(256)]
         self._words: dict[str, bytes] = {}
-        self._word_scores: dict[str, float] = {}
+        self._spelled = pa.array(self.bytes, pa.binary())
 
     def best(self, text: str, start: int = 0) -> tuple[list[float], list[int]]:
         """Best score of ``text[start:end]`` for every end, and where its last piece begins."""
@@ -122,32 +127,38 @@ class Vocabulary:
         if len(self._words) >= REMEMBERED_WORDS:
             self._words.clear()
         split = [_WORD.findall(text) for text in texts]
-        plain = [
-            w
-            for w in {w for words in split for w in words}.difference(self._words)
-            if w[0] == BLANK and w[1:2] not in ("", BLANK) and len(w) <= LIBRARY_CHARS and _LITERAL not in w
-        ]
+        known = self._words
+        new = {w for words in split for w in words}.difference(known)
+        plain = [w for w in new if w[0] == BLANK and w[1:2] not in ("", BLANK) and len(w) <= LIBRARY_CHARS and _LITERAL not in w]
         for w, ids in zip(plain, self._library.encode([w[1:] for w in plain], num_threads=1), strict=True):
-            self._words[w] = array("i", ids).tobytes()
-        known, word = self._words, self.word
-        return [b"".join([known.get(w) or word(w) for w in words]) for words in split]
+            known[w] = array("i", ids).tobytes()
+        for w in new.difference(plain):
+            known[w] = self.word(w)
+        found = [b"".join(map(known.__getitem__, words)) for words in split]
+        for w in new:
+            if len(w) > LIBRARY_CHARS:
+                del known[w]
+        return found
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """Texts that lists of piece ids spell, without the blank in front."""
+        ends = lists.offsets
+        first = ends[0].as_py()
+        pieces = self._spelled.take(lists.values.slice(first, ends[-1].as_py() - first))
+        spelled = pa.ListArray.from_arrays(pc.subtract(ends, first), pieces, mask=lists.is_null())
+        texts = pc.binary_replace_slice(pc.binary_join(spelled, b""), 0, 1, b"")
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            # Ids from elsewhere may spell bytes that are no text.
+            return pa.array([x and x.decode("utf-8", "replace") for x in texts.to_pylist()], pa.string())
 
     def score(self, text: str) -> float:
         """Score of a marked text's best segmentation."""
-        if len(self._word_scores) >= REMEMBERED_WORDS:
-            self._word_scores.clear()
-        return sum(map(self._word_score, _WORD.findall(text)))
-
-    def _word_score(self, word: str) -> float:
-        score = self._word_scores.get(word)
-        if score is None:
-            score = self.best(word)[0][-1]
-            if len(word) <= LIBRARY_CHARS:
-                self._word_scores[word] = score
-        return score
+        return sum(self.best(word)[0][-1] for word in _WORD.findall(text))
 
     def transfer(self, text: str, size: int, last: bool) -> np.ndarray:
-        """Best scores from each entry state to each exit state of a chunk.
+        """Best scores from each entry state to each exit state of a chunk, less what all paths share.
 
         ``text`` holds the chunk's ``size`` characters and those that a piece
         across its end may reach. The last chunk of a text can only end at 0.
@@ -159,7 +170,7 @@ class Vocabulary:
         if marks:
             head = [self.score(text[i : marks[0]]) for i in range(min(states - 1, marks[0]) + 1)]
             tail = [self.score(text[marks[-1] : size + j]) for j in exits]
-            matrix[: len(head), : len(tail)] = np.add.outer(head, tail) + self.score(text[marks[0] : marks[-1]])
+            matrix[: len(head), : len(tail)] = np.add.outer(head, tail)
         else:
             for i in range(min(states, len(text) + 1)):
                 score, _ = self.best(text, i)
@@ -320,16 +331,11 @@ def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = 16_384) -
 
 def _decode(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = vocabulary(model).bytes.__getitem__
+        decode = vocabulary(model).decode
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                lists = part.column("ids")
-                texts = [
-                    None if ids is None else b"".join(map(spelled, ids))[1:].decode("utf-8", "replace")
-                    for ids in (x.values.to_pylist() if x.is_valid else None for x in lists)
-                ]
-                columns = [pa.array(texts, pa.string()) if c == "ids" else part.column(c) for c in part.schema.names]
+            for start, stop in slices(pc.fill_null(pc.list_value_length(batch.column("ids")), 0), DECODED_IDS):
+                part = batch.slice(start, stop - start)
+                columns = [decode(part.column(c)) if c == "ids" else part.column(c) for c in part.schema.names]
                 yield pa.RecordBatch.from_arrays(columns, names=["text" if c == "ids" else c for c in part.schema.names])
 
     return run

@@ -91,17 +91,21 @@ class Words:
         return out
 
 
-def text_slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges of at most ``limit`` bytes of text, or of one longer text."""
-    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    ends = np.cumsum(sizes)
+def slices(sizes: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
+    """Row ranges whose sizes sum to at most ``limit``, or that hold one larger row."""
+    ends = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64))
     start, done = 0, 0
-    while start < len(sizes):
+    while start < len(ends):
         stop = max(start + 1, int(np.searchsorted(ends, done + limit, side="right")))
         yield start, stop
         start, done = stop, int(ends[stop - 1])
 
 
+def text_slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of at most ``limit`` bytes of text, or of one longer text."""
+    return slices(pc.fill_null(pc.binary_length(texts), 0), limit)
+
+
 def split_words(texts: pa.Array, in_word: np.ndarray = NOT_BLANK, lower: bool = False) -> Words:
     """Split texts at every byte outside ``in_word``; null is an empty text.
 
