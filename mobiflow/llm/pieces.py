@@ -36,7 +36,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from mobiflow.llm.tables import stored
-from mobiflow.llm.words import slices
+from mobiflow.llm.words import slices, text_slices
 
 BLANK = "▁"
 # Stands for a literal BLANK character of the text; no valid text holds it.
@@ -228,8 +228,8 @@ def _encode_whole(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = vocabulary(model).encode
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for start, stop in text_slices(batch.column("text")):
+                part = batch.slice(start, stop - start)
                 ids = _id_lists(encode([marked(x) for x in part.column("text").to_pylist()]))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], names=["doc_id", "ids"])
 
@@ -262,10 +262,10 @@ def _transfer(model: bytes, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = vocabulary(model)
         for batch in batches:
-            found = [
-                pieces.transfer(_spelled(text), min(size, len(text)), last).ravel()
-                for text, last in zip(batch.column("text").to_pylist(), batch.column("last").to_pylist(), strict=True)
-            ]
+            found = []
+            for text, last in zip(batch.column("text"), batch.column("last"), strict=True):
+                text = text.as_py()
+                found.append(pieces.transfer(_spelled(text), min(size, len(text)), last.as_py()).ravel())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("place"), pa.array(found, pa.list_(pa.float64()))], names=["row", "place", "matrix"]
             )
@@ -285,11 +285,13 @@ def _encode_chunks(model: bytes, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = vocabulary(model).encode
         for batch in batches:
-            columns = (batch.column(c).to_pylist() for c in ("text", "last", "enter", "leave"))
-            ids = encode(
-                [_spelled(text)[enter : None if last else size + leave] for text, last, enter, leave in zip(*columns, strict=True)]
-            )
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("place"), _id_lists(ids)], names=["row", "place", "ids"])
+            for start, stop in text_slices(batch.column("text")):
+                part = batch.slice(start, stop - start)
+                columns = (part.column(c).to_pylist() for c in ("text", "last", "enter", "leave"))
+                ids = encode(
+                    [_spelled(text)[enter : None if last else size + leave] for text, last, enter, leave in zip(*columns, strict=True)]
+                )
+                yield pa.RecordBatch.from_arrays([part.column("row"), part.column("place"), _id_lists(ids)], names=["row", "place", "ids"])
 
     return run
 
