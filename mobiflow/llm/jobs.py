@@ -100,9 +100,8 @@ def pieces_round_trip(spark: SparkSession, data_dir: str, model_path: str | None
     """Piece ids of every document, and a digest of the text decoded from them."""
     model_path = model_path or default_piece_model()
     encoded = encode_pieces(read_table(spark, data_dir, "documents", ["doc_id", "text"]), model_path)
-    decoded = decode_pieces(encoded.withColumn("pieces", F.col("ids")), model_path)
-    return decoded.select(
-        "doc_id", "pieces", F.size("pieces").cast("long").alias("n_pieces"), F.sha2("text", 256).alias("decoded_sha256")
+    return decode_pieces(encoded, model_path).select(
+        "doc_id", F.col("ids").alias("pieces"), F.size("ids").cast("long").alias("n_pieces"), F.sha2("text", 256).alias("decoded_sha256")
     )
 
 

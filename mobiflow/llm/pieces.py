@@ -48,7 +48,7 @@ LOWEST_SCORE = -1e6
 # Longer words, whose sums could be rounded, are segmented here.
 LIBRARY_CHARS = 256
 # Words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 # Piece ids turned into text at a time, or those of one longer text.
 DECODED_IDS = 1_000_000
 IMPOSSIBLE = -np.inf
@@ -337,16 +337,17 @@ def _decode(model: bytes):
         for batch in batches:
             for start, stop in slices(pc.fill_null(pc.list_value_length(batch.column("ids")), 0), DECODED_IDS):
                 part = batch.slice(start, stop - start)
-                columns = [decode(part.column(c)) if c == "ids" else part.column(c) for c in part.schema.names]
-                yield pa.RecordBatch.from_arrays(columns, names=["text" if c == "ids" else c for c in part.schema.names])
+                yield part.append_column("text", decode(part.column("ids")))
 
     return run
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
-    """Replace the column ``ids`` by ``text`` and keep the others.
+    """Add the column ``text`` that the piece ids in ``ids`` spell.
 
-    No ids give an empty text, null gives null.
+    No ids give an empty text, null gives null. A column ``text`` that is there
+    already is replaced.
     """
-    schema = StructType([StructField("text", StringType()) if f.name == "ids" else f for f in encoded.schema])
+    encoded = encoded.drop("text")
+    schema = StructType([*encoded.schema, StructField("text", StringType())])
     return encoded.mapInArrow(_decode(read_model(model_path)), schema)
