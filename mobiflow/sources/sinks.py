@@ -9,34 +9,34 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 
+def _partitioned_writer(df: DataFrame, mode: str, partition_by: list[str] | None) -> DataFrameWriter:
+    """Writer of ``df`` with the rows of each table partition brought together.
+
+    Otherwise every task would write a file into every partition. Adaptive
+    execution splits partitions that are too large for one task.
+    """
+    if not partition_by:
+        return df.write.mode(mode)
+    return df.hint("rebalance", *map(F.col, partition_by)).write.mode(mode).partitionBy(*partition_by)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Rebuild a table in full."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    _partitioned_writer(df, "overwrite", partition_by).parquet(path)
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows; new columns are allowed and read back as NULL for old rows."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    _partitioned_writer(df, "append", partition_by).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace exactly the partitions present in ``df``; others stay."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    _partitioned_writer(df, "overwrite", partition_by).option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -65,10 +65,14 @@ def upsert_by_key(
 
     Only partitions that ``updates`` touches are read and rewritten. Keys must
     determine the partition columns, so a key never moves between partitions.
+    ``updates`` is computed once and staged, as the merge reads it three times.
     """
     if not path_exists(spark, path):
         replace_table(updates, path, partition_by)
         return
+    staging = f"{staging_root.rstrip('/')}/upsert-{uuid.uuid4().hex[:12]}"
+    replace_table(updates, f"{staging}-updates")
+    updates = spark.read.schema(updates.schema).parquet(f"{staging}-updates")
     stored = spark.read.parquet(path)
     touched = updates.select(*partition_by).distinct()
     kept = (
@@ -76,8 +80,7 @@ def upsert_by_key(
         .join(updates.select(*keys), keys, "left_anti")
     )
     merged = kept.unionByName(updates.select(*stored.columns))
-    staging = f"{staging_root.rstrip('/')}/upsert-{uuid.uuid4().hex[:12]}"
-    replace_table(merged, staging, partition_by)
+    replace_table(merged, staging)
     staged = spark.read.parquet(staging)
     overwrite_partitions(staged.select(*stored.columns), path, partition_by)
 

@@ -26,7 +26,7 @@ from mobiflow.sources.landed import (
     read_landed_json,
     read_landed_parquet,
 )
-from mobiflow.sources.sinks import reload_partition, upsert_by_key
+from mobiflow.sources.sinks import overwrite_partitions, reload_partition, upsert_by_key
 from mobiflow.streaming.publish import envelopes, snapshot_payloads
 
 
@@ -127,6 +127,25 @@ def test_upsert_replaces_keys_and_leaves_other_partitions(spark):
     assert got == [("a", "d1", 2), ("b", "d1", 1), ("c", "d2", 1), ("e", "d1", 5)]
 
 
+def test_partitioned_writes_make_few_files_and_upserts_compute_their_input_once(spark):
+    base = _scratch()
+    table = os.path.join(base, "t")
+    rows = spark.range(0, 4000, numPartitions=16).select("id", (F.col("id") % 5).cast("int").alias("part"))
+    overwrite_partitions(rows, table, ["part"])
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    upsert_by_key(spark, rows.where("id < 100").mapInArrow(counted, rows.schema), table, ["id"], ["part"], base)
+    assert computed.value == 100
+    assert spark.read.parquet(table).agg(F.count("*"), F.count_distinct("id")).first() == (4000, 4000)
+    for part in range(5):
+        assert len([f for f in os.listdir(os.path.join(table, f"part={part}")) if f.endswith(".parquet")]) == 1
+
+
 def test_reload_partition_replaces_rather_than_appends(spark):
     table = os.path.join(_scratch(), "raw")
     rows = spark.createDataFrame([("s", date(2025, 10, 1), 8)], "station_id string, ingestion_date date, ingestion_hour int")
