@@ -1,7 +1,14 @@
 """Encoding texts into the pieces of a SentencePiece vocabulary, and back.
 
-A text's encoding is the segmentation with the highest sum of piece scores. A
-giant document is cut into chunks that any executor can work on:
+Models trained as BPE are applied by their own merges, as the sentencepiece
+library does. Two neighbouring characters that stand together in no piece are
+never merged, so a giant document is cut between such characters, and each part
+is encoded on its own. Word starts are such places; a long stretch without any
+stays whole.
+
+With a unigram model, a text's encoding is the segmentation with the highest sum
+of piece scores. A giant document is cut into chunks that any executor can work
+on:
 
 1. A piece may cross a cut, so a cut has as many states as a piece has
    characters: how far the crossing piece reaches into the next chunk. Each
@@ -15,16 +22,13 @@ giant document is cut into chunks that any executor can work on:
 No piece holds a blank after another character, so a word start is always a
 boundary. That keeps matrices cheap, lets the sentencepiece library segment
 single words, and lets a worker remember them.
-
-Models trained as BPE are read by their piece scores as well. Their own merges
-may cut a word differently; decoding gives back the same text either way.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -59,12 +63,18 @@ class Vocabulary:
 
     def __init__(self, model: bytes) -> None:
         pieces = self._library = SentencePieceProcessor(model_proto=model)
+        self.merges = _merges(sentencepiece_model_pb2.ModelProto.FromString(model))
+        # Neighbouring characters that a merge may bring together.
+        self.pairs: set[str] = set()
         ids = range(pieces.vocab_size())
         self.bytes: list[bytes] = []
         self.scores: dict[str, tuple[float, bytes]] = {}
         byte_ids: dict[int, int] = {}
         for i in ids:
             piece = pieces.id_to_piece(i)
+            # Unused pieces are steps of merges, too.
+            if not (pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i)):
+                self.pairs.update(map("".join, zip(piece, piece[1:])))
             if pieces.is_byte(i):
                 value = int(piece[3:-1], 16)
                 byte_ids[value] = i
@@ -76,7 +86,7 @@ class Vocabulary:
                 self.scores[piece] = (pieces.get_score(i), np.int32(i).tobytes())
         if len(byte_ids) < 256:
             raise ValueError("the model has no byte pieces, so unknown characters would be lost")
-        if any(BLANK in p.lstrip(BLANK) for p in self.scores):
+        if any(BLANK in p.lstrip(BLANK) for p in (self.pairs if self.merges else self.scores)):
             raise ValueError("the model has pieces that cross a word start")
         self.longest = max(map(len, self.scores))
         # Nested by character; a node that ends a piece has its score under "".
@@ -122,6 +132,25 @@ class Vocabulary:
             end = back[end]
         return b"".join(reversed(ids))
 
+    def merged(self, words: list[str]) -> list[bytes]:
+        """Piece ids that the model's merges give each word."""
+        literal = b"".join(self._byte_ids[b] for b in BLANK.encode())
+        # A literal is in no piece, so what surrounds it is merged apart.
+        parts = [w.split(_LITERAL) for w in words]
+        found = iter(self._library.encode([x for p in parts for x in p], num_threads=1))
+        return [literal.join([array("i", next(found)).tobytes() for _ in p]) for p in parts]
+
+    def cuts(self, text: str, size: int) -> list[int]:
+        """Where parts of a text begin that have at least ``size`` characters and are merged apart."""
+        found, at = [0], size
+        while at < len(text):
+            if _spelled(text[at - 1 : at + 1]) in self.pairs:
+                at += 1
+            else:
+                found.append(at)
+                at += size
+        return found
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Piece ids of marked texts."""
         if len(self._words) >= REMEMBERED_WORDS:
@@ -129,11 +158,15 @@ class Vocabulary:
         split = [_WORD.findall(text) for text in texts]
         known = self._words
         new = {w for words in split for w in words}.difference(known)
-        plain = [w for w in new if w[0] == BLANK and w[1:2] not in ("", BLANK) and len(w) <= LIBRARY_CHARS and _LITERAL not in w]
-        for w, ids in zip(plain, self._library.encode([w[1:] for w in plain], num_threads=1), strict=True):
-            known[w] = array("i", ids).tobytes()
-        for w in new.difference(plain):
-            known[w] = self.word(w)
+        if self.merges:
+            words = list(new)
+            known.update(zip(words, self.merged(words), strict=True))
+        else:
+            plain = [w for w in new if w[0] == BLANK and w[1:2] not in ("", BLANK) and len(w) <= LIBRARY_CHARS and _LITERAL not in w]
+            for w, ids in zip(plain, self._library.encode([w[1:] for w in plain], num_threads=1), strict=True):
+                known[w] = array("i", ids).tobytes()
+            for w in new.difference(plain):
+                known[w] = self.word(w)
         found = [b"".join(map(known.__getitem__, words)) for words in split]
         for w in new:
             if len(w) > LIBRARY_CHARS:
@@ -183,11 +216,20 @@ def vocabulary(model: bytes) -> Vocabulary:
     return Vocabulary(model)
 
 
+def _merges(model: sentencepiece_model_pb2.ModelProto) -> bool:
+    return model.trainer_spec.model_type == sentencepiece_model_pb2.TrainerSpec.BPE
+
+
 def read_model(path: str) -> bytes:
-    """The model file, read by piece scores; a few hundred kilobytes that travel with the tasks."""
+    """The model file, made ready for single words; a few hundred kilobytes that travel with the tasks."""
     model = sentencepiece_model_pb2.ModelProto()
     with open(path, "rb") as file:
         model.ParseFromString(file.read())
+    if _merges(model):
+        # Words come with their blank in front.
+        model.normalizer_spec.add_dummy_prefix = False
+        model.normalizer_spec.remove_extra_whitespaces = False
+        return model.SerializeToString()
     model.trainer_spec.model_type = sentencepiece_model_pb2.TrainerSpec.UNIGRAM
     for piece in model.pieces:
         piece.score = max(piece.score, LOWEST_SCORE)
@@ -224,14 +266,29 @@ def _id_lists(found: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
 
 
-def _encode_whole(model: bytes):
+def _encode(model: bytes, keys: list[str], spell: Callable[[str], str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = vocabulary(model).encode
         for batch in batches:
             for start, stop in text_slices(batch.column("text")):
                 part = batch.slice(start, stop - start)
-                ids = _id_lists(encode([marked(x) for x in part.column("text").to_pylist()]))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], names=["doc_id", "ids"])
+                ids = _id_lists(encode([spell(x) for x in part.column("text").to_pylist()]))
+                yield pa.RecordBatch.from_arrays([*map(part.column, keys), ids], names=[*keys, "ids"])
+
+    return run
+
+
+def _cut_apart(model: bytes, size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cuts = vocabulary(model).cuts
+        for batch in batches:
+            for row, text in zip(batch.column("row"), batch.column("text"), strict=True):
+                text = " " + text.as_py()
+                at = cuts(text, size)
+                parts = [text[a:b] for a, b in zip(at, [*at[1:], None], strict=True)]
+                yield pa.RecordBatch.from_pydict(
+                    {"row": [row.as_py()] * len(at), "place": pa.array(range(len(at)), pa.int32()), "text": parts}
+                )
 
     return run
 
@@ -296,36 +353,53 @@ def _encode_chunks(model: bytes, size: int):
     return run
 
 
+def _merged_parts(texts: DataFrame, model: bytes, size: int) -> DataFrame:
+    """Piece ids of the parts of giant texts, by the model's merges."""
+    return (
+        texts.mapInArrow(_cut_apart(model, size), "row long, place int, text string")
+        .repartition("row", "place")
+        .mapInArrow(_encode(model, ["row", "place"], _spelled), "row long, place int, ids array<int>")
+    )
+
+
+def _best_parts(texts: DataFrame, model: bytes, size: int) -> DataFrame:
+    """Piece ids of the chunks of giant texts, by the highest sum of scores."""
+    chunks = stored(
+        texts.mapInArrow(_cut(vocabulary(model).longest, size), "row long, place int, last boolean, text string")
+        .repartition("row", "place"),
+        "chunks",
+    )
+    states = (
+        chunks.mapInArrow(_transfer(model, size), "row long, place int, matrix array<double>")
+        .groupBy("row").applyInArrow(_states, "row long, place int, enter int, leave int")
+    )
+    return (
+        chunks.join(states, ["row", "place"]).select("row", "place", "last", "text", "enter", "leave")
+        .mapInArrow(_encode_chunks(model, size), "row long, place int, ids array<int>")
+    )
+
+
 def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = 16_384) -> DataFrame:
     """Piece ids of every whole text.
 
     Takes ``doc_id`` and ``text`` and ignores other columns. Returns one row
     per document row with ``doc_id`` and ``ids``. Null and empty texts have no
     ids. Characters outside the vocabulary are spelled as bytes, so
-    ``decode_pieces`` gives back every text exactly. The chunk length does not
-    change the score of the result; only segmentations of equal score may
-    differ.
+    ``decode_pieces`` gives back every text exactly. With a BPE model the ids are
+    those of the library's own ``encode``, except that a literal "▁" is spelled
+    as bytes and stays what it is. With a unigram model the chunk length does not
+    change the score of the result; only segmentations of equal score may differ.
     """
     model = read_model(model_path)
-    longest = vocabulary(model).longest
     rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     kind = dict(docs.dtypes)["doc_id"]
-    whole = rows.where(F.char_length("text") < chunk_chars).mapInArrow(_encode_whole(model), f"doc_id {kind}, ids array<int>")
+    whole = rows.where(F.char_length("text") < chunk_chars).mapInArrow(_encode(model, ["doc_id"], marked), f"doc_id {kind}, ids array<int>")
     # Written once, so that the row numbers hold for every later step.
     giant = stored(rows.where(F.char_length("text") >= chunk_chars).withColumn("row", F.monotonically_increasing_id()), "giants")
-    chunks = stored(
-        giant.select("row", "text").mapInArrow(_cut(longest, chunk_chars), "row long, place int, last boolean, text string")
-        .repartition("row", "place"),
-        "chunks",
-    )
-    states = (
-        chunks.mapInArrow(_transfer(model, chunk_chars), "row long, place int, matrix array<double>")
-        .groupBy("row").applyInArrow(_states, "row long, place int, enter int, leave int")
-    )
+    texts = giant.select("row", "text")
+    parts = _merged_parts(texts, model, chunk_chars) if vocabulary(model).merges else _best_parts(texts, model, chunk_chars)
     ids = (
-        chunks.join(states, ["row", "place"]).select("row", "place", "last", "text", "enter", "leave")
-        .mapInArrow(_encode_chunks(model, chunk_chars), "row long, place int, ids array<int>")
-        .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", "ids"))).alias("parts"))
+        parts.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", "ids"))).alias("parts"))
         .select("row", F.flatten("parts.ids").alias("ids"))
     )
     return whole.union(giant.select("row", "doc_id").join(ids, "row").select("doc_id", "ids"))

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from mobiflow.llm.decontaminate import benchmark_overlap, drop_contaminated
 from mobiflow.llm.licenses import find_licenses
@@ -201,8 +202,40 @@ def model_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+@pytest.fixture(scope="module")
+def unigram_path(model_path, tmp_path_factory):
+    """The same pieces as a unigram model."""
+    with open(model_path, "rb") as file:
+        model = sentencepiece_model_pb2.ModelProto.FromString(file.read())
+    model.trainer_spec.model_type = sentencepiece_model_pb2.TrainerSpec.UNIGRAM
+    path = tmp_path_factory.mktemp("pieces") / "unigram.model"
+    path.write_bytes(model.SerializeToString())
+    return str(path)
+
+
+@pytest.mark.parametrize("chunk", [41, 100_000])
+def test_merged_pieces_are_those_of_the_library(spark, data_dir, model_path, chunk):
+    real = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text").orderBy("doc_id").limit(40)
+    odd = [(-1, "therefore The"), (-2, "  two  blanks \n\t"), (-3, "漢字" * 90 + "é" * 90), (-4, "x" * 3000), (-5, " "), (-6, None), (-7, "a<s>b")]
+    texts = real.union(spark.createDataFrame(odd + [(-8 - i, t) for i, t in ROWS if i is not None], "doc_id long, text string"))
+    library = SentencePieceProcessor(model_file=model_path)
+    expected = {r.doc_id: library.encode(r.text or "") for r in texts.collect()}
+    assert {r.doc_id: r.ids for r in encode_pieces(texts.dropDuplicates(["doc_id"]), model_path, chunk).collect()} == expected
+
+
+@pytest.mark.parametrize("kind", ["model_path", "unigram_path"])
+def test_a_literal_blank_mark_stays(spark, request, kind):
+    path = request.getfixturevalue(kind)
+    texts = {1: "a▁b ▁ ▁▁c", 2: "▁" * 50 + " therefore▁" * 9}
+    for chunk in (7, 1000):
+        encoded = encode_pieces(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), path, chunk)
+        assert {r.doc_id: r.text for r in decode_pieces(encoded, path).collect()} == texts
+
+
+@pytest.mark.parametrize("kind", ["model_path", "unigram_path"])
 @pytest.mark.parametrize("chunk", [41, 100_000])
-def test_pieces_round_trip_with_any_chunk_length(docs, empty, model_path, chunk):
+def test_pieces_round_trip_with_any_chunk_length(docs, empty, request, kind, chunk):
+    model_path = request.getfixturevalue(kind)
     texts = dict(ROWS)
     encoded = encode_pieces(docs, model_path, chunk)
     decoded = known(decode_pieces(encoded, model_path))
@@ -211,8 +244,8 @@ def test_pieces_round_trip_with_any_chunk_length(docs, empty, model_path, chunk)
     assert encode_pieces(empty, model_path, chunk).count() == 0
 
 
-def test_pieces_have_the_best_score(model_path):
-    pieces = vocabulary(read_model(model_path))
+def test_pieces_have_the_best_score(unigram_path):
+    pieces = vocabulary(read_model(unigram_path))
 
     def best(text):
         tails = [0.0]
