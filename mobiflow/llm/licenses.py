@@ -9,6 +9,8 @@ the notice's shingles.
 
 A document without any shingle of any notice cannot agree on a MinHash value,
 so only the others are cut into windows.
+
+A notice too short for a shingle is looked up as a run of whole words.
 """
 
 from __future__ import annotations
@@ -59,14 +61,24 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("All rights reserved", "All rights reserved."),
 )
 
 
+def _words(text: Column) -> Column:
+    """Words in lower case; punctuation does not count."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), "[^a-z0-9]+"), "")
+
+
+def _spaced(words: Column) -> Column:
+    """Words with a blank on either side, so that a run of them is found by its text."""
+    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+
+
 def _shingles(text: Column) -> Column:
-    """Hashes of each run of ``SHINGLE_WORDS`` words; case and punctuation do not count."""
-    words = F.array_remove(F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), "[^a-z0-9]+"), "")
+    """Hashes of each run of ``SHINGLE_WORDS`` words."""
     return let(
-        words,
+        _words(text),
         lambda w: F.transform(
             F.slice(w, 1, F.greatest(F.size(w) - (SHINGLE_WORDS - 1), F.lit(0))),
             lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, SHINGLE_WORDS)]),
@@ -81,19 +93,30 @@ def _bands(shingles: str) -> Column:
     return F.posexplode(F.array(*map(smallest, range(BANDS))))
 
 
-def find_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, containment: float = 0.75) -> DataFrame:
-    """License notices that documents hold, whole or nearly so.
+def _short_notices(docs: DataFrame, notices: Sequence[tuple[str, str]]) -> DataFrame:
+    """Documents that hold a notice of fewer than ``SHINGLE_WORDS`` words, word for word."""
+    short = (
+        docs.sparkSession.createDataFrame(list(notices), "license string, text string")
+        .select("license", _words(F.col("text")).alias("words"))
+        .where(F.size("words").between(1, SHINGLE_WORDS - 1))
+        .select("license", _spaced(F.col("words")).alias("run"))
+        .collect()
+    )
 
-    ``notices`` are pairs of a license name and a text of at least five words;
-    they are part of the query plan, so keep them to a few hundred. Takes
-    ``doc_id`` and ``text`` and ignores other columns. Returns one row per
-    document and license found: ``doc_id``, ``license``, ``containment`` (share
-    of the notice's shingles found, at its best place) and ``first_word`` (the
-    number of words before the first window that holds it).
+    def held(text: Column) -> Column:
+        def place(run: str) -> Column:
+            return F.size(F.split(F.substring_index(text, run, 1), " ")) - 1
 
-    Null and empty texts hold no license. Rows that repeat a doc_id, or that
-    have none, are reported together.
-    """
+        found = [F.when(text.contains(n.run), F.struct(F.lit(n.license).alias("license"), place(n.run).alias("at"))) for n in short]
+        return F.array_compact(F.array(*found).cast("array<struct<license:string,at:int>>"))
+
+    return docs.select("doc_id", F.explode(let(_spaced(_words(F.col("text"))), held)).alias("n")).select(
+        "doc_id", "n.license", F.lit(1.0).alias("containment"), F.col("n.at").alias("first_word")
+    )
+
+
+def _long_notices(docs: DataFrame, notices: Sequence[tuple[str, str]], containment: float) -> DataFrame:
+    """Windows that hold enough of a notice's shingles."""
     spark = docs.sparkSession
     templates = stored(
         spark.createDataFrame(list(notices), "license string, text string")
@@ -105,7 +128,8 @@ def find_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
     )
     rows = templates.select("notice", "width").collect()
     known = F.lit(sorted({x for r in rows for x in r["notice"]})).cast("array<long>")
-    widths = sorted({r["width"] for r in rows})
+    # Without any notice of this length no window is kept, whatever its width.
+    widths = sorted({r["width"] for r in rows}) or [1]
 
     def cut(s: Column, width: int) -> Column:
         return F.transform(
@@ -127,6 +151,25 @@ def find_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
         pairs.join(numbered.drop("width"), "window").join(F.broadcast(templates.drop("width")), "template")
         .select("doc_id", "license", share.alias("containment"), F.col("at").alias("first_word"))
         .where(F.col("containment") >= containment)
-        .groupBy("doc_id", "license")
-        .agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word"))
+    )
+
+
+def find_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, containment: float = 0.75) -> DataFrame:
+    """License notices that documents hold, whole or nearly so.
+
+    ``notices`` are pairs of a license name and a text; they are part of the
+    query plan, so keep them to a few hundred. One of fewer than five words
+    counts only where its words stand in a row. Takes
+    ``doc_id`` and ``text`` and ignores other columns. Returns one row per
+    document and license found: ``doc_id``, ``license``, ``containment`` (share
+    of the notice's shingles found, at its best place) and ``first_word`` (the
+    number of words before the first window that holds it, or before a short
+    notice itself).
+
+    Null and empty texts hold no license. Rows that repeat a doc_id, or that
+    have none, are reported together.
+    """
+    found = _short_notices(docs, notices).union(_long_notices(docs, notices, containment))
+    return found.groupBy("doc_id", "license").agg(
+        F.max("containment").alias("containment"), F.min("first_word").alias("first_word")
     )

@@ -269,6 +269,19 @@ def test_license_notices_are_found_inside_long_texts(spark, empty):
     assert find_licenses(empty).count() == 0
 
 
+def test_short_license_notices_are_found_word_for_word(spark, empty):
+    filler = " ".join(f"w{i}" for i in range(900))
+    rows = [
+        (1, f"{filler}\n(c) 2020. ALL rights  reserved. {filler}"), (2, "All rights reserved"), (3, "all rights are reserved"),
+        (4, "overall rights reserved"), (5, None), (6, "all rights reserved, all rights reserved; public domain"),
+    ]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.license, r.containment, r.first_word) for r in find_licenses(texts).collect()}
+    assert found == {(i, "All rights reserved", 1.0, at) for i, at in [(1, 902), (2, 0), (6, 0)]}
+    found = find_licenses(texts, [("PD", "Public domain"), ("none", "...")])
+    assert [(r.doc_id, r.license, r.first_word) for r in found.collect()] == [(6, "PD", 6)]
+
+
 def test_learned_quality_ranks_held_out_documents(spark, data_dir, docs):
     texts = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
