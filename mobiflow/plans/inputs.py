@@ -34,13 +34,13 @@ def change_log(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def history(spark: SparkSession, root: str) -> DataFrame:
+def history(spark: SparkSession, root: str, log: DataFrame | None = None) -> DataFrame:
     """Station versions with validity periods, built in full, written as a table and read back.
 
     Joins on the result start from files: the change capture is not repeated,
     and Spark knows the table's size when it chooses how to join.
     """
-    versions = station_history(change_log(spark, root))
+    versions = station_history(change_log(spark, root) if log is None else log)
     path = work_dir(spark, "station-history")
     replace_table(versions, path)
     return spark.read.schema(versions.schema).parquet(path)

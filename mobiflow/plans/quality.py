@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobiflow.functions.categories import LABELS
-from mobiflow.functions.times import utc_now
+from mobiflow.functions.times import to_local, utc_now
 from mobiflow.operators import quality as Q
+from mobiflow.operators import staging as S
 from mobiflow.operators.dimensions import dim_time
 from mobiflow.operators.disruptions import DAILY_COUNTER_NAMES
 from mobiflow.operators.station_history import dim_station
 from mobiflow.operators.stations import hourly_station_status
+from mobiflow.operators.weather import fct_hourly_weather
 from mobiflow.plans import inputs
 from mobiflow.plans.calendar import build_dim_calendar, holiday_table
-from mobiflow.plans.disruptions import build_fct_daily_transport_disruption, flagged as flagged_disruptions
+from mobiflow.plans.disruptions import build_fct_daily_transport_disruption, flagged as flagged_disruptions, stored_disruptions
 from mobiflow.plans.stations import STATION_CTE
-from mobiflow.plans.weather import build_fct_hourly_weather
+from mobiflow.plans.weather import build_fct_hourly_weather, classified_hours, current_hours, forecast_versions
 from mobiflow.session import checkpoint_root, configure_session, work_dir
 from mobiflow.sources.sinks import append_table
 from mobiflow.sources.tables import read_table
@@ -52,12 +54,27 @@ def failed_checks_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def declared_suites(spark: SparkSession, root: str) -> list[tuple[str, DataFrame, list[Q.Check]]]:
-    """The assertions declared for raw, staged, intermediate and mart tables."""
+    """The assertions declared for raw, staged, intermediate and mart tables.
+
+    Raw tables that are parsed from landed documents are materialized here, as
+    several suites read them.
+    """
     reports = inputs.status_reports(spark, root)
-    history = inputs.history(spark, root)
+    station_log = inputs.change_log(spark, root).checkpoint()
+    weather = current_hours(spark, root).checkpoint()
+    forecast = forecast_versions(spark, root).checkpoint()
+    disruptions = stored_disruptions(spark, root).checkpoint()
+    holidays = holiday_table(spark, root).checkpoint()
+    staged_holidays = S.stage_holidays(holidays)
+    daily_disruptions = build_fct_daily_transport_disruption(spark, root).checkpoint()
+    classified = classified_hours(spark, root).checkpoint()
+    history = inputs.history(spark, root, station_log)
     flagged = inputs.flagged(spark, root, history)
-    hourly = hourly_station_status(flagged)
+    hourly = hourly_station_status(flagged).withColumn("last_reported_hourly_cet", to_local("last_reported_hourly_utc"))
     within_capacity = [
+        Q.not_null("station_id"),
+        Q.not_null("is_full"),
+        Q.not_null("is_empty"),
         Q.expression("bikes_within_capacity", "num_bikes_available <= station_capacity", "warn"),
         Q.expression("docks_within_capacity", "num_docks_available <= station_capacity", "warn"),
         Q.expression("maintenance_not_negative", "num_bikes_in_maintenance >= 0", "warn"),
@@ -76,6 +93,59 @@ def declared_suites(spark: SparkSession, root: str) -> list[tuple[str, DataFrame
                 Q.expression("utc_before_local", "last_reported < timestamp_cet_cest"),
             ],
         ),
+        (
+            "stg_station_status",
+            S.stage_station_status(reports),
+            [
+                Q.not_null("station_id"),
+                Q.in_range("num_bikes_available", 0, 200),
+                Q.in_range("num_docks_available", 0, 200),
+                Q.expression("utc_before_local", "last_reported_utc < last_reported_cet"),
+            ],
+        ),
+        ("raw_station_information", station_log, [Q.not_null("station_id")]),
+        ("stg_station_information", S.stage_station_info(station_log), [Q.not_null("station_id")]),
+        ("raw_weather", weather, [Q.not_null("time")]),
+        (
+            "stg_weather",
+            S.stage_weather(weather),
+            [
+                Q.not_null("timestamp_utc"),
+                Q.not_null("timestamp_cet"),
+                Q.in_range("precipitation_probability", 0, 100),
+                Q.expression("utc_before_local", "timestamp_utc < timestamp_cet"),
+            ],
+        ),
+        ("raw_weather_forecast", forecast, [Q.not_null("time")]),
+        (
+            "stg_weather_forecast",
+            S.stage_forecast(forecast),
+            [
+                Q.not_null("timestamp_utc"),
+                Q.not_null("timestamp_cet"),
+                Q.expression("utc_before_local", "timestamp_utc < timestamp_cet"),
+            ],
+        ),
+        ("raw_transport_disruption", disruptions, [Q.not_null("event_id"), Q.unique("event_id")]),
+        (
+            "stg_transport_disruption",
+            S.stage_disruptions(disruptions),
+            [
+                Q.not_null("event_id"),
+                Q.unique("event_id"),
+                Q.expression("start_before_end", "started_at_cet <= ended_at_cet"),
+            ],
+        ),
+        (
+            "int_station_info_flagged",
+            history,
+            [
+                Q.not_null("station_id"),
+                Q.not_null("is_current"),
+                Q.not_null("is_deleted"),
+                Q.expression("valid_from_before_valid_to", "valid_from <= valid_to"),
+            ],
+        ),
         ("int_station_status_flagged", flagged, within_capacity),
         (
             "int_station_status_aggregated",
@@ -83,6 +153,7 @@ def declared_suites(spark: SparkSession, root: str) -> list[tuple[str, DataFrame
             [
                 Q.not_null("station_id"),
                 Q.unique_combination(["station_id", "last_reported_hourly_utc"]),
+                Q.expression("utc_before_local", "last_reported_hourly_utc < last_reported_hourly_cet", "warn"),
                 Q.expression("mean_bikes_within_capacity", "avg_num_bikes_available <= capacity", "warn"),
                 Q.expression("mean_docks_within_capacity", "avg_num_docks_available <= capacity", "warn"),
                 Q.expression("maintenance_not_negative", "avg_num_bikes_in_maintenance >= 0", "warn"),
@@ -100,11 +171,22 @@ def declared_suites(spark: SparkSession, root: str) -> list[tuple[str, DataFrame
                 Q.in_range("avg_num_docks_available", 0, 1000),
             ],
         ),
+        (
+            "int_hourly_weather_flagged",
+            classified,
+            [
+                Q.not_null("timestamp_utc"),
+                Q.unique("timestamp_utc"),
+                Q.not_null("timestamp_cet"),
+                Q.expression("utc_before_local", "timestamp_utc < timestamp_cet"),
+            ],
+        ),
         (
             "fct_hourly_weather",
-            build_fct_hourly_weather(spark, root),
+            fct_hourly_weather(classified),
             [
                 Q.not_null("timestamp_utc"),
+                Q.not_null("timestamp_cet"),
                 Q.unique("timestamp_utc"),
                 Q.in_range("hour_cet", 0, 23),
                 Q.in_range("precipitation_probability", 0, 1),
@@ -121,10 +203,11 @@ def declared_suites(spark: SparkSession, root: str) -> list[tuple[str, DataFrame
                 Q.expression("start_before_end", "start_ts <= end_ts"),
             ],
         ),
+        ("int_transport_disruption_aggregated", daily_disruptions, [Q.not_null("date_cet"), Q.unique("date_cet")]),
         (
             "fct_daily_transport_disruption",
-            build_fct_daily_transport_disruption(spark, root),
-            [Q.unique("date_cet"), *[Q.in_range(c, 0, None) for c in counts]],
+            daily_disruptions,
+            [Q.not_null("date_cet"), Q.unique("date_cet"), *[Q.in_range(c, 0, None) for c in counts]],
         ),
         (
             "dim_station",
@@ -134,6 +217,8 @@ def declared_suites(spark: SparkSession, root: str) -> list[tuple[str, DataFrame
                 Q.in_range("latitude", -90, 90),
                 Q.in_range("longitude", -180, 180),
                 Q.in_range("capacity", 0, 1000),
+                Q.not_null("is_current"),
+                Q.not_null("is_deleted"),
                 Q.expression("valid_from_before_valid_to", "valid_from <= valid_to"),
                 Q.one_current("station_id"),
             ],
@@ -142,18 +227,50 @@ def declared_suites(spark: SparkSession, root: str) -> list[tuple[str, DataFrame
             "dim_calendar",
             build_dim_calendar(spark, root),
             [
+                Q.not_null("date_of_day"),
                 Q.unique("date_of_day"),
+                Q.not_null("year"),
+                Q.not_null("weekday_name_en"),
+                Q.not_null("is_weekend"),
+                Q.not_null("is_holiday"),
                 Q.in_range("iso_day_of_week", 1, 7),
                 Q.in_range("month_number", 1, 12),
                 Q.in_range("quarter_number", 1, 4),
             ],
         ),
-        ("raw_french_holidays", holiday_table(spark, root), [Q.not_null("date"), Q.unique("date")]),
+        ("dim_time", dim_time(spark), [Q.not_null("hour_number"), Q.unique("hour_number")]),
+        ("raw_french_holidays", holidays, [Q.not_null("date"), Q.unique("date")]),
+        ("stg_french_holidays", staged_holidays, [Q.not_null("holiday_date"), Q.unique("holiday_date")]),
+        (
+            "int_french_holidays",
+            S.holidays_intermediate(staged_holidays),
+            [Q.not_null("holiday_date"), Q.unique("holiday_date"), Q.not_null("is_national")],
+        ),
     ]
 
 
-# Suites over stored feed tables; every other suite checks a table the build derives.
-STORED_TABLES = {"raw_station_status"}
+# Suites over tables that are stored already, or only rename or filter one.
+STORED_TABLES = {
+    "raw_station_status",
+    "stg_station_status",
+    "raw_station_information",
+    "stg_station_information",
+    "raw_weather",
+    "stg_weather",
+    "raw_weather_forecast",
+    "stg_weather_forecast",
+    "raw_transport_disruption",
+    "stg_transport_disruption",
+    "raw_french_holidays",
+    "stg_french_holidays",
+    "int_french_holidays",
+    "int_station_info_flagged",
+    "int_hourly_weather_flagged",
+    "fct_hourly_weather",
+    "int_transport_disruption_aggregated",
+    "fct_daily_transport_disruption",
+    "dim_time",
+}
 
 
 def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
