@@ -41,9 +41,13 @@ def ols(rows: DataFrame, target: str, terms: list[str]) -> DataFrame:
 
 def station_hour_features(fact: DataFrame, weather: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per station-hour: time, calendar and weather features, the current empty share, and
-    whether the station has an empty report in the next UTC hour (the label)."""
+    whether the station has an empty report in the next UTC hour (the label).
+
+    The label is NULL where the next hour has no reports, as after a station's last one.
+    """
     w = Window.partitionBy("station_id").orderBy("last_reported_hourly_utc")
-    nxt = F.lead("last_reported_hourly_utc").over(w)
+    next_hour = F.col("last_reported_hourly_utc") + F.expr("INTERVAL 1 HOUR")
+    reported = F.lead("last_reported_hourly_utc").over(w) == next_hour
     rows = fact.select(
         "station_id",
         "last_reported_hourly_utc",
@@ -51,9 +55,9 @@ def station_hour_features(fact: DataFrame, weather: DataFrame, calendar: DataFra
         "last_reported_hour_cet",
         "pct_time_empty",
         "avg_num_bikes_available",
-        nxt.alias("next_hour"),
-        F.lead("pct_time_empty").over(w).alias("next_empty"),
-    ).where(F.col("next_hour") == F.col("last_reported_hourly_utc") + F.expr("INTERVAL 1 HOUR"))
+        next_hour.alias("next_hour"),
+        F.when(reported, F.lead("pct_time_empty").over(w)).alias("next_empty"),
+    )
     cal = calendar.select(
         F.col("date_of_day").alias("last_reported_date_cet"),
         F.col("is_holiday").cast("double").alias("is_holiday"),
@@ -72,7 +76,6 @@ def station_hour_features(fact: DataFrame, weather: DataFrame, calendar: DataFra
                 "label": (F.col("next_empty") > 0).cast("double"),
             }
         )
-        .dropna(subset=["pct_time_empty", "avg_num_bikes_available", "label"])
     )
 
 
@@ -83,21 +86,25 @@ def empty_risk(features: DataFrame, split_at: datetime) -> tuple[DataFrame, floa
     """Train on station-hours before ``split_at``, score every station-hour.
 
     Returns the scored rows and the area under the ROC curve on the held-out
-    hours from ``split_at`` on.
+    hours from ``split_at`` on. Hours whose next hour is not known are scored
+    as well, with a NULL ``was_empty``, but neither trained on nor evaluated.
+    Hours whose reports count no bikes have a NULL probability.
     """
-    assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw")
+    counted = F.col("pct_time_empty").isNotNull() & F.col("avg_num_bikes_available").isNotNull()
+    usable = counted & F.col("label").isNotNull()
+    assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw", outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    train = features.where(F.col("last_reported_hourly_utc") < ntz(split_at))
+    train = features.where(usable & (F.col("last_reported_hourly_utc") < ntz(split_at)))
     model = Pipeline(stages=[assembler, scaler, lr]).fit(train)
     scored = model.transform(features)
-    held_out = scored.where(F.col("last_reported_hourly_utc") >= ntz(split_at))
+    held_out = scored.where(usable & (F.col("last_reported_hourly_utc") >= ntz(split_at)))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(held_out)
     out = scored.select(
         "station_id",
         F.col("next_hour").alias("hour_utc"),
-        vector_to_array("probability")[1].alias("empty_probability"),
-        (F.col("prediction") == 1.0).alias("predicted_empty"),
+        F.when(counted, vector_to_array("probability")[1]).alias("empty_probability"),
+        F.when(counted, F.col("prediction") == 1.0).alias("predicted_empty"),
         (F.col("label") == 1.0).alias("was_empty"),
         (F.col("last_reported_hourly_utc") >= ntz(split_at)).alias("held_out"),
     )

@@ -33,7 +33,10 @@ def occupancy_weather_regression(spark: SparkSession, root: str) -> DataFrame:
 
 def empty_risk_scores(spark: SparkSession, root: str, holdout: timedelta = timedelta(days=7)) -> tuple[DataFrame, float]:
     fact = inputs.station_fact(spark, root).checkpoint()
-    weather = classified_hours(spark, root)
+    observed = classified_hours(spark, root).select("timestamp_utc", *WEATHER_TERMS)
+    forecast = latest_forecast_per_hour(spark, root).select(F.col("time").alias("timestamp_utc"), *WEATHER_TERMS)
+    # Coming hours are not observed yet.
+    weather = observed.unionByName(forecast.join(observed, "timestamp_utc", "left_anti"))
     features = station_hour_features(fact, weather, build_dim_calendar(spark, root)).checkpoint()
     split_at = next_day_start(fact) - holdout
     return empty_risk(features, split_at)

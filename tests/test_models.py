@@ -37,6 +37,19 @@ def test_risk_model_beats_chance_on_held_out_week(spark, data_dir):
     assert auc > 0.6
 
 
+def test_risk_is_scored_for_hours_not_reported_yet(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    fact = inputs.station_fact(spark, root).select("station_id", "last_reported_hourly_utc").toPandas()
+    hours = set(zip(fact["station_id"], fact["last_reported_hourly_utc"]))
+    scores = models.station_empty_risk_model(spark, root).toPandas()
+    hour = np.timedelta64(1, "h")
+    assert sorted(zip(scores["station_id"], scores["hour_utc"])) == sorted((s, t + hour) for s, t in hours)
+    unknown = scores[[k not in hours for k in zip(scores["station_id"], scores["hour_utc"])]]
+    assert len(unknown) >= fact["station_id"].nunique()
+    assert unknown["was_empty"].isna().all()
+    assert unknown["empty_probability"].notna().mean() > 0.99
+
+
 def test_every_station_gets_one_cluster(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     clusters = models.station_usage_clusters(spark, root)
