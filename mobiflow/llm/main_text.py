@@ -38,6 +38,20 @@ INLINE_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 REGION_TAGS = frozenset(("article", "main", "section", "div", "td", "body"))
+_CELLS = frozenset("td th tr tbody thead tfoot".split())
+_BLOCKS = frozenset(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 "
+    "h5 h6 header hgroup hr main menu nav ol p pre search section summary table ul li dt dd".split()
+)
+# Elements whose end tag may be left out: the start tags that end them, and the elements inside that keep such tags to themselves.
+OPEN_ENDED = {
+    "p": (_BLOCKS | _CELLS, frozenset(("button", "object"))),
+    "li": (_CELLS | {"li"}, frozenset(("ul", "ol", "menu", "dir", "table"))),
+    "dt": (_CELLS | {"dt", "dd"}, frozenset(("dl", "table"))),
+    "dd": (_CELLS | {"dt", "dd"}, frozenset(("dl", "table"))),
+    "td": (_CELLS, frozenset(("table",))),
+    "th": (_CELLS, frozenset(("table",))),
+}
 _NAME = re.compile(r"[a-z]+")
 _SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
@@ -55,6 +69,8 @@ class _Lines(HTMLParser):
         self._tags = 1
         self._aside = ""
         self._depth = 0
+        # Elements opened inside a marked one whose end tag may be left out.
+        self._inside: list[str] = []
 
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
@@ -62,7 +78,24 @@ class _Lines(HTMLParser):
             self.lines.append((self._regions[-1][1], text, self._tags))
         self._text, self._tags = [], 1
 
+    def _ends_aside(self, tag: str) -> bool:
+        """Whether an end tag ends the marked element, whose own end tag may be left out."""
+        if tag in self._inside:
+            while self._inside.pop() != tag:
+                pass
+            return False
+        if tag == self._aside:
+            return True
+        # Otherwise it is that of an element around it, or a stray one.
+        return tag not in INLINE_TAGS | VOID_TAGS | {"p"} and (tag not in REGION_TAGS or any(tag == name for name, _ in self._regions))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._aside in OPEN_ENDED:
+            enders, keepers = OPEN_ENDED[self._aside]
+            if tag in enders and keepers.isdisjoint(self._inside):
+                self._aside = ""
+            elif tag not in VOID_TAGS:
+                self._inside.append(tag)
         if self._aside:
             if tag == self._aside:
                 self._depth += 1
@@ -86,7 +119,7 @@ class _Lines(HTMLParser):
                     marked = True
         if marked:
             self._end_line()
-            self._aside, self._depth = tag, 1
+            self._aside, self._depth, self._inside = tag, 1, []
         elif tag in REGION_TAGS:
             self._count += 1
             # Everything below an article belongs to it.
@@ -102,6 +135,12 @@ class _Lines(HTMLParser):
                 self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
+        if self._aside in OPEN_ENDED:
+            if not self._ends_aside(tag):
+                return
+            own, self._aside = tag == self._aside, ""
+            if own:
+                return
         if self._aside:
             if tag == self._aside:
                 self._depth -= 1

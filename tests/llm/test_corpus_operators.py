@@ -197,6 +197,24 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert [r.text for r in extract_main_text(pages).orderBy("page_id").collect()] == [main_text(page), "", "", ""]
 
 
+@pytest.mark.parametrize(
+    ("body", "text"),
+    [
+        ("<p class=notice>Note<p>Body<p>More", "Body More"),
+        ("<p class=notice>Note <b>bold<div>Body</div>", "Body"),
+        ("<div><p class=notice>Note</div>Body", "Body"),
+        ("<p class=notice>Note</b> still</section> the same</p>Body", "Body"),
+        ("<ul><li class=ad>Buy<ul><li>this<li>that</ul>now<li>Body</ul>More", "Body More"),
+        ("<ul><li>Body<li class=ad>Buy <p>now</ul>More", "Body More"),
+        ("<table><tr><td class=ad>Buy<table><tr><td>this</table>now<td>Body<tr><th class=ad>Buy</table>More", "Body More"),
+        ("<dl><dt class=ad>Buy<dd>Body<dd class=ad>now</dl>More", "Body More"),
+        ("<p class=ad>Buy<p class=ad>now<p>Body", "Body"),
+    ],
+)
+def test_marked_elements_end_without_an_end_tag(body, text):
+    assert main_text(f"<body><article>{body}</article><div>Foot</div></body>") == text
+
+
 @pytest.fixture(scope="module")
 def model_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
