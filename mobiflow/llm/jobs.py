@@ -1,7 +1,8 @@
 """Corpus jobs: each takes a Spark session and a data folder and returns a DataFrame.
 
 The folder holds ``documents`` (doc_id, text), ``benchmark`` (item_id, text),
-``labels`` (doc_id, quality) and ``pages`` (page_id, url, html) as Parquet.
+``labels`` (doc_id, quality), ``pages`` (page_id, url, html) and ``embeddings``
+(vec_id, embedding) as Parquet.
 """
 
 from __future__ import annotations
@@ -11,16 +12,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mobiflow.llm.archives import archive_pages, read_archives
 from mobiflow.llm.decontaminate import benchmark_overlap
+from mobiflow.llm.expressions import lower_ascii
 from mobiflow.llm.licenses import find_licenses
 from mobiflow.llm.line_dedup import drop_shared_lines
 from mobiflow.llm.main_text import extract_main_text
+from mobiflow.llm.merkle import fold_path, merkle_manifest, path_digest, record_digest
 from mobiflow.llm.near_dups import near_duplicates
 from mobiflow.llm.pieces import decode_pieces, encode_pieces
 from mobiflow.llm.quality_model import fit_quality_model, score_quality
 from mobiflow.llm.quality_votes import judged_documents
 from mobiflow.llm.repeats import remove_repeated_passages
 from mobiflow.llm.shards import assign_shards
+from mobiflow.llm.whitening import whiten
+from mobiflow.session import work_dir
 from mobiflow.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -108,3 +114,32 @@ def pieces_round_trip(spark: SparkSession, data_dir: str, model_path: str | None
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licenses that documents name or quote."""
     return find_licenses(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus manifest, and how it finds out documents whose text was lower-cased afterwards.
+
+    A fifth of the documents, chosen by a checksum of their id, stand for altered ones.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = read_table(spark, data_dir, "documents", columns)
+    altered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    text = F.when(altered, lower_ascii(F.col("text"))).otherwise(F.col("text"))
+    found = record_digest([text if c == "text" else F.col(c) for c in columns])
+    manifest = merkle_manifest(docs, "source", "doc_id", columns, found)
+    return manifest.select(
+        "doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"),
+        fold_path(F.col("checked"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four main components, each scaled to variance one."""
+    return whiten(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web pages written to archives and read back: what each record holds or refers to."""
+    path = work_dir(spark, "archives")
+    archive_pages(read_table(spark, data_dir, "pages", ["page_id", "url", "html"]), path)
+    return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
