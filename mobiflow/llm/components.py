@@ -30,7 +30,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = stored(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
     )
-    state = None
     while True:
         both = edges.select(F.col("a").alias("node"), F.col("b").alias("other")).union(edges.select("b", "a"))
         large = stored(
@@ -46,7 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct(),
             "small",
         )
-        found = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if found == state:
+        # Both steps keep components whole, so all is done once no centre of a star hangs on another node.
+        centres = edges.select(F.col("b").alias("a")).distinct()
+        if edges.join(centres, "a", "left_semi").isEmpty():
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
-        state = found

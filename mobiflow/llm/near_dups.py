@@ -5,11 +5,11 @@
 2. MinHash samples are cut into bands; classes that agree on a band are
    candidates. The same samples, folded into a parity bitmap (an odd sketch),
    estimate a candidate pair's similarity from the population count of an XOR.
-3. In each band bucket all members are first compared with the smallest one
-   only. Where a bucket still holds several components, members are compared
-   with one that a hash picks, which joins most of them. What is then left in
-   different components is compared pair by pair inside the join, with longer
-   and so more precise sketches; the join returns the likely pairs only.
+3. In each band bucket all members are first compared with a few hubs only: the
+   smallest one and some that hashes pick, which joins most of them. Where a
+   bucket still holds several components, what is left in different ones is
+   compared pair by pair inside the join, with longer and so more precise
+   sketches; the join returns the likely pairs only.
 4. Each likely pair is confirmed on the full shingle sets.
 """
 
@@ -31,8 +31,8 @@ BANDS, BAND_ROWS = 32, 4
 SAMPLES = BANDS * BAND_ROWS
 # Members compared with one hub in one group of the exact confirmation.
 CHUNK = 64
-# Rounds in which a hash picks the members to compare with. More rounds leave fewer pairs to the last step.
-PICKED_ROUNDS = 2
+# Members of a bucket that hashes pick as further hubs. More of them leave fewer pairs to the last step.
+PICKED_HUBS = 2
 
 
 @dataclass(frozen=True)
@@ -212,9 +212,11 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, similarity: float, size:
     A hub with many partners meets them in groups of about ``CHUNK``, so its
     text is sent once per group and no task holds all partners.
     """
-    sizes = pairs.groupBy("hub").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
-    dealt = pairs.join(sizes, "hub").withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks"))
-    dealt = stored(dealt.select("hub", "chunk", "id"), "pairs")
+    pairs = stored(pairs.select("hub", "id"), "pairs")
+    # Stored on its own, so that the join can split a hub with very many partners.
+    busy = stored(pairs.groupBy("hub").agg(F.ceil(F.count("*") / CHUNK).alias("chunks")).where("chunks > 1"), "busy")
+    dealt = pairs.join(busy, "hub", "left").withColumn("chunk", F.pmod(F.xxhash64("id"), F.coalesce("chunks", F.lit(1))))
+    dealt = dealt.select("hub", "chunk", "id")
     members = dealt.withColumn("is_hub", F.lit(False))
     hubs = dealt.select("hub", "chunk").distinct().select("hub", "chunk", F.col("hub").alias("id"), F.lit(True).alias("is_hub"))
     rows = members.unionByName(hubs).join(texts.select(F.col("doc_id").alias("id"), "text"), "id")
@@ -258,56 +260,48 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, shingle_words: in
         "firsts",
     )
     members = firsts.select("id", F.explode("bands").alias("bucket"))
-    buckets = stored(
-        members.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").select("bucket", "hub"),
-        "buckets",
-    )
-    crowded = stored(members.join(buckets, "bucket").select("bucket", "hub", "id"), "crowded")
-    wanted = crowded.select("id").distinct()
+    def drawn(turn: int) -> Column:
+        return F.min_by("id", F.xxhash64("id", F.lit(turn)))
+
+    hubs = F.array_distinct(F.array(F.min("id"), *map(drawn, range(PICKED_HUBS))))
+    buckets = members.groupBy("bucket").agg(hubs.alias("hubs"), F.min("id").alias("first"), F.max("id").alias("last"))
+    buckets = stored(buckets.where("first < last").select("bucket", "hubs"), "buckets")
+    crowded = stored(members.join(buckets, "bucket").select("bucket", "hubs", "id"), "crowded")
     texts = stored(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-        .join(wanted.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi"),
+        .join(crowded.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"),
         "texts",
     )
     sketches = firsts.select("id", "sketch")
     pairs = (
-        crowded.where("hub < id").select("hub", "id").distinct()
+        crowded.select(F.explode("hubs").alias("hub"), "id").where("hub <> id")
+        .select(F.least("hub", "id").alias("hub"), F.greatest("hub", "id").alias("id")).distinct()
         .join(sketches, "id")
         .join(sketches.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub")
         .where(_likely("sketch", "hub_sketch", similarity, COARSE))
-        .select("hub", "id")
     )
     links = stored(confirmed_links(pairs, texts, similarity, shingle_words), "stars")
     components = stored(connected_components(links), "components")
 
-    fine = None
-    for turn in range(PICKED_ROUNDS + 1):
-        rest = _unsettled(crowded, components)
-        if fine is None:
-            undecided = rest.select(F.col("id").alias("doc_id")).distinct()
-            fine = stored(
-                texts.join(undecided, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "text")
-                .mapInArrow(_fine_sketches(shingle_words), "id long, sketch array<long>"),
-                "sketches",
-            )
+    rest = stored(_unsettled(crowded, components), "rest")
+    if not rest.isEmpty():
+        fine = stored(
+            texts.join(rest.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+            .select(F.col("doc_id").alias("id"), "text").mapInArrow(_fine_sketches(shingle_words), "id long, sketch array<long>"),
+            "sketches",
+        )
         rest = stored(rest.join(fine, "id"), "rest")
-        if turn < PICKED_ROUNDS:
-            member = F.struct(F.xxhash64("id", F.lit(turn)).alias("draw"), "id", "component_id", "sketch")
-            hubs = stored(rest.groupBy("bucket").agg(F.min(member).alias("l")).select("bucket", "l.id", "l.component_id", "l.sketch"), "hubs")
-            apart = F.col("l_component_id") != F.col("r_component_id")
-        else:
-            hubs, apart = rest, (F.col("l_component_id") != F.col("r_component_id")) & (F.col("l_id") < F.col("r_id"))
         left, right = (
-            side.select("bucket", *[F.col(c).alias(f"{name}_{c}") for c in ("id", "component_id", "sketch")])
-            for name, side in (("l", hubs), ("r", rest))
+            rest.select("bucket", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "component_id", "sketch")]) for side in "lr"
         )
         pairs = (
-            left.join(right, "bucket").where(apart).where(_likely("l_sketch", "r_sketch", similarity, FINE))
+            left.join(right, "bucket").where("l_component_id <> r_component_id AND l_id < r_id")
+            .where(_likely("l_sketch", "r_sketch", similarity, FINE))
             .select(F.col("l_id").alias("hub"), F.col("r_id").alias("id")).distinct()
         )
-        links = stored(confirmed_links(pairs, texts, similarity, shingle_words), "more")
-        if not links.isEmpty():
-            components = stored(connected_components(links.union(components)), "components")
+        more = stored(confirmed_links(pairs, texts, similarity, shingle_words), "more")
+        if not more.isEmpty():
+            components = stored(connected_components(more.union(components)), "components")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "class_id", "doc_id"))
     return (
         features.select("doc_id", "n_shingles", "set_a", "set_b")
