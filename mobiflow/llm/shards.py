@@ -49,7 +49,7 @@ def assign_shards(docs: DataFrame, n_shards: int) -> DataFrame:
         .withColumn("place", F.row_number().over(within))
         .join(F.broadcast(offsets), "part")
         .withColumn("middle", 2 * (F.col("bytes_before") + F.col("upto")) - F.col("size"))
-        .withColumn("shard", F.floor(F.col("middle").cast("decimal(38,0)") * n_shards / (2 * F.col("all_bytes"))).cast("int"))
+        .withColumn("shard", F.expr(f"CAST(middle * {n_shards} DIV (2 * all_bytes) AS INT)"))
         .withColumn("place", F.col("rows_before") + F.col("place"))
         .select("doc_id", "size", "text_crc32", "shard", "place")
     )
