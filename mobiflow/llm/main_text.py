@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from mobiflow.llm.words import text_slices
 
-# Elements that never hold main text, and words in class, id or role that say so.
+# Elements that never hold main text, and names in class, id or role that say so.
 ASIDE_TAGS = frozenset(
     "head script style noscript template nav header footer aside form button select textarea iframe object svg canvas "
     "dialog menu".split()
@@ -31,6 +31,11 @@ ASIDE_NAMES = frozenset(
     "cookies disclaimer footer header masthead menu modal nav navbar navigation newsletter notice popup promo related "
     "share sharing sidebar social sponsor sponsored subscribe widget contentinfo complementary search".split()
 )
+# Last words of such names that only tell of a container, as in "share-buttons" or "comment-list".
+CONTAINER_WORDS = frozenset(
+    "area bar block bottom box button buttons container content form group icons inner item items left link links list panel posts "
+    "right section signup slot stories text top unit wrap wrapper".split()
+)
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub "
     "sup time tt u var wbr".split()
@@ -56,11 +61,35 @@ _NAME = re.compile(r"[a-z]+")
 _SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
+def names_aside(value: str) -> bool:
+    """Whether one of the names in a class, id or role says that an element is not content.
+
+    The last word of a name tells what the element is: "site-footer" is a footer,
+    "share-prices" are prices.
+    """
+    for name in value.lower().split():
+        words = _NAME.findall(name)
+        while len(words) > 1 and words[-1] in CONTAINER_WORDS:
+            words.pop()
+        if words and words[-1] in ASIDE_NAMES:
+            return True
+    return False
+
+
 class _Lines(HTMLParser):
-    """Collects (region, text, tags) for each block outside marked elements."""
+    """Collects (region, text, tags) for each block outside marked elements.
+
+    Articles inside a marked element belong to it. Where that element is never
+    closed, ``lost`` has their numbers; a second reading that gets them as
+    ``freed`` ends the element there.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, freed: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.lost: set[int] = set()
+        self._freed = freed
+        self._seen = 0
+        self._hidden: set[int] = set()
         self.lines: list[tuple[int, str, int]] = []
         self.articles: set[int] = set()
         self._regions: list[tuple[str, int]] = [("", 0)]
@@ -90,6 +119,7 @@ class _Lines(HTMLParser):
         return tag not in INLINE_TAGS | VOID_TAGS | {"p"} and (tag not in REGION_TAGS or any(tag == name for name, _ in self._regions))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._seen += tag in ARTICLE_TAGS
         if self._aside in OPEN_ENDED:
             enders, keepers = OPEN_ENDED[self._aside]
             if tag in enders and keepers.isdisjoint(self._inside):
@@ -99,9 +129,11 @@ class _Lines(HTMLParser):
         if self._aside:
             if tag == self._aside:
                 self._depth += 1
-            # An article cannot start inside an element that somebody forgot to close.
             if tag not in ARTICLE_TAGS or self._regions[-1][1] in self.articles:
                 return
+            if self._seen not in self._freed:
+                self._hidden.add(self._seen)
+                return
             self._aside = ""
         if tag in INLINE_TAGS:
             self._tags += 1
@@ -115,11 +147,11 @@ class _Lines(HTMLParser):
         marked = tag in ASIDE_TAGS
         if not marked and attrs and tag not in ("html", "body", "article", "main"):
             for name, value in attrs:
-                if value and name in ("class", "id", "role") and not ASIDE_NAMES.isdisjoint(_NAME.findall(value.lower())):
+                if value and name in ("class", "id", "role") and names_aside(value):
                     marked = True
         if marked:
             self._end_line()
-            self._aside, self._depth, self._inside = tag, 1, []
+            self._aside, self._depth, self._inside, self._hidden = tag, 1, [], set()
         elif tag in REGION_TAGS:
             self._count += 1
             # Everything below an article belongs to it.
@@ -144,7 +176,10 @@ class _Lines(HTMLParser):
         if self._aside:
             if tag == self._aside:
                 self._depth -= 1
-            if not self._depth or tag == "body":
+            if not self._depth:
+                self._aside = ""
+            elif tag == "body":
+                self.lost |= self._hidden
                 self._aside = ""
             return
         if tag in INLINE_TAGS:
@@ -162,6 +197,8 @@ class _Lines(HTMLParser):
 
     def close(self) -> None:
         super().close()
+        if self._aside:
+            self.lost |= self._hidden
         self._end_line()
 
 
@@ -182,13 +219,20 @@ def _upper_cluster(ratios: np.ndarray) -> np.ndarray:
     return smooth >= limit
 
 
+def _read(html: str, freed: frozenset[int] = frozenset()) -> _Lines:
+    page = _Lines(freed)
+    page.feed(html)
+    page.close()
+    return page
+
+
 def main_text(html: str | None) -> str:
     """Content of one page: its blocks in order, joined by one blank."""
     if not html:
         return ""
-    page = _Lines()
-    page.feed(html)
-    page.close()
+    page = _read(html)
+    if page.lost:
+        page = _read(html, frozenset(page.lost))
     if not page.lines:
         return ""
     chosen = _upper_cluster(np.array([len(text) / tags for _, text, tags in page.lines]))
