@@ -84,3 +84,39 @@ def runs(times: DataFrame) -> DataFrame:
         .withColumn("closed", F.col("station_last") > F.col("run_end"))
         .drop("anchor", "station_last")
     )
+
+
+def count_changes(times: DataFrame, count: str) -> DataFrame:
+    """Each report time but a station's first, with the change of ``count`` since the time before.
+
+    ``times`` has one row per station and report time. Times are compared
+    within a day; a day's first time is compared with the last one of the
+    station's previous day with reports, of which there is one row per day.
+    """
+    t = times.withColumn("day", F.to_date("last_reported"))
+    in_day = Window.partitionBy("station_id", "day").orderBy("last_reported")
+    within = t.select("station_id", "last_reported", count, F.lag(count).over(in_day).alias("before"))
+    days = t.groupBy("station_id", "day").agg(
+        F.min("last_reported").alias("last_reported"),
+        F.min_by(count, "last_reported").alias(count),
+        F.max_by(count, "last_reported").alias("closing"),
+    )
+    by_day = Window.partitionBy("station_id").orderBy("day")
+    across = days.select("station_id", "last_reported", count, F.lag("closing").over(by_day).alias("before"))
+    compared = within.union(across).where(F.col("before").isNotNull())
+    return compared.select("station_id", "last_reported", (F.col(count) - F.col("before")).alias("change"))
+
+
+def missing_hours(hours: DataFrame, end: Column) -> DataFrame:
+    """Maximal runs of hours without data per feed, from its first hour with data to before ``end``.
+
+    ``hours`` has the columns ``feed`` and ``hour``, repeats allowed. Each hour is
+    compared with the next one that has data, so hours without are never listed.
+    """
+    order = Window.partitionBy("feed").orderBy("hour")
+    seen = hours.where(F.col("hour") < end).distinct().withColumn("next", F.coalesce(F.lead("hour").over(order), end))
+    missing = F.timestamp_diff("HOUR", F.col("hour"), F.col("next")) - 1
+    hour = F.expr("INTERVAL 1 HOUR")
+    return seen.where(missing > 0).select(
+        "feed", (F.col("hour") + hour).alias("gap_start"), (F.col("next") - hour).alias("gap_end"), missing.alias("missing_hours")
+    )

@@ -4,12 +4,11 @@ A monthly snapshot lists every station of a bike-share system. Applying a
 snapshot appends a version for each station that is new, returned after a
 deletion, or changed, and a tombstone for each live station missing from it.
 
-Because the state a non-empty snapshot leaves behind depends only on that
-snapshot (a listed station is live with the listed attributes; an unlisted
-station is deleted or unknown), the versions a snapshot appends depend only on
-it and the previous non-empty snapshot of its system. The whole log is
-therefore one equi-join of each snapshot's listing with its predecessor's, with
-no loop over snapshots and no per-station state on the driver.
+What a non-empty snapshot says of a station depends only on that snapshot and
+the previous one of its system: the station is listed with attributes, or no
+longer listed. One equi-join of each listing with its predecessor's gives all
+these steps; put in order per station, each is compared with the one before.
+There is no loop over snapshots and no per-station state on the driver.
 """
 
 from __future__ import annotations
@@ -85,11 +84,13 @@ def flatten_station_info(docs: DataFrame) -> DataFrame:
     )
 
 
-def _latest_versions(log: DataFrame) -> DataFrame:
-    """Latest stored version per (system, station)."""
-    return log.groupBy("system_id", "station_id").agg(
+def _latest_versions(log: DataFrame, keys: list[str]) -> DataFrame:
+    """Latest stored version per key, with its load time."""
+    return log.groupBy(*keys).agg(
+        F.max("loaded_at").alias("loaded_at"),
         F.max_by(
             F.struct(
+                F.col("system_id"),
                 F.col("is_tombstone"),
                 F.struct(
                     F.col("station_code").alias("stationCode"),
@@ -109,9 +110,12 @@ def _latest_versions(log: DataFrame) -> DataFrame:
 def apply_snapshots(log: DataFrame, docs: DataFrame) -> DataFrame:
     """Versions appended when ``docs`` are applied to the change ``log``.
 
-    Snapshots apply per ``system_id`` in ``landed_at`` order (ties by file
-    path). Snapshots whose list is empty change nothing. Returns only the new
-    rows, in the change-log schema; the caller appends them.
+    Snapshots apply in ``landed_at`` order, each to its ``system_id``. Snapshots
+    whose list is empty change nothing. A station that several systems list has
+    one history: its latest version is what each listing is compared with, and it
+    has at most one version per landing time. Returns only the new rows, in the
+    change-log schema; the caller appends them. ``docs`` holds snapshots that were
+    not applied before and are newer than the log.
     """
     listings = snapshot_listings(docs)
 
@@ -126,7 +130,7 @@ def apply_snapshots(log: DataFrame, docs: DataFrame) -> DataFrame:
     )
     # The stored state acts as snapshot 0: stations whose latest version is live.
     base = (
-        _latest_versions(log)
+        _latest_versions(log, ["system_id", "station_id"])
         .where(~F.col("v.is_tombstone"))
         .select("system_id", "station_id", F.lit(0).alias("seq"), F.col("v.attrs").alias("attrs"))
     )
@@ -139,11 +143,31 @@ def apply_snapshots(log: DataFrame, docs: DataFrame) -> DataFrame:
     paired = cur.join(prev, ["system_id", "station_id", "seq"], "full_outer").join(
         snaps.select("system_id", "seq", "landed_at", "file_path"), ["system_id", "seq"], "inner"
     )
-    listed = F.col("attrs").isNotNull()
-    was_live = F.col("prev_attrs").isNotNull()
-    changed = listed & (~was_live | ~F.col("attrs").eqNullSafe(F.col("prev_attrs")))
-    tombstone = ~listed & was_live
-    out = paired.where(changed | tombstone)
+    # What each snapshot says of a station: listed with attributes, or no longer listed by that system.
+    seen = paired.select(
+        "station_id", "landed_at", F.struct(F.col("attrs").isNotNull().alias("listed"), "file_path", "system_id", "attrs").alias("e")
+    )
+    latest = _latest_versions(log, ["station_id"]).select(
+        "station_id", "loaded_at",
+        F.struct((~F.col("v.is_tombstone")).alias("listed"), F.lit(None).cast("string").alias("file_path"), "v.system_id", "v.attrs").alias("e"),
+    )
+    # Systems that land at the same time count as one step: a stored version beats a listing, a
+    # listing an absence, and a later file an earlier one.
+    steps = seen.union(latest).groupBy("station_id", "landed_at").agg(
+        F.max_by("e", F.struct(F.col("e.file_path").isNull(), "e.listed", "e.file_path")).alias("e")
+    )
+    by_time = Window.partitionBy("station_id").orderBy("landed_at")
+    earlier = by_time.rowsBetween(Window.unboundedPreceding, -1)
+    listed, system = F.col("e.listed"), F.col("e.system_id")
+    # Only the system that listed a station last can take it away.
+    lister = F.last(F.when(listed, system), ignorenulls=True).over(earlier)
+    told = steps.where(F.col("e").isNotNull()).withColumn("lister", lister).where(listed | F.col("lister").eqNullSafe(system))
+    told = told.withColumn("before", F.lag("e").over(by_time))
+    was_live = F.coalesce(F.col("before.listed"), F.lit(False))
+    changed = listed & (~was_live | ~F.col("e.attrs").eqNullSafe(F.col("before.attrs")))
+    tombstone = ~listed
+    out = told.where(F.col("e.file_path").isNotNull() & (changed | (tombstone & was_live))).select("station_id", "landed_at", "e.*")
+    listed, tombstone = F.col("listed"), ~F.col("listed")
     null_attr = F.lit(None)
     return out.select(
         "system_id",

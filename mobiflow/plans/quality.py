@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobiflow.functions.categories import LABELS
 from mobiflow.functions.times import to_local, utc_now
 from mobiflow.operators import quality as Q
 from mobiflow.operators import staging as S
 from mobiflow.operators.dimensions import dim_time
-from mobiflow.operators.disruptions import DAILY_COUNTER_NAMES
 from mobiflow.operators.station_history import dim_station
 from mobiflow.operators.stations import hourly_station_status
 from mobiflow.operators.weather import fct_hourly_weather
 from mobiflow.plans import inputs
 from mobiflow.plans.calendar import build_dim_calendar, holiday_table
 from mobiflow.plans.disruptions import build_fct_daily_transport_disruption, flagged as flagged_disruptions, stored_disruptions
+from mobiflow.plans.mart_checks import MART_CHECKS
 from mobiflow.plans.stations import STATION_CTE
 from mobiflow.plans.weather import build_fct_hourly_weather, classified_hours, current_hours, forecast_versions
 from mobiflow.session import checkpoint_root, configure_session, work_dir
@@ -80,7 +79,6 @@ def declared_suites(spark: SparkSession, root: str) -> list[tuple[str, DataFrame
         Q.expression("maintenance_not_negative", "num_bikes_in_maintenance >= 0", "warn"),
         Q.expression("utc_before_local", "last_reported < timestamp_cet_cest", "warn"),
     ]
-    counts = [c for c in DAILY_COUNTER_NAMES if c != "num_persistent_disruptions"]
     return [
         (
             "raw_station_status",
@@ -143,7 +141,7 @@ def declared_suites(spark: SparkSession, root: str) -> list[tuple[str, DataFrame
                 Q.not_null("station_id"),
                 Q.not_null("is_current"),
                 Q.not_null("is_deleted"),
-                Q.expression("valid_from_before_valid_to", "valid_from <= valid_to"),
+                Q.expression("valid_from_before_valid_to", "valid_from < valid_to"),
             ],
         ),
         ("int_station_status_flagged", flagged, within_capacity),
@@ -162,14 +160,7 @@ def declared_suites(spark: SparkSession, root: str) -> list[tuple[str, DataFrame
         (
             "fct_hourly_station_status",
             inputs.station_fact(spark, root, hist=history),
-            [
-                Q.not_null("station_id"),
-                Q.unique_combination(["station_id", "last_reported_hourly_utc"]),
-                Q.unique_combination(["station_id", "last_reported_hourly_cet"], "warn"),
-                Q.in_range("last_reported_hour_cet", 0, 23),
-                Q.in_range("avg_num_bikes_available", 0, 1000),
-                Q.in_range("avg_num_docks_available", 0, 1000),
-            ],
+            MART_CHECKS["fct_hourly_station_status"],
         ),
         (
             "int_hourly_weather_flagged",
@@ -184,15 +175,7 @@ def declared_suites(spark: SparkSession, root: str) -> list[tuple[str, DataFrame
         (
             "fct_hourly_weather",
             fct_hourly_weather(classified),
-            [
-                Q.not_null("timestamp_utc"),
-                Q.not_null("timestamp_cet"),
-                Q.unique("timestamp_utc"),
-                Q.in_range("hour_cet", 0, 23),
-                Q.in_range("precipitation_probability", 0, 1),
-                Q.expression("utc_before_local", "timestamp_utc < timestamp_cet"),
-                *[Q.accepted_values(col, values) for col, values in LABELS.items()],
-            ],
+            MART_CHECKS["fct_hourly_weather"],
         ),
         (
             "int_transport_disruption_flagged",
@@ -207,36 +190,17 @@ def declared_suites(spark: SparkSession, root: str) -> list[tuple[str, DataFrame
         (
             "fct_daily_transport_disruption",
             daily_disruptions,
-            [Q.not_null("date_cet"), Q.unique("date_cet"), *[Q.in_range(c, 0, None) for c in counts]],
+            MART_CHECKS["fct_daily_transport_disruption"],
         ),
         (
             "dim_station",
             dim_station(history),
-            [
-                Q.not_null("station_id"),
-                Q.in_range("latitude", -90, 90),
-                Q.in_range("longitude", -180, 180),
-                Q.in_range("capacity", 0, 1000),
-                Q.not_null("is_current"),
-                Q.not_null("is_deleted"),
-                Q.expression("valid_from_before_valid_to", "valid_from <= valid_to"),
-                Q.one_current("station_id"),
-            ],
+            MART_CHECKS["dim_station"],
         ),
         (
             "dim_calendar",
             build_dim_calendar(spark, root),
-            [
-                Q.not_null("date_of_day"),
-                Q.unique("date_of_day"),
-                Q.not_null("year"),
-                Q.not_null("weekday_name_en"),
-                Q.not_null("is_weekend"),
-                Q.not_null("is_holiday"),
-                Q.in_range("iso_day_of_week", 1, 7),
-                Q.in_range("month_number", 1, 12),
-                Q.in_range("quarter_number", 1, 4),
-            ],
+            MART_CHECKS["dim_calendar"],
         ),
         ("dim_time", dim_time(spark), [Q.not_null("hour_number"), Q.unique("hour_number")]),
         ("raw_french_holidays", holidays, [Q.not_null("date"), Q.unique("date")]),

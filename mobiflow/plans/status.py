@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mobiflow.config import DATA_NOW, LOOKBACK
 from mobiflow.functions.times import floor_hour, hour_start, ntz, utc_now
-from mobiflow.operators.sequences import runs, state_per_time
+from mobiflow.operators.sequences import count_changes, missing_hours, runs, state_per_time
 from mobiflow.operators.stations import (
     EPOCH,
     RAW_STATUS_COLUMNS as REPORT_COLUMNS,
@@ -21,7 +21,7 @@ from mobiflow.operators.status_feed import RAW_STATUS_COLUMNS, feed_health, flat
 from mobiflow.plans.loads import load_status, read_back
 from mobiflow.plans import inputs
 from mobiflow.session import configure_session, work_dir
-from mobiflow.sources.sinks import overwrite_partitions, reload_partition
+from mobiflow.sources.sinks import overwrite_partitions, reload_partition, replace_table
 from mobiflow.sources.tables import read_table
 
 MESSAGE_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_timestamp", "value"]
@@ -141,27 +141,61 @@ def late_report_volume(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def dedupe_steps(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Drop superseded load runs, then exact repeated rows.
+def store_deduplicated(reports: DataFrame, table: str) -> dict[str, int]:
+    """Write the reports without superseded load runs and exact repeats to ``table``.
 
-    Returns the surviving rows and a small frame with the rows each step
-    removed. The distinct step aggregates partially before its shuffle, so
-    rows repeated many times collapse on the executor that read them.
+    Returns the rows that each step removed, counted while the rows pass by. The
+    distinct step aggregates partially before its shuffle, so rows repeated many
+    times collapse on the executor that read them.
     """
-    step1 = latest_load_rows(reports)
-    step2 = step1.distinct()
-    counts = (
-        reports.select(F.lit("input").alias("step"), F.count(F.lit(1)).alias("rows"))
-        .union(step1.select(F.lit("latest_load_run"), F.count(F.lit(1))))
-        .union(step2.select(F.lit("exact_repeats"), F.count(F.lit(1))))
-    )
-    return step2, counts
+    read, current, kept = (Observation(name) for name in ("read", "current", "kept"))
+    rows = F.count(F.lit(1)).alias("rows")
+    step1 = latest_load_rows(reports.observe(read, rows)).select(*reports.columns).observe(current, rows)
+    replace_table(step1.distinct().observe(kept, rows), table)
+    counts = [seen.get["rows"] for seen in (read, current, kept)]
+    return {"superseded_load_runs": counts[0] - counts[1], "exact_repeats": counts[1] - counts[2]}
 
 
 def dedupe_status_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Raw status rows without superseded load runs and without exact repeats."""
-    kept, _ = dedupe_steps(inputs.status_reports(spark, root))
-    return kept.select(*REPORT_COLUMNS)
+    """Raw status rows without superseded load runs and without exact repeats.
+
+    The rows removed by each step are stored next to the table.
+    """
+    path = work_dir(spark, "deduplicated_status")
+    removed = store_deduplicated(inputs.status_reports(spark, root), f"{path}/reports")
+    counts = spark.createDataFrame(list(removed.items()), "step string, removed_rows bigint")
+    replace_table(counts.coalesce(1), f"{path}/removed_rows")
+    return spark.read.parquet(f"{path}/reports").select(*REPORT_COLUMNS)
+
+
+def station_bike_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Bikes taken from and returned to each station per UTC hour, from changes between its reports."""
+    bikes = F.col("num_bikes_available")
+    cur = without_epoch(current_reports(inputs.status_reports(spark, root))).where(bikes >= 0)
+    times = cur.groupBy("station_id", "last_reported").agg(F.max(bikes).alias("bikes"))
+    change = F.col("change")
+    return count_changes(times, "bikes").groupBy("station_id", floor_hour("last_reported").alias("hour_utc")).agg(
+        F.count(F.lit(1)).alias("comparisons"),
+        F.sum(F.greatest(-change, F.lit(0))).cast("long").alias("bikes_taken"),
+        F.sum(F.greatest(change, F.lit(0))).cast("long").alias("bikes_returned"),
+    )
+
+
+def feed_gaps(spark: SparkSession, root: str, now: datetime = DATA_NOW) -> DataFrame:
+    """The stretches of hours in which a feed brought nothing usable: what to backfill."""
+    configure_session(spark)
+    usable = {
+        "weather": ("weather_responses", F.col("hourly").isNotNull()),
+        "disruptions": ("disruption_docs", F.col("disruptions").isNotNull()),
+        "air_quality": ("aq_responses", F.col("http_status") == 200),
+    }
+    hours = read_table(spark, root, "station_reports", STATUS_PARTITIONS).distinct().select(
+        F.lit("station_status").alias("feed"), hour_start("ingestion_date", "ingestion_hour").alias("hour")
+    )
+    for feed, (table, condition) in usable.items():
+        rows = read_table(spark, root, table).where(condition)
+        hours = hours.union(rows.select(F.lit(feed), floor_hour("fetched_at")))
+    return missing_hours(hours, floor_hour(ntz(now)))
 
 
 def latest_station_status(spark: SparkSession, root: str, now: datetime = DATA_NOW) -> DataFrame:

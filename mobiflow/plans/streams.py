@@ -22,6 +22,7 @@ from mobiflow.sources.tables import read_table
 from mobiflow.streaming import loads
 from mobiflow.streaming import publish as publish_streams
 from mobiflow.streaming import status as status_streams
+from mobiflow.streaming.alerts import station_alert_stream
 from mobiflow.streaming.sources import MESSAGE_COLUMNS, parquet_files, table_stream
 
 
@@ -67,6 +68,15 @@ def stream_status_to_raw_table(spark: SparkSession, root: str) -> DataFrame:
     return read_raw_status(spark, table)
 
 
+def stream_station_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts for stations that ran out of bikes or docks, closed or recovered, over the whole topic."""
+    configure_session(spark)
+    table, checkpoint = work_dir(spark, "station_alerts"), work_dir(spark, "checkpoint_alerts")
+    messages = table_stream(spark, root, "status_messages", MESSAGE_COLUMNS)
+    run_twice(lambda: station_alert_stream(messages, table, checkpoint))
+    return spark.read.parquet(table)
+
+
 def stream_hourly_station_status(spark: SparkSession, root: str) -> DataFrame:
     """Per-station UTC-hour aggregates kept up to date as load runs stream in."""
     configure_session(spark)

@@ -119,3 +119,37 @@ def test_dimension_has_one_current_row_per_station(spark, data_dir):
     assert plans.check_station_one_current(spark, root).count() == 0
     dim = plans.build_dim_station(spark, root)
     assert dim.where(F.col("valid_to").isNotNull() & (F.col("valid_from") >= F.col("valid_to"))).count() == 0
+
+
+def test_station_of_two_systems_has_one_history(spark):
+    """Both systems list station "shared"; their October files land in the same second."""
+    def doc(system, month, *stations):
+        listed = [(i, None, n, 1.0, 2.0, cap, None, None) for i, n, cap in stations]
+        return (f"{system}/{month}", system, datetime(2025, month, 1, 6), (listed,), None)
+
+    info = "array<struct<station_id:string,stationCode:string,name:string,lat:double,lon:double,capacity:int,station_opening_hours:string,rental_methods:array<string>>>"
+    docs = spark.createDataFrame(
+        [
+            doc("a", 9, ("shared", "S", 10), ("own", "O", 5)),
+            doc("b", 10, ("shared", "S", 10), ("other", "X", 7)),
+            doc("a", 10, ("shared", "S", 20), ("own", "O", 5)),
+            doc("a", 11, ("own", "O", 5)),
+            doc("b", 11, ("shared", "S", 20), ("other", "X", 7)),
+            doc("b", 12, ("other", "X", 7)),
+        ],
+        f"file_path string, system_id string, landed_at timestamp_ntz, data struct<stations:{info}>, stations {info}",
+    )
+    log = build_change_log(docs)
+    versions = [(r["loaded_at"].month, r["capacity"], r["is_tombstone"]) for r in log.where("station_id = 'shared'").orderBy("loaded_at").collect()]
+    assert versions == [(9, 10, False), (11, 20, False), (12, None, True)]
+    history = station_history(log)
+    assert history.where("valid_from >= valid_to").count() == 0
+    assert history.groupBy("station_id", "valid_from").count().where("count > 1").count() == 0
+
+    # Applied file by file to the stored log, the same versions come out.
+    stored = None
+    for month in (9, 10, 11, 12):
+        part = docs.where(F.month("landed_at") == month)
+        new = build_change_log(part) if stored is None else apply_snapshots(stored, part)
+        stored = (new if stored is None else stored.union(new)).checkpoint()
+    assert sorted(map(str, stored.collect())) == sorted(map(str, log.collect()))
