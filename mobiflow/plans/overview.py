@@ -85,12 +85,13 @@ def correlations(rows: DataFrame, metrics: list[str]) -> DataFrame:
     found = []
     for i, (a, b) in enumerate(combinations(sorted(metrics), 2)):
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        varies = [F.min(F.when(both, F.col(c))) < F.max(F.when(both, F.col(c))) for c in (a, b)]
-        value = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr(F.col(a).cast("double"), F.col(b).cast("double"))))
+        x, y = (F.when(both, F.col(c).cast("double")) for c in (a, b))
+        varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        value = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
         found.append(
             F.struct(
                 F.lit(a).alias("metric_a"), F.lit(b).alias("metric_b"), F.count_if(both).alias("hours"),
-                F.when(varies[0] & varies[1], value).alias("correlation"),
+                F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value))).alias("correlation"),
             ).alias(f"pair_{i}")
         )
     one = rows.agg(*found)

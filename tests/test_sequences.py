@@ -1,12 +1,14 @@
 """Runs split by day and stitched across midnight against one ordered pass per station."""
 
+import random
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from mobiflow.operators.sequences import runs, state_per_time
-from mobiflow.operators.stations import current_reports, without_epoch
+from mobiflow.operators.sequences import count_changes, missing_hours, runs, state_per_time
+from mobiflow.operators.stations import current_reports, latest_load_rows, without_epoch
+from mobiflow.plans import inputs, status
 
 
 def _single_pass(times_rows):
@@ -52,3 +54,42 @@ def test_runs_on_station_reports(spark, data_dir, folder):
     times = state_per_time(reports, out, all_rows=False)
     expected = _single_pass([tuple(r) for r in times.select("station_id", "last_reported", "in_state", "rows").collect()])
     assert _as_set(runs(times)) == expected
+
+
+def test_changes_and_gaps_match_an_ordered_pass(spark):
+    """Times across midnight, days without reports, and feeds with a gap at the end or none."""
+    draw = random.Random(8)
+    start = datetime(2025, 10, 1, 22)
+    times = {(s, start + timedelta(minutes=draw.randrange(6000))): draw.randrange(20) for s in "ab" for _ in range(80)} | {("c", start): 4}
+    rows = [(s, t, n) for (s, t), n in times.items()]
+    found = count_changes(spark.createDataFrame(rows, "station_id string, last_reported timestamp_ntz, bikes int"), "bikes").collect()
+    rows.sort()
+    expected = {(b[0], b[1], b[2] - a[2]) for a, b in zip(rows, rows[1:]) if a[0] == b[0]}
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+
+    hour = timedelta(hours=1)
+    seen = [("x", start + i * hour) for i in (0, 1, 1, 4, 5, 9)] + [("y", start + i * hour) for i in range(12)] + [("z", start + 20 * hour)]
+    gaps = missing_hours(spark.createDataFrame(seen, "feed string, hour timestamp_ntz"), F.lit(start + 12 * hour).cast("timestamp_ntz"))
+    assert {tuple(r) for r in gaps.collect()} == {
+        ("x", start + 2 * hour, start + 3 * hour, 2), ("x", start + 6 * hour, start + 8 * hour, 3), ("x", start + 10 * hour, start + 11 * hour, 2),
+    }
+
+
+def test_turnover_accounts_for_every_bike(spark, data_dir):
+    """First count + returned - taken = last count, also for the station with a tenth of all rows."""
+    root = f"{data_dir}/sf0.01"
+    totals = status.station_bike_turnover(spark, root).groupBy("station_id").agg(F.sum(F.col("bikes_returned") - F.col("bikes_taken")).alias("net"))
+    cur = without_epoch(current_reports(inputs.status_reports(spark, root))).where("num_bikes_available >= 0")
+    times = cur.groupBy("station_id", "last_reported").agg(F.max("num_bikes_available").alias("n"))
+    ends = times.groupBy("station_id").agg((F.max_by("n", "last_reported") - F.min_by("n", "last_reported")).alias("moved"))
+    joined = ends.join(totals, "station_id").collect()
+    assert "990000001" in {r["station_id"] for r in joined}
+    assert all(r["net"] == r["moved"] for r in joined)
+
+
+def test_deduplication_counts_removed_rows(spark, data_dir, tmp_path):
+    reports = inputs.status_reports(spark, f"{data_dir}/sf0.01")
+    removed = status.store_deduplicated(reports, str(tmp_path / "reports"))
+    current = latest_load_rows(reports)
+    assert removed == {"superseded_load_runs": reports.count() - current.count(), "exact_repeats": current.count() - current.distinct().count()}
+    assert sum(removed.values()) > 0
