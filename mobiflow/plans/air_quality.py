@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobiflow.operators.air_quality import MEASUREMENT_COLUMNS, active_sensors, flatten_air_quality, latest_measurements
-from mobiflow.plans.loads import land_run_hours, read_back, upsert_measurements
+from mobiflow.plans.loads import land_run_hours, read_back, upsert_measurements, with_run_hour
 from mobiflow.plans.weather import CLASSIFIED_HOURS_CTE, classified_hours
 from mobiflow.session import configure_session, work_dir
 from mobiflow.sources.tables import read_table
@@ -38,19 +38,16 @@ INGEST_COLUMNS = [
 def ingest_air_quality(spark: SparkSession, root: str) -> DataFrame:
     """Measurements landed under the run hour of their fetch, each run hour replaced."""
     table = work_dir(spark, "landed_air_quality")
-    rows = measurement_rows(spark, root).withColumns(
-        {"run_date": F.to_date("fetched_at"), "run_hour": F.hour("fetched_at")}
-    )
-    land_run_hours(rows, table, ["run_date", "run_hour"])
+    rows = with_run_hour(measurement_rows(spark, root))
+    land_run_hours(rows, table, read_table(spark, root, "aq_responses", ["fetched_at"]))
     return read_back(spark, table, rows, INGEST_COLUMNS)
 
 
 def load_air_quality(spark: SparkSession, root: str) -> DataFrame:
-    """The air-quality table after upserting by sensor and time (twice: the rerun changes nothing)."""
+    """The air-quality table after upserting by sensor and time over the lookback window."""
     table, state = work_dir(spark, "raw_air_quality"), work_dir(spark, "load_state")
     rows = measurements(spark, root)
-    for _ in range(2):
-        upsert_measurements(spark, rows, table, state, work_dir(spark, "staging"))
+    upsert_measurements(spark, rows, table, state, work_dir(spark, "staging"))
     return read_back(spark, table, rows, MEASUREMENT_COLUMNS)
 
 

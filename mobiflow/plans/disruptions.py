@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from mobiflow.operators.disruptions import (
 )
 from mobiflow.plans.loads import insert_new_keys
 from mobiflow.session import configure_session, work_dir
+from mobiflow.sources.sinks import append_table, replace_table
 from mobiflow.sources.tables import read_table
 
 DOC_COLUMNS = ["file_path", "fetched_at", "disruptions"]
@@ -41,37 +42,35 @@ def stored_disruptions(spark: SparkSession, root: str, keep_lines: bool = False)
 def load_disruptions_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Each event once, as first sighted; later edits are ignored.
 
-    The load is insert-only by event id: it runs twice over the same
-    documents, and the second run adds nothing.
+    The load is insert-only by event id, so loading documents again adds nothing.
     """
     table = work_dir(spark, "raw_transport_disruption")
     rows = stored_disruptions(spark, root).select(*LOADED_COLUMNS)
-    for _ in range(2):
-        insert_new_keys(spark, rows, table, ["event_id"], work_dir(spark, "staging"))
+    insert_new_keys(spark, rows, table, ["event_id"], work_dir(spark, "staging"))
     return spark.read.parquet(table).select(*LOADED_COLUMNS)
 
 
-def backfill_range(
-    spark: SparkSession, root: str, start: date = date(2025, 10, 1), end: date = date(2025, 10, 7)
-) -> DataFrame:
-    """Rows a backfill of fetch dates ``start``..``end`` (both included) inserts.
+def backfill_range(spark: SparkSession, docs: DataFrame, table: str, start: date, end: date) -> DataFrame:
+    """Insert the events first seen in documents fetched from ``start`` to ``end``, both included; the inserted rows.
 
-    Only the documents of the range are read; events already stored from
-    earlier documents are not inserted again.
+    Only the documents of the range are read. Events that ``table`` holds already stay as they are.
     """
-    docs = _docs(spark, root)
-    day = F.to_date("fetched_at")
-    in_range = docs.where((F.col("fetched_at") >= ntz(datetime.combine(start, datetime.min.time())))
-                          & (day <= F.lit(end)))
-    before = docs.where(F.col("fetched_at") < ntz(datetime.combine(start, datetime.min.time())))
-    existing = first_sightings(flatten_disruptions(before)).select("event_id")
-    batch = first_sightings(flatten_disruptions(in_range))
-    return unseen_events(batch, existing).select(*LOADED_COLUMNS)
-
-
-def backfill_disruptions(spark: SparkSession, root: str) -> DataFrame:
-    """Backfill of the first week of October 2025."""
-    return backfill_range(spark, root)
+    first, after = (ntz(datetime.combine(day, time())) for day in (start, end + timedelta(days=1)))
+    batch = first_sightings(flatten_disruptions(docs.where((F.col("fetched_at") >= first) & (F.col("fetched_at") < after))))
+    new = work_dir(spark, "backfilled")
+    replace_table(unseen_events(batch, spark.read.parquet(table)).select(*LOADED_COLUMNS), new)
+    append_table(spark.read.parquet(new), table)
+    return spark.read.parquet(new)
+
+
+def backfill_disruptions(
+    spark: SparkSession, root: str, start: date = date(2025, 10, 1), end: date = date(2025, 10, 7)
+) -> DataFrame:
+    """Backfill of the first week of October 2025 into a table loaded from all earlier documents."""
+    docs, table = _docs(spark, root), work_dir(spark, "raw_transport_disruption")
+    earlier = docs.where(F.col("fetched_at") < ntz(datetime.combine(start, time())))
+    replace_table(first_sightings(flatten_disruptions(earlier)).select(*LOADED_COLUMNS), table)
+    return backfill_range(spark, docs, table, start, end)
 
 
 def flagged(spark: SparkSession, root: str, now: datetime = DATA_NOW, tz: str = LOCAL_TZ) -> DataFrame:

@@ -9,14 +9,14 @@ leaves the table unchanged.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobiflow.config import DATA_NOW, HOLIDAY_MIN_YEAR
-from mobiflow.operators.incremental import advance_checkpoint
-from mobiflow.sources.sinks import append_table, overwrite_partitions, path_exists, replace_table, upsert_by_key
+from mobiflow.config import DATA_NOW, HOLIDAY_MIN_YEAR, LOOKBACK
+from mobiflow.operators.incremental import CHECKPOINT_SCHEMA, advance_checkpoint, rows_in_lookback
+from mobiflow.sources.sinks import append_table, path_exists, read_parquet_or_empty, replace_owned_partitions, replace_table, upsert_by_key
 from mobiflow.sources.landed import land_holidays_by_year, read_holiday_years
 
 
@@ -37,28 +37,39 @@ def append_versions(spark: SparkSession, rows: DataFrame, table: str, keys: list
     insert_new_keys(spark, rows, table, keys, staging)
 
 
-def land_run_hours(rows: DataFrame, table: str, partition_by: list[str]) -> None:
-    """Replace each run-hour partition present in ``rows``; other hours stay."""
-    overwrite_partitions(rows, table, partition_by)
+def with_run_hour(responses: DataFrame) -> DataFrame:
+    """Responses with the UTC date and hour of their fetch, under which a run lands its rows."""
+    return responses.withColumns({"run_date": F.to_date("fetched_at"), "run_hour": F.hour("fetched_at")})
+
+
+def land_run_hours(rows: DataFrame, table: str, responses: DataFrame) -> None:
+    """Replace the partition of each run hour that ``responses`` covers, also where no rows are left; other hours stay."""
+    replace_owned_partitions(rows.sparkSession, rows, table, ["run_date", "run_hour"], with_run_hour(responses))
 
 
 def load_status(
-    spark: SparkSession, rows: DataFrame, rejected: DataFrame, table: str, rejected_path: str, state: str
+    spark: SparkSession, rows: DataFrame, arrivals: DataFrame, rejected: DataFrame, table: str, rejected_path: str, state: str
 ) -> None:
-    """Replace each arrival-hour partition, list the messages that were skipped, store the checkpoint.
+    """Replace each arrival-hour partition in ``arrivals``, list the messages that were skipped, store the checkpoint.
 
     The status checkpoint is the newest report time, not capped at now.
     """
-    overwrite_partitions(rows, table, ["ingestion_date", "ingestion_hour"])
+    replace_owned_partitions(spark, rows, table, ["ingestion_date", "ingestion_hour"], arrivals)
     append_table(rejected, rejected_path)
     if path_exists(spark, table):
         advance_checkpoint(spark, state, "raw_station_status", spark.read.parquet(table), "last_reported", now=None)
 
 
 def upsert_measurements(
-    spark: SparkSession, rows: DataFrame, table: str, state: str, staging: str, now: datetime = DATA_NOW
+    spark: SparkSession, rows: DataFrame, table: str, state: str, staging: str, now: datetime = DATA_NOW, lookback: timedelta = LOOKBACK
 ) -> None:
-    """Upsert air-quality rows by sensor and time, then store the checkpoint capped at now."""
+    """Upsert air-quality rows by sensor and time, then store the checkpoint capped at now.
+
+    Rows from ``lookback`` before the stored checkpoint on are taken again, as
+    some sensors report late; a first load takes all.
+    """
+    known = read_parquet_or_empty(spark, state, CHECKPOINT_SCHEMA).where(F.col("table_name") == "raw_air_quality").first()
+    rows = rows_in_lookback(rows, "timestamp", known["last_loaded_at"] if known else None, lookback=lookback)
     rows = rows.withColumn("day", F.to_date("timestamp"))
     upsert_by_key(spark, rows, table, ["sensor_id", "timestamp"], ["day"], staging)
     advance_checkpoint(spark, state, "raw_air_quality", rows, "timestamp", now=now)

@@ -70,15 +70,6 @@ def declared_suites(spark: SparkSession, root: str) -> list[tuple[str, DataFrame
     history = inputs.history(spark, root, station_log)
     flagged = inputs.flagged(spark, root, history)
     hourly = hourly_station_status(flagged).withColumn("last_reported_hourly_cet", to_local("last_reported_hourly_utc"))
-    within_capacity = [
-        Q.not_null("station_id"),
-        Q.not_null("is_full"),
-        Q.not_null("is_empty"),
-        Q.expression("bikes_within_capacity", "num_bikes_available <= station_capacity", "warn"),
-        Q.expression("docks_within_capacity", "num_docks_available <= station_capacity", "warn"),
-        Q.expression("maintenance_not_negative", "num_bikes_in_maintenance >= 0", "warn"),
-        Q.expression("utc_before_local", "last_reported < timestamp_cet_cest", "warn"),
-    ]
     return [
         (
             "raw_station_status",
@@ -144,17 +135,13 @@ def declared_suites(spark: SparkSession, root: str) -> list[tuple[str, DataFrame
                 Q.expression("valid_from_before_valid_to", "valid_from < valid_to"),
             ],
         ),
-        ("int_station_status_flagged", flagged, within_capacity),
+        ("int_station_status_flagged", flagged, MART_CHECKS["flagged_station_reports"]),
         (
             "int_station_status_aggregated",
             hourly,
             [
-                Q.not_null("station_id"),
-                Q.unique_combination(["station_id", "last_reported_hourly_utc"]),
+                *MART_CHECKS["hourly_station_status"],
                 Q.expression("utc_before_local", "last_reported_hourly_utc < last_reported_hourly_cet", "warn"),
-                Q.expression("mean_bikes_within_capacity", "avg_num_bikes_available <= capacity", "warn"),
-                Q.expression("mean_docks_within_capacity", "avg_num_docks_available <= capacity", "warn"),
-                Q.expression("maintenance_not_negative", "avg_num_bikes_in_maintenance >= 0", "warn"),
             ],
         ),
         (

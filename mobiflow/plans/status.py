@@ -56,6 +56,7 @@ def load_station_status_hour(spark: SparkSession, root: str) -> DataFrame:
     load_status(
         spark,
         rows,
+        messages.select(F.to_date("kafka_timestamp").alias("ingestion_date"), F.hour("kafka_timestamp").alias("ingestion_hour")),
         invalid_messages(messages),
         table,
         work_dir(spark, "raw_station_status_rejected"),
@@ -86,7 +87,7 @@ def status_feed_health(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_checkpoints(spark: SparkSession, root: str, now: datetime = DATA_NOW) -> DataFrame:
-    """The checkpoint each raw table stores after loading all input."""
+    """The checkpoint each raw table stores after loading all input: one stored row per table."""
     from mobiflow.plans.air_quality import measurements
     from mobiflow.plans.weather import current_hours, forecast_versions
 
@@ -101,10 +102,10 @@ def load_checkpoints(spark: SparkSession, root: str, now: datetime = DATA_NOW) -
     out = marks[0]
     for m in marks[1:]:
         out = out.union(m)
-    return out.where(F.col("m").isNotNull()).select(
-        "table_name",
-        F.when(F.col("capped"), F.least(F.col("m"), cap)).otherwise(F.col("m")).alias("last_loaded_at"),
-    )
+    state = work_dir(spark, "load_state")
+    last = F.when(F.col("capped"), F.least(F.col("m"), cap)).otherwise(F.col("m"))
+    replace_table(out.where(F.col("m").isNotNull()).select("table_name", last.alias("last_loaded_at")).coalesce(1), state)
+    return spark.read.parquet(state)
 
 
 def load_stats_status(spark: SparkSession, root: str) -> DataFrame:

@@ -48,19 +48,18 @@ def ingest_current_weather(spark: SparkSession, root: str) -> DataFrame:
     """The landed weather table: each run hour's partition replaced by that run's row."""
     table = work_dir(spark, "landed_weather")
     rows = current_hours(spark, root)
-    land_run_hours(rows, table, ["run_date", "run_hour"])
+    land_run_hours(rows, table, _responses(spark, root))
     return read_back(spark, table, rows, CURRENT_COLUMNS)
 
 
 def load_weather_forecast(spark: SparkSession, root: str, now: datetime = DATA_NOW) -> DataFrame:
-    """The raw forecast table after appending every version (twice: the rerun adds nothing).
+    """The raw forecast table after appending every version that it did not hold.
 
     The forecast checkpoint is the newest forecast hour, capped at now.
     """
     table, state = work_dir(spark, "raw_weather_forecast"), work_dir(spark, "load_state")
     rows = forecast_versions(spark, root)
-    for _ in range(2):
-        append_versions(spark, rows, table, ["forecast_fetched_at", "time"], work_dir(spark, "staging"))
+    append_versions(spark, rows, table, ["forecast_fetched_at", "time"], work_dir(spark, "staging"))
     stored = read_back(spark, table, rows, FORECAST_COLUMNS)
     advance_checkpoint(spark, state, "raw_weather_forecast", stored, "time", now=now)
     return stored

@@ -39,6 +39,20 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     _partitioned_writer(df, "overwrite", partition_by).option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
+def replace_owned_partitions(
+    spark: SparkSession, rows: DataFrame, path: str, partition_by: list[str], owned: DataFrame
+) -> None:
+    """Replace every partition listed in ``owned``; those that ``rows`` no longer has are cleared."""
+    gone = []
+    if path_exists(spark, path):
+        stored = spark.read.parquet(path).select(*partition_by).distinct()
+        lost = stored.join(owned.select(*partition_by), partition_by, "left_semi")
+        gone = lost.join(rows.select(*partition_by), partition_by, "left_anti").collect()
+    overwrite_partitions(rows, path, partition_by)
+    for partition in gone:
+        reload_partition(spark, rows.limit(0), path, partition.asDict())
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a Parquet table, or an empty frame of ``schema`` when it does not exist yet."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -91,12 +105,3 @@ def reload_partition(spark: SparkSession, rows: DataFrame, path: str, partition:
     target = f"{path.rstrip('/')}/{sub}"
     data_cols = [c for c in rows.columns if c not in partition]
     rows.select(*data_cols).write.mode("overwrite").parquet(target)
-
-
-def with_observed_counts(df: DataFrame, name: str, **metrics) -> DataFrame:
-    """Attach named row metrics that are filled in when the plan runs once."""
-    from pyspark.sql import Observation
-
-    obs = Observation(name)
-    exprs = [F.count(F.lit(1)).alias("rows")] + [m.alias(k) for k, m in metrics.items()]
-    return df.observe(obs, *exprs), obs

@@ -12,6 +12,7 @@ from mobiflow.operators.station_history import (
     empty_change_log,
     station_history,
 )
+from mobiflow.plans import builds
 from mobiflow.plans import stations as plans
 
 DOC_SCHEMA = (
@@ -116,7 +117,7 @@ def test_last_element_wins_and_null_ids_are_left_out(spark):
 
 def test_dimension_has_one_current_row_per_station(spark, data_dir):
     root = f"{data_dir}/sf0.01"
-    assert plans.check_station_one_current(spark, root).count() == 0
+    assert builds.check_station_one_current(spark, root).count() == 0
     dim = plans.build_dim_station(spark, root)
     assert dim.where(F.col("valid_to").isNotNull() & (F.col("valid_from") >= F.col("valid_to"))).count() == 0
 
