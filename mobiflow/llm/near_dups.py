@@ -290,14 +290,16 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, shingle_words: in
             .select(F.col("doc_id").alias("id"), "text").mapInArrow(_fine_sketches(shingle_words), "id long, sketch array<long>"),
             "sketches",
         )
-        rest = stored(rest.join(fine, "id"), "rest")
+        rest = stored(rest.join(fine, "id").join(firsts.select("id", "bands"), "id"), "rest")
         left, right = (
-            rest.select("bucket", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "component_id", "sketch")]) for side in "lr"
+            rest.select("bucket", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "component_id", "sketch", "bands")]) for side in "lr"
         )
+        # A pair that shares several buckets is taken in one of them.
+        once = F.col("bucket") == F.array_min(F.array_intersect("l_bands", "r_bands"))
         pairs = (
-            left.join(right, "bucket").where("l_component_id <> r_component_id AND l_id < r_id")
-            .where(_likely("l_sketch", "r_sketch", similarity, FINE))
-            .select(F.col("l_id").alias("hub"), F.col("r_id").alias("id")).distinct()
+            left.join(right, "bucket")
+            .where(F.expr("l_component_id <> r_component_id AND l_id < r_id") & _likely("l_sketch", "r_sketch", similarity, FINE) & once)
+            .select(F.col("l_id").alias("hub"), F.col("r_id").alias("id"))
         )
         more = stored(confirmed_links(pairs, texts, similarity, shingle_words), "more")
         if not more.isEmpty():
