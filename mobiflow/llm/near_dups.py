@@ -216,7 +216,7 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, similarity: float, size:
     # Stored on its own, so that the join can split a hub with very many partners.
     busy = stored(pairs.groupBy("hub").agg(F.ceil(F.count("*") / CHUNK).alias("chunks")).where("chunks > 1"), "busy")
     dealt = pairs.join(busy, "hub", "left").withColumn("chunk", F.pmod(F.xxhash64("id"), F.coalesce("chunks", F.lit(1))))
-    dealt = dealt.select("hub", "chunk", "id")
+    dealt = stored(dealt.select("hub", "chunk", "id"), "dealt")
     members = dealt.withColumn("is_hub", F.lit(False))
     hubs = dealt.select("hub", "chunk").distinct().select("hub", "chunk", F.col("hub").alias("id"), F.lit(True).alias("is_hub"))
     rows = members.unionByName(hubs).join(texts.select(F.col("doc_id").alias("id"), "text"), "id")

@@ -308,3 +308,26 @@ def test_learned_quality_ranks_held_out_documents(spark, data_dir, docs):
     right = sum((r.score >= 0.3) == (r.quality == 1) for r in scored)
     assert right >= 0.9 * len(scored)
     assert score_quality(docs, fit_quality_model(docs, labels.where("doc_id = -1"))).count() == docs.count()
+
+
+def test_articles_inside_marked_elements_and_compound_names():
+    """Comments and teasers written as articles, an advert that is never closed, and names of several words."""
+    comments = "<section class='comments'><article>First!</article></section><aside><article>Teaser</article></aside>"
+    assert main_text(f"<body><article><p>The article itself</p></article>{comments}</body>") == "The article itself"
+    assert main_text("<body><div class='ad'>Buy<article><p>The article itself</p></article></body>") == "The article itself"
+    kept = "<div class='search-results share-prices'>Prices fell</div><div class='share-buttons'>Post this</div>"
+    assert main_text(f"<body><article><p>One</p>{kept}</article></body>") == "One Prices fell"
+
+
+def test_clusters_decide_on_pages_without_articles():
+    links = "".join(f"<li><a href=/{i}>{i}</a></li>" for i in range(12))
+    body = "".join(f"<p>{'a long sentence of the story ' * 8}{i}.</p>" for i in range(5))
+    found = main_text(f"<body><div><ul>{links}</ul></div><div>{body}</div><div><ul>{links}</ul></div></body>")
+    assert found.startswith("a long sentence") and found.endswith("4.")
+
+
+def test_last_documents_stay_in_the_last_shard(spark):
+    """One tiny document after very large ones must not open a shard of its own."""
+    rows = [(i, "x" * 2_000_000) for i in range(40)] + [(99, None)]
+    shards = [r["shard"] for r in assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 40).collect()]
+    assert max(shards) == 39 and min(shards) == 0
