@@ -15,7 +15,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobiflow.functions.times import ntz, to_local
@@ -39,11 +39,19 @@ def ols(rows: DataFrame, target: str, terms: list[str]) -> DataFrame:
     )
 
 
+def mean_weather(rows: DataFrame) -> dict[str, float]:
+    """Mean of each weather term over ``rows``, to stand in where it is not known (0 if it never is)."""
+    means = rows.agg(*[F.avg(c).alias(c) for c in WEATHER_TERMS]).first()
+    return {c: means[c] or 0.0 for c in WEATHER_TERMS}
+
+
 def station_hour_features(fact: DataFrame, weather: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per station-hour: time, calendar and weather features, the current empty share, and
     whether the station has an empty report in the next UTC hour (the label).
 
-    The label is NULL where the next hour has no reports, as after a station's last one.
+    ``weather`` is what was known of an hour's weather before it began, as a
+    prediction has no more than that. The label is NULL where the next hour has no reports, as after
+    a station's last one.
     """
     w = Window.partitionBy("station_id").orderBy("last_reported_hourly_utc")
     next_hour = F.col("last_reported_hourly_utc") + F.expr("INTERVAL 1 HOUR")
@@ -68,7 +76,7 @@ def station_hour_features(fact: DataFrame, weather: DataFrame, calendar: DataFra
     return (
         rows.join(cal, "last_reported_date_cet", "left")
         .join(wx, "next_hour", "left")
-        .fillna(0.0, subset=["is_holiday", "is_weekend", *WEATHER_TERMS])
+        .fillna(0.0, subset=["is_holiday", "is_weekend"])
         .withColumns(
             {
                 "hour_sin": F.sin(2 * 3.141592653589793 * (hour + 1) / 24),
@@ -88,14 +96,17 @@ def empty_risk(features: DataFrame, split_at: datetime) -> tuple[DataFrame, floa
     Returns the scored rows and the area under the ROC curve on the held-out
     hours from ``split_at`` on. Hours whose next hour is not known are scored
     as well, with a NULL ``was_empty``, but neither trained on nor evaluated.
-    Hours whose reports count no bikes have a NULL probability.
+    Hours whose reports count no bikes have a NULL probability. Unknown weather
+    is taken to be the mean of the training hours.
     """
     counted = F.col("pct_time_empty").isNotNull() & F.col("avg_num_bikes_available").isNotNull()
     usable = counted & F.col("label").isNotNull()
     assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw", outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    train = features.where(usable & (F.col("last_reported_hourly_utc") < ntz(split_at)))
+    before_split = usable & (F.col("last_reported_hourly_utc") < ntz(split_at))
+    features = features.fillna(mean_weather(features.where(before_split)))
+    train = features.where(before_split)
     model = Pipeline(stages=[assembler, scaler, lr]).fit(train)
     scored = model.transform(features)
     held_out = scored.where(usable & (F.col("last_reported_hourly_utc") >= ntz(split_at)))
@@ -113,54 +124,80 @@ def empty_risk(features: DataFrame, split_at: datetime) -> tuple[DataFrame, floa
 
 def hourly_profile(fact: DataFrame) -> DataFrame:
     """Per station, local hour and weekday/weekend: mean bikes and empty share."""
-    kind = F.when(F.weekday("last_reported_date_cet") >= 5, "weekend").otherwise("weekday")
-    return fact.groupBy("station_id", kind.alias("day_kind"), F.col("last_reported_hour_cet").alias("hour_cet")).agg(
+    kind = day_kind("last_reported_date_cet").alias("day_kind")
+    return fact.groupBy("station_id", kind, F.col("last_reported_hour_cet").alias("hour_cet")).agg(
         F.avg("avg_num_bikes_available").alias("mean_bikes"), F.avg("pct_time_empty").alias("mean_empty")
     )
 
 
-def forecast_bikes(fact: DataFrame, forecast_weather: DataFrame, target_day_start: datetime) -> DataFrame:
-    """Hourly mean bikes per station for the 24 UTC hours from ``target_day_start``.
+def day_kind(day: Column | str) -> Column:
+    return F.when(F.weekday(day) >= 5, "weekend").otherwise("weekday")
+
+
+SLOT = ["station_id", "day_kind", "hour_cet"]
 
-    A linear model on the station's own mean for that local hour and day kind
-    (from history before the target day) and the hour's weather; the target
-    day's weather comes from the latest forecast issued before each hour.
+
+def forecast_bikes(history: DataFrame, weather: DataFrame, targets: DataFrame) -> DataFrame:
+    """Forecast mean bikes for ``targets``, rows of ``station_id`` and ``hour_utc``.
+
+    A linear model on the station's usual bikes and empty share at that local hour and
+    kind of day, and on the hour's forecast weather. A training hour is left out of its
+    own station's means, so that the model learns from what it can know. Hours without
+    a usual level take the station's overall mean, new stations that of all stations at
+    that hour, or of all hours; without any history the forecast is 0. Unknown weather is taken to be the
+    mean of the training hours. Every target row gets a forecast.
     """
-    history = fact.where(F.col("last_reported_hourly_utc") < ntz(target_day_start))
-    profile = hourly_profile(history)
-    kind = F.when(F.weekday("last_reported_date_cet") >= 5, "weekend").otherwise("weekday")
-    obs_weather = forecast_weather.select(F.col("time").alias("last_reported_hourly_utc"), *WEATHER_TERMS)
-    train = (
-        history.withColumn("day_kind", kind)
-        .withColumnRenamed("last_reported_hour_cet", "hour_cet")
-        .join(profile, ["station_id", "day_kind", "hour_cet"])
-        .join(obs_weather, "last_reported_hourly_utc", "left")
-        .fillna(0.0, subset=WEATHER_TERMS)
-    )
-    cols = ["mean_bikes", "mean_empty", *WEATHER_TERMS]
-    assembler = VectorAssembler(inputCols=cols, outputCol="features")
-    model = LinearRegression(featuresCol="features", labelCol="avg_num_bikes_available", regParam=0.01).fit(
-        assembler.transform(train.dropna(subset=["avg_num_bikes_available", "mean_bikes", "mean_empty"]))
-    )
-    spark = fact.sparkSession
-    hours = spark.range(24).select(
-        (ntz(target_day_start) + F.make_dt_interval(F.lit(0), F.col("id").cast("int"))).alias("hour_utc")
-    )
+    known = history.dropna(subset=["avg_num_bikes_available", "pct_time_empty"]).select(
+        "station_id",
+        F.col("last_reported_hourly_utc").alias("hour_utc"),
+        day_kind("last_reported_date_cet").alias("day_kind"),
+        F.col("last_reported_hour_cet").alias("hour_cet"),
+        F.col("avg_num_bikes_available").alias("bikes"),
+        F.col("pct_time_empty").alias("empty"),
+    )
+    slots = known.groupBy(*SLOT).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("bikes").alias("sum_bikes"), F.sum("empty").alias("sum_empty")
+    ).checkpoint()
+
+    def means(keys: list[str], suffix: str) -> DataFrame:
+        return slots.groupBy(*keys).agg(
+            *[(F.sum(f"sum_{c}") / F.sum("n")).alias(f"{c}_{suffix}") for c in ("bikes", "empty")]
+        )
+
+    weather = weather.select(F.col("time").alias("hour_utc"), *WEATHER_TERMS)
+    others = F.col("n") - 1
+    train = known.join(slots.where("n > 1"), SLOT).join(weather, "hour_utc", "left").select(
+        "bikes",
+        ((F.col("sum_bikes") - F.col("bikes")) / others).alias("mean_bikes"),
+        ((F.col("sum_empty") - F.col("empty")) / others).alias("mean_empty"),
+        *WEATHER_TERMS,
+    ).checkpoint()
+    usual_weather = mean_weather(train)
+
     local = to_local("hour_utc")
-    target = hours.select(
-        "hour_utc",
-        F.hour(local).alias("hour_cet"),
-        F.when(F.weekday(F.to_date(local)) >= 5, "weekend").otherwise("weekday").alias("day_kind"),
-    )
-    rows = profile.join(target, ["day_kind", "hour_cet"]).join(
-        forecast_weather.select(F.col("time").alias("hour_utc"), *WEATHER_TERMS), "hour_utc", "left"
-    ).fillna(0.0, subset=WEATHER_TERMS)
-    scored = model.transform(assembler.transform(rows.dropna(subset=["mean_bikes", "mean_empty"])))
-    return scored.select(
+    rows = targets.select("station_id", "hour_utc", F.hour(local).alias("hour_cet"), day_kind(F.to_date(local)).alias("day_kind"))
+    for keys, suffix in ((SLOT, "slot"), (["station_id"], "station"), (SLOT[1:], "hour"), ([], "all")):
+        found = means(keys, suffix)
+        rows = rows.join(found, keys, "left") if keys else rows.join(F.broadcast(found), how="left")
+
+    def usual(column: str) -> Column:
+        levels = [f"{column}_{suffix}" for suffix in ("slot", "station", "hour", "all")]
+        return F.coalesce(*levels, F.lit(0.0)).alias(f"mean_{column}")
+
+    rows = rows.join(weather, "hour_utc", "left").select("station_id", "hour_utc", usual("bikes"), usual("empty"), *WEATHER_TERMS)
+    if train.isEmpty():
+        forecast = rows.withColumn("prediction", F.col("mean_bikes"))
+    else:
+        assembler = VectorAssembler(inputCols=["mean_bikes", "mean_empty", *WEATHER_TERMS], outputCol="features")
+        model = LinearRegression(featuresCol="features", labelCol="bikes", regParam=0.01).fit(
+            assembler.transform(train.fillna(usual_weather))
+        )
+        forecast = model.transform(assembler.transform(rows.fillna(usual_weather)))
+    return forecast.select(
         "station_id",
         "hour_utc",
         to_local("hour_utc").alias("hour_cet"),
-        F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_bikes"),
+        F.greatest("prediction", F.lit(0.0)).alias("forecast_bikes"),
         F.col("mean_bikes").alias("profile_bikes"),
     )
 

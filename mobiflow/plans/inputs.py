@@ -27,11 +27,10 @@ def status_reports(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "station_reports", RAW_STATUS_COLUMNS)
 
 
-def change_log(spark: SparkSession, root: str) -> DataFrame:
+def change_log(spark: SparkSession, root: str, arrived_before: datetime | None = None) -> DataFrame:
     configure_session(spark)
-    return build_change_log(
-        read_table(spark, root, "station_info_docs", ["file_path", "system_id", "landed_at", "data", "stations"])
-    )
+    docs = read_table(spark, root, "station_info_docs", ["file_path", "system_id", "landed_at", "data", "stations"])
+    return build_change_log(docs if arrived_before is None else docs.where(F.col("landed_at") < ntz(arrived_before)))
 
 
 def history(spark: SparkSession, root: str, log: DataFrame | None = None) -> DataFrame:
@@ -75,3 +74,11 @@ def fact_bound(start_date: date = FACT_START) -> datetime:
 def station_fact(spark: SparkSession, root: str, match: str = "as_of", hist: DataFrame | None = None) -> DataFrame:
     """Rows of the hourly station fact."""
     return fct_hourly_station_status(hourly_status(spark, root, match, since=fact_bound(), hist=hist))
+
+
+def station_fact_known_at(spark: SparkSession, root: str, moment: datetime) -> DataFrame:
+    """The station fact as it could be built at ``moment`` (UTC), from what had arrived before."""
+    reports = current_reports(status_reports(spark, root).where(F.col("loaded_at") < ntz(moment)))
+    recent = reports.where(F.col("last_reported") >= ntz(fact_bound()))
+    hist = history(spark, root, change_log(spark, root, moment))
+    return fct_hourly_station_status(hourly_station_status(flag_reports(attach_capacity(recent, hist))))

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mobiflow.functions.times import ntz
 from mobiflow.operators.models import (
     WEATHER_TERMS,
     empty_risk,
@@ -33,10 +34,12 @@ def occupancy_weather_regression(spark: SparkSession, root: str) -> DataFrame:
 
 def empty_risk_scores(spark: SparkSession, root: str, holdout: timedelta = timedelta(days=7)) -> tuple[DataFrame, float]:
     fact = inputs.station_fact(spark, root).checkpoint()
-    observed = classified_hours(spark, root).select("timestamp_utc", *WEATHER_TERMS)
     forecast = latest_forecast_per_hour(spark, root).select(F.col("time").alias("timestamp_utc"), *WEATHER_TERMS)
-    # Coming hours are not observed yet.
-    weather = observed.unionByName(forecast.join(observed, "timestamp_utc", "left_anti"))
+    # Without a forecast for the coming hour, the weather of the hour before it is what is known.
+    hour_before = classified_hours(spark, root).select(
+        (F.col("timestamp_utc") + F.expr("INTERVAL 1 HOUR")).alias("timestamp_utc"), *WEATHER_TERMS
+    )
+    weather = forecast.unionByName(hour_before.join(forecast, "timestamp_utc", "left_anti"))
     features = station_hour_features(fact, weather, build_dim_calendar(spark, root)).checkpoint()
     split_at = next_day_start(fact) - holdout
     return empty_risk(features, split_at)
@@ -51,7 +54,10 @@ def station_empty_risk_model(spark: SparkSession, root: str) -> DataFrame:
 def bikes_availability_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Hourly mean bikes per station for the day after the data, from history and forecast weather."""
     fact = inputs.station_fact(spark, root).checkpoint()
-    return forecast_bikes(fact, latest_forecast_per_hour(spark, root), next_day_start(fact))
+    start = ntz(next_day_start(fact))
+    hours = F.sequence(start, start + F.expr("INTERVAL 23 HOURS"), F.expr("INTERVAL 1 HOUR"))
+    targets = fact.select("station_id").distinct().select("station_id", F.explode(hours).alias("hour_utc"))
+    return forecast_bikes(fact, latest_forecast_per_hour(spark, root), targets)
 
 
 def station_usage_clusters(spark: SparkSession, root: str) -> DataFrame:

@@ -7,9 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mobiflow.config import DATA_NOW, LOOKBACK
+from mobiflow.config import DATA_NOW, FACT_START, LOOKBACK
 from mobiflow.functions.times import floor_hour, hour_start, ntz, utc_now
+from mobiflow.operators.json_fields import field_sightings
 from mobiflow.operators.sequences import count_changes, missing_hours, runs, state_per_time
+from mobiflow.operators.service_level import seconds_in_states, station_states
 from mobiflow.operators.stations import (
     EPOCH,
     RAW_STATUS_COLUMNS as REPORT_COLUMNS,
@@ -182,6 +184,17 @@ def station_bike_turnover(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def station_service_level(spark: SparkSession, root: str, now: datetime = DATA_NOW) -> DataFrame:
+    """Seconds each station was closed, empty, full and usable per local day, for the operator's report."""
+    states = station_states(current_reports(inputs.status_reports(spark, root)))
+    return seconds_in_states(states.where(F.col("at") != 0), FACT_START, now)
+
+
+def status_schema_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every field that status messages ever held, with its types and first and last sighting."""
+    return field_sightings(_messages(spark, root), "value", "kafka_timestamp")
+
+
 def feed_gaps(spark: SparkSession, root: str, now: datetime = DATA_NOW) -> DataFrame:
     """The stretches of hours in which a feed brought nothing usable: what to backfill."""
     configure_session(spark)

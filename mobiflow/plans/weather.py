@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobiflow.functions.times import seconds_between
+from mobiflow.functions.times import ntz, seconds_between
 from mobiflow.operators.weather import (
     MEASURES,
     classify_weather,
@@ -75,9 +75,15 @@ def build_fct_hourly_weather(spark: SparkSession, root: str) -> DataFrame:
     return fct_hourly_weather(classified_hours(spark, root))
 
 
-def latest_forecast_per_hour(spark: SparkSession, root: str) -> DataFrame:
-    """For each hour, the most recent forecast issued before the hour began."""
-    fc = forecast_rows(_responses(spark, root)).where(F.col("forecast_fetched_at") < F.col("time"))
+def latest_forecast_per_hour(spark: SparkSession, root: str, arrived_before: datetime | None = None) -> DataFrame:
+    """For each hour, the most recent forecast issued before the hour began.
+
+    With ``arrived_before``, only of the forecasts fetched before that time.
+    """
+    responses = _responses(spark, root)
+    if arrived_before is not None:
+        responses = responses.where(F.col("fetched_at") < ntz(arrived_before))
+    fc = forecast_rows(responses).where(F.col("forecast_fetched_at") < F.col("time"))
     best = fc.groupBy("time").agg(
         F.max_by(F.struct("forecast_fetched_at", *MEASURES), F.col("forecast_fetched_at")).alias("f")
     )
