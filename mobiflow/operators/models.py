@@ -144,8 +144,8 @@ def forecast_bikes(history: DataFrame, weather: DataFrame, targets: DataFrame) -
     kind of day, and on the hour's forecast weather. A training hour is left out of its
     own station's means, so that the model learns from what it can know. Hours without
     a usual level take the station's overall mean, new stations that of all stations at
-    that hour, or of all hours; without any history the forecast is 0. Unknown weather is taken to be the
-    mean of the training hours. Every target row gets a forecast.
+    that hour, or of all hours; without any history the forecast is 0. Unknown weather
+    is taken to be the mean of the training hours. Every target row gets a forecast.
     """
     known = history.dropna(subset=["avg_num_bikes_available", "pct_time_empty"]).select(
         "station_id",

@@ -39,7 +39,7 @@ def _load_runs(reports: DataFrame) -> DataFrame:
 
 
 def recomputed_from(runs: DataFrame, refreshes: list[datetime], lookback: timedelta = LOOKBACK) -> list[datetime]:
-    """The hour from which each refresh recomputes, as one row with a value per refresh."""
+    """The hour from which each refresh recomputes; one value per refresh reaches the driver."""
     newest = [
         F.max(F.when((F.col("loaded_at") < ntz(t)) & ~F.coalesce(F.col("replaced_at") < ntz(t), F.lit(False)), F.col("newest_hour")))
         for t in refreshes[:-1]
