@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobiflow.functions.times import floor_hour, ntz
-from mobiflow.operators.refreshes import STATION_HOUR, hourly_as_refreshed, stale_station_hours, with_refreshes
+from mobiflow.operators.refreshes import STATION_HOUR, hours_by_refresh, last_refreshed, stale_station_hours, with_refreshes
 from mobiflow.operators.station_history import attach_capacity
 from mobiflow.operators.stations import FACT_COLUMNS, current_reports, fct_hourly_station_status, flag_reports, hourly_station_status
 from mobiflow.plans import inputs
@@ -65,9 +65,9 @@ def repair_station_hours(spark: SparkSession, table: str, fresh: DataFrame, hour
 def store_refreshed_fact(spark: SparkSession, root: str, refreshes: list[datetime], hist: DataFrame, table: str) -> DataFrame:
     """Store the station fact as ``refreshes`` leave it; returns the station-hours that are out of date."""
     reports = with_refreshes(inputs.status_reports(spark, root), refreshes).where(F.col("last_reported") >= ntz(inputs.fact_bound()))
-    fact = fct_hourly_station_status(hourly_as_refreshed(flag_reports(attach_capacity(reports, hist))))
-    replace_table(_with_day(fact), table, DAY)
-    return stale_station_hours(reports).checkpoint()
+    hours = hours_by_refresh(flag_reports(attach_capacity(reports, hist))).checkpoint()
+    replace_table(_with_day(fct_hourly_station_status(last_refreshed(hours))), table, DAY)
+    return stale_station_hours(hours).checkpoint()
 
 
 def recomputed_hours(spark: SparkSession, root: str, hours: DataFrame, hist: DataFrame) -> DataFrame:

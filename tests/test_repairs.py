@@ -54,6 +54,14 @@ def test_one_pass_equals_refreshes_run_one_after_the_other(spark, tmp_path):
     assert _rows(one_pass) == _rows(stored.select(*one_pass.columns))
 
 
+def test_reports_are_not_compared_with_every_refresh(spark, data_dir):
+    """Hours and load runs are compared with the refreshes once each; a report only looks up the result."""
+    reports = inputs.status_reports(spark, f"{data_dir}/sf0.001")
+    plan = with_refreshes(reports, repairs.REFRESHES)._jdf.queryExecution().optimizedPlan().toString()
+    assert "make_timestamp_ntz(" in plan
+    assert not [line for line in plan.splitlines() if "make_timestamp_ntz(" in line and "CASE WHEN" in line]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_repair_makes_the_fact_equal_a_full_build(spark, data_dir, tmp_path, folder):
     root, table = f"{data_dir}/{folder}", str(tmp_path / "fact")

@@ -149,6 +149,18 @@ def test_busy_station_spreads_over_tasks_and_meets_few_versions(spark):
     assert {(r["station_capacity"], r["version_count"]) for r in every.collect()} == {(20, 500), (30, 500)}
 
 
+def test_capacities_are_broadcast_however_many_stations(spark):
+    hist = spark.createDataFrame([("1", datetime(2025, 9, 1), None, 20)], HIST_SCHEMA)
+    reports = spark.createDataFrame([("1", datetime(2025, 9, 2))], "station_id string, last_reported timestamp_ntz")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [attach_capacity(reports, hist, match)._jdf.queryExecution().executedPlan().toString() for match in ("as_of", "all")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert all("BroadcastHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans)
+
+
 def test_rebalancing_needs(spark):
     fact = spark.createDataFrame(
         [("1", 8, 1.0, 18.0), ("1", 8, 2.0, None), ("1", 9, None, 4.0), ("2", 8, 0.0, 0.0), ("3", 8, 0.0, 0.0)],
