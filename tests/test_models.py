@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from mobiflow.operators.models import usage_clusters
 from mobiflow.plans import inputs, models
 from mobiflow.plans.weather import build_fct_hourly_weather
 
@@ -58,6 +59,20 @@ def test_every_station_gets_one_cluster(spark, data_dir):
     assert {r[0] for r in clusters.select("usage_profile").distinct().collect()} <= {"residential", "commuter", "leisure"}
 
 
+def test_clustering_computes_the_profile_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(hour):
+        computed.add(1)
+        return abs(hour - 12.0)
+
+    slots = spark.range(12).selectExpr("cast(id as string) station_id", "id").crossJoin(spark.range(24).toDF("hour_cet"))
+    bikes = F.udf(counted, "double")("hour_cet") + F.col("id") % 3
+    profile = slots.select("station_id", F.lit("weekday").alias("day_kind"), "hour_cet", bikes.alias("mean_bikes"), F.lit(0.0).alias("mean_empty"))
+    assert usage_clusters(profile).count() == 12
+    assert computed.value == 12 * 24
+
+
 def test_forecast_covers_next_day(spark, data_dir):
     fc = models.bikes_availability_forecast(spark, f"{data_dir}/sf0.01")
     assert fc.select("hour_utc").distinct().count() == 24
