@@ -17,6 +17,9 @@ from mobiflow.plans.weather import latest_forecast_per_hour
 from mobiflow.session import work_dir
 from mobiflow.sources.sinks import replace_table
 
+# By then everything has arrived.
+END_OF_TIME = datetime(9999, 1, 1)
+
 LAST_WEEK = [date(2025, 10, 26) + timedelta(days=n) for n in range(7)]
 
 
@@ -74,11 +77,12 @@ def backtest_bikes_forecast(spark: SparkSession, root: str, days: list[date] = L
 
     For each day the model is fitted anew on what had arrived before the day's midnight.
     """
-    scored = hours_with_week_before(inputs.station_fact(spark, root)).where(F.col("date_cet").isin(days)).checkpoint()
+    midnights = [local_to_utc(datetime.combine(day, time())) for day in days]
+    *known, fact = inputs.station_facts_known_at(spark, root, [*midnights, END_OF_TIME])
+    scored = hours_with_week_before(fact).where(F.col("date_cet").isin(days)).checkpoint()
     forecasts = []
-    for day in days:
-        midnight = local_to_utc(datetime.combine(day, time()))
-        history = inputs.station_fact_known_at(spark, root, midnight).where(F.col(HOUR) < ntz(midnight)).checkpoint()
+    for day, midnight, fact in zip(days, midnights, known):
+        history = fact.where(F.col(HOUR) < ntz(midnight)).checkpoint()
         targets = scored.where(F.col("date_cet") == day).select("station_id", "hour_utc")
         weather = latest_forecast_per_hour(spark, root, midnight)
         forecasts.append(forecast_bikes(history, weather, targets).select("station_id", "hour_utc", "forecast_bikes"))

@@ -111,14 +111,16 @@ HOURLY_STREAM_COLUMNS = [
 ]
 
 
-def _partials(flagged: DataFrame) -> DataFrame:
+def hourly_partials(flagged: DataFrame, *apart: str) -> DataFrame:
+    """Sums and counts behind the hourly rollup, kept apart by the columns ``apart``; they can be merged."""
+
     def s(c):
         return F.sum(c).cast("long")
 
     def n(c):
         return F.count(c)
 
-    return flagged.groupBy("station_id", floor_hour("last_reported").alias("last_reported_hourly_utc")).agg(
+    return flagged.groupBy("station_id", floor_hour("last_reported").alias("last_reported_hourly_utc"), *apart).agg(
         F.count(F.lit(1)).alias("n_rows"),
         s("num_bikes_available").alias("sum_bikes"),
         n("num_bikes_available").alias("n_bikes"),
@@ -135,7 +137,7 @@ def _partials(flagged: DataFrame) -> DataFrame:
     )
 
 
-def _merge_partials(partials: DataFrame) -> DataFrame:
+def merge_partials(partials: DataFrame) -> DataFrame:
     aggs = {
         "sum": lambda c: F.sum(c),
         "bool_or": lambda c: F.bool_or(c),
@@ -245,7 +247,7 @@ class HourlyStatusUpdater:
         )
         overwrite_partitions(run_rows.unionByName(part_rows).withColumn("batch_id", F.lit(batch_id)), self.runs_path, ["batch_id"])
 
-        partials = _partials(flag_reports(attach_capacity(rows, self.history))).withColumns(
+        partials = hourly_partials(flag_reports(attach_capacity(rows, self.history))).withColumns(
             {"hour_date": F.to_date("last_reported_hourly_utc"), "batch_id": F.lit(batch_id)}
         )
         overwrite_partitions(partials, self.partials_path, ["hour_date", "batch_id"])
@@ -256,7 +258,7 @@ class HourlyStatusUpdater:
             "station_id", "last_reported_hourly_utc", "hour_date"
         )
         history = spark.read.parquet(self.partials_path).where(F.col("batch_id") <= batch_id)
-        recomputed = _merge_partials(
+        recomputed = merge_partials(
             history.join(touched.select("hour_date").distinct(), "hour_date", "left_semi").join(
                 touched, ["station_id", "last_reported_hourly_utc", "hour_date"], "left_semi"
             )

@@ -3,10 +3,12 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from mobiflow.functions.times import ntz
 from mobiflow.operators.known_reports import newest_known_report
 from mobiflow.operators.models import forecast_bikes
-from mobiflow.plans import forecasts
+from mobiflow.plans import forecasts, inputs
 
 REPORTS = (
     "station_id string, last_reported timestamp_ntz, loaded_at timestamp_ntz, num_bikes_available int, "
@@ -81,6 +83,22 @@ def test_repeated_local_hour_is_scored_twice(spark):
     assert sorted((r.hour_utc.hour, r.actual, r.naive) for r in got) == [(0, 6.0, 4.0), (1, 7.0, 4.0)]
 
 
+def test_facts_known_at_moments_equal_builds_from_what_had_arrived(spark, data_dir, tmp_path):
+    """Also just before the October list lands, when its new stations have no capacity yet."""
+    root, moments = f"{data_dir}/sf0.01", [datetime(2025, 10, 1), datetime(2025, 10, 26, 22)]
+    columns = ["station_id", "last_reported_hourly_utc", "avg_num_bikes_available", "pct_time_empty"]
+    for moment, fact in zip(moments, inputs.station_facts_known_at(spark, root, moments)):
+        arrived = str(tmp_path / f"{moment:%d}")
+        for name, time in (("station_reports", "loaded_at"), ("station_info_docs", "landed_at")):
+            table = spark.read.parquet(f"{root}/{name}.parquet")
+            table.where(F.col(time) < ntz(moment)).write.parquet(f"{arrived}/{name}.parquet")
+        hours = F.col("last_reported_hourly_utc") < ntz(moment)
+        expected = inputs.station_fact(spark, arrived).where(hours).select(*columns)
+        got = fact.where(hours).select(*columns)
+        assert {tuple(r) for r in got.collect()} == {tuple(r) for r in expected.collect()} != set()
+        assert not [f for f in got.inputFiles() if "station_reports" in f]
+
+
 def test_backtest_beats_repeating_the_week_before(spark, data_dir):
     days = forecasts.LAST_WEEK[:2]
     rows = forecasts.backtest_bikes_forecast(spark, f"{data_dir}/sf0.01", days).collect()
