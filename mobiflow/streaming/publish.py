@@ -76,7 +76,7 @@ def envelopes(payloads: DataFrame, sent_at: str, city: Column, tz: str = LOCAL_T
 
 
 def publish(messages: DataFrame, sink: str, bootstrap_servers: str | None = None, topic: str | None = None) -> None:
-    """Write messages to the status topic, or as JSON lines to a folder when no broker is given."""
+    """Write messages to the status topic, or as compressed JSON lines to a folder when no broker is given."""
     if bootstrap_servers:
         (
             messages.select("key", "value")
@@ -86,7 +86,7 @@ def publish(messages: DataFrame, sink: str, bootstrap_servers: str | None = None
             .save()
         )
     else:
-        messages.write.mode("append").json(sink)
+        messages.write.mode("append").option("compression", "gzip").json(sink)
 
 
 def replay_steps(payloads: DataFrame, step: timedelta = timedelta(minutes=15)) -> DataFrame:

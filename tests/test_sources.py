@@ -27,7 +27,7 @@ from mobiflow.sources.landed import (
     read_landed_parquet,
 )
 from mobiflow.sources.sinks import overwrite_partitions, reload_partition, upsert_by_key
-from mobiflow.streaming.publish import envelopes, snapshot_payloads
+from mobiflow.streaming.publish import envelopes, publish, snapshot_payloads
 
 
 def _scratch():
@@ -181,6 +181,16 @@ def test_fetch_per_key_reports_failures(spark):
     assert got["2"][0] is None and "no such sensor" in got["2"][1]
 
 
+def test_published_messages_are_stored_compressed(spark, data_dir, tmp_path):
+    reports = latest_load_rows(spark.read.parquet(f"{data_dir}/sf0.001/station_reports.parquet"))
+    env = envelopes(snapshot_payloads(reports), "polled_at", F.lit("city")).localCheckpoint()
+    publish(env, str(tmp_path / "topic"))
+    back = spark.read.schema("sent_at timestamp_ntz, key string, value string").json(str(tmp_path / "topic"))
+    assert {tuple(r) for r in back.collect()} == {tuple(r) for r in env.collect()}
+    stored = sum(f.stat().st_size for f in (tmp_path / "topic").glob("part-*"))
+    assert stored < env.agg(F.sum(F.length("value"))).first()[0] / 2
+
+
 def test_envelopes_round_trip_through_the_status_loader(spark, data_dir):
     reports = latest_load_rows(spark.read.parquet(f"{data_dir}/sf0.001/station_reports.parquet"))
     env = envelopes(snapshot_payloads(reports), "polled_at", F.lit("city"))
