@@ -5,6 +5,9 @@
 2. MinHash samples are cut into bands; classes that agree on a band are
    candidates. The same samples, folded into a parity bitmap (an odd sketch),
    estimate a candidate pair's similarity from the population count of an XOR.
+   A parity bitmap of the whole set does the same without sampling: two bitmaps
+   never differ in more bits than the sets differ in shingles, so a pair that
+   differs in too many bits is no link, for certain.
 3. In each band bucket all members are first compared with a few hubs only: the
    smallest one and some that hashes pick, which joins most of them. Where a
    bucket still holds several components, what is left in different ones is
@@ -55,7 +58,10 @@ FINE = Sketch(1024, 32, 0.09)
 _SEEDS = mix(np.arange(1, 2 * FINE.samples + 1, dtype=np.uint64))
 _FACTOR, _OFFSET = _SEEDS[: FINE.samples] | np.uint64(1), _SEEDS[FINE.samples :]
 
-FEATURES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>"
+# 64-bit words of the parity bitmaps of whole sets: of every document, and of those whose buckets stay undecided.
+PARITY, LONG_PARITY = 8, 32
+
+FEATURES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>, parity array<long>"
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -109,6 +115,16 @@ def _sketches(samples: np.ndarray, kind: Sketch = COARSE) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.int64)
 
 
+def _parities(values: np.ndarray, starts: np.ndarray, words: int) -> np.ndarray:
+    """Parity bitmaps of whole sets, one row per set: each value flips one bit."""
+    place = mix(values ^ _OFFSET[0]) % np.uint64(64 * words)
+    word, bit = place >> np.uint64(6), np.uint64(1) << (place & np.uint64(63))
+    out = np.empty((len(starts), words), dtype=np.uint64)
+    for i in range(words if len(starts) else 0):
+        out[:, i] = np.bitwise_xor.reduceat(np.where(word == i, bit, np.uint64(0)), starts)
+    return out
+
+
 def _list_column(rows: np.ndarray, n: int, width: int, at: np.ndarray) -> pa.Array:
     """``rows`` as lists at the places ``at``, null elsewhere."""
     place = np.full(n, -1)
@@ -141,15 +157,16 @@ def _features(size: int):
                         pa.array(keys[1].view(np.int64), mask=empty),
                         _list_column(_bands(samples).copy(), len(counts), BANDS, at),
                         _list_column(_sketches(samples), len(counts), COARSE.words, at),
+                        _list_column(_parities(values, starts, PARITY), len(counts), PARITY, at),
                     ],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch", "parity"],
                 )
 
     return run
 
 
 def _fine_sketches(size: int):
-    """Long sketches of texts that have shingles: (id, sketch)."""
+    """Long sketches and parity bitmaps of texts that have shingles: (id, n_shingles, sketch, parity)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,19 +177,37 @@ def _fine_sketches(size: int):
                 sets = [x for x in sets if len(x)]
                 if not sets:
                     continue
-                ends = np.cumsum([len(x) for x in sets])
-                samples = _samples(np.concatenate(sets), np.concatenate(([0], ends[:-1])), FINE.samples)
-                sketches = _list_column(_sketches(samples, FINE), len(sets), FINE.words, np.arange(len(sets)))
-                yield pa.RecordBatch.from_arrays([part.column("id"), sketches], names=["id", "sketch"])
+                counts = np.array([len(x) for x in sets], dtype=np.int64)
+                ends = np.cumsum(counts)
+                values, starts, every = np.concatenate(sets), np.concatenate(([0], ends[:-1])), np.arange(len(sets))
+                sketches = _list_column(_sketches(_samples(values, starts, FINE.samples), FINE), len(sets), FINE.words, every)
+                parities = _list_column(_parities(values, starts, LONG_PARITY), len(sets), LONG_PARITY, every)
+                columns = {"id": part.column("id"), "n_shingles": pa.array(counts), "sketch": sketches, "parity": parities}
+                yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
 
+def _differing(a: str, b: str) -> Column:
+    """Number of bits in which two bitmaps differ."""
+    # An unrolled sum would make the join's compiled method too long for the JVM to optimise.
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+
+
+def _possible(a: str, b: str, similarity: float) -> Column:
+    """False only for pairs whose whole sets are certainly less similar than ``similarity``.
+
+    Takes the columns ``parity`` and ``n_shingles`` under the prefixes ``a`` and ``b``.
+    Sets of x and y shingles that differ in d have a similarity of (x + y - d) / (x + y + d).
+    """
+    percent = round(100 * similarity)
+    both = F.col(f"{a}n_shingles") + F.col(f"{b}n_shingles")
+    return _differing(f"{a}parity", f"{b}parity") * (100 + percent) <= both * (100 - percent)
+
+
 def _likely(a: str, b: str, similarity: float, kind: Sketch) -> Column:
     """Whether two odd sketches may belong to sets of at least ``similarity``."""
-    differing = F.lit(0)
-    for i in range(kind.words):
-        differing = differing + F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i]))
+    differing = _differing(a, b)
     # J = 1 + bits / (4 * samples) * ln(1 - 2 * differing / bits), solved for the count.
     bits, floor = 64 * kind.words, max(0.0, similarity - kind.slack)
     most = bits / 2 * (1 - np.exp((floor - 1) * 4 * kind.samples / bits))
@@ -256,7 +291,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, shingle_words: in
     classes = stored(known.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id")), "classes")
     firsts = stored(
         known.join(classes.withColumnRenamed("class_id", "doc_id"), ["doc_id", "set_a", "set_b"], "left_semi")
-        .select(F.col("doc_id").alias("id"), "bands", "sketch"),
+        .select(F.col("doc_id").alias("id"), "n_shingles", "bands", "sketch", "parity"),
         "firsts",
     )
     members = firsts.select("id", F.explode("bands").alias("bucket"))
@@ -272,13 +307,13 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, shingle_words: in
         .join(crowded.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"),
         "texts",
     )
-    sketches = firsts.select("id", "sketch")
+    sketches = firsts.select("id", "n_shingles", "sketch", "parity")
     pairs = (
         crowded.select(F.explode("hubs").alias("hub"), "id").where("hub <> id")
         .select(F.least("hub", "id").alias("hub"), F.greatest("hub", "id").alias("id")).distinct()
         .join(sketches, "id")
-        .join(sketches.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub")
-        .where(_likely("sketch", "hub_sketch", similarity, COARSE))
+        .join(sketches.select(F.col("id").alias("hub"), *[F.col(c).alias(f"hub_{c}") for c in sketches.columns[1:]]), "hub")
+        .where(_possible("", "hub_", similarity) & _likely("sketch", "hub_sketch", similarity, COARSE))
     )
     links = stored(confirmed_links(pairs, texts, similarity, shingle_words), "stars")
     components = stored(connected_components(links), "components")
@@ -287,18 +322,18 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, shingle_words: in
     if not rest.isEmpty():
         fine = stored(
             texts.join(rest.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-            .select(F.col("doc_id").alias("id"), "text").mapInArrow(_fine_sketches(shingle_words), "id long, sketch array<long>"),
+            .select(F.col("doc_id").alias("id"), "text")
+            .mapInArrow(_fine_sketches(shingle_words), "id long, n_shingles long, sketch array<long>, parity array<long>"),
             "sketches",
         )
-        rest = stored(rest.join(fine, "id").join(firsts.select("id", "bands"), "id"), "rest")
-        left, right = (
-            rest.select("bucket", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "component_id", "sketch", "bands")]) for side in "lr"
-        )
+        rest = stored(rest.join(fine.join(firsts.select("id", "bands"), "id"), "id"), "rest")
+        left, right = (rest.select("bucket", *[F.col(c).alias(f"{side}_{c}") for c in rest.columns if c != "bucket"]) for side in "lr")
         # A pair that shares several buckets is taken in one of them.
         once = F.col("bucket") == F.array_min(F.array_intersect("l_bands", "r_bands"))
         pairs = (
             left.join(right, "bucket")
-            .where(F.expr("l_component_id <> r_component_id AND l_id < r_id") & _likely("l_sketch", "r_sketch", similarity, FINE) & once)
+            .where(F.expr("l_component_id <> r_component_id AND l_id < r_id"))
+            .where(_possible("l_", "r_", similarity) & _likely("l_sketch", "r_sketch", similarity, FINE) & once)
             .select(F.col("l_id").alias("hub"), F.col("r_id").alias("id"))
         )
         more = stored(confirmed_links(pairs, texts, similarity, shingle_words), "more")

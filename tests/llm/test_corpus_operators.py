@@ -13,6 +13,7 @@ from itertools import combinations
 import pytest
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from mobiflow.llm import near_dups
 from mobiflow.llm.decontaminate import benchmark_overlap, drop_contaminated
 from mobiflow.llm.licenses import find_licenses
 from mobiflow.llm.line_dedup import drop_shared_lines
@@ -144,6 +145,22 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert {r.doc_id for r in known(drop_near_duplicates(docs))} == {i for i, g in group.items() if i == g}
 
 
+def test_texts_just_below_the_threshold_are_not_compared_in_full(spark, monkeypatch):
+    base = [f"shared{k}" for k in range(100)]
+    # Any two texts have 96 of 136 shingles in common: 0.71.
+    rows = [(i, " ".join([*base, *(f"own{i}x{k}" for k in range(20))])) for i in range(40)]
+    confirm, sizes = near_dups.confirmed_links, []
+
+    def counted(pairs, *args):
+        sizes.append(pairs.count())
+        return confirm(pairs, *args)
+
+    monkeypatch.setattr(near_dups, "confirmed_links", counted)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(i, i) for i in range(40)}
+    assert len(sizes) == 2 and sum(sizes) < len(rows)
+
+
 def test_benchmark_overlap_matches_a_scan(spark, docs, empty):
     source = re.findall(ITEM_WORD, lower(dict(ROWS)[100]))
     items = [(1, " ".join(source[20:45]).upper().replace("É", "é")), (2, "one"), (3, None), (4, "..."), (5, "not in any text"), (None, "one"), (1, "one")]
