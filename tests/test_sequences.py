@@ -93,3 +93,10 @@ def test_deduplication_counts_removed_rows(spark, data_dir, tmp_path):
     current = latest_load_rows(reports)
     assert removed == {"superseded_load_runs": reports.count() - current.count(), "exact_repeats": current.count() - current.distinct().count()}
     assert sum(removed.values()) > 0
+
+
+def test_deduplication_deals_reports_to_tasks_of_bounded_size(spark, data_dir, tmp_path, monkeypatch):
+    reports = inputs.status_reports(spark, f"{data_dir}/sf0.001")
+    monkeypatch.setattr(status, "REPORTS_PER_TASK", reports.count() // 6, raising=False)
+    status.store_deduplicated(reports, str(tmp_path / "reports"))
+    assert len(list((tmp_path / "reports").glob("part-*.parquet"))) >= 6
