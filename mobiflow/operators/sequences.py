station_outage_runs: find runs in one pass over the report times

Symptom: station_outage_runs shuffled about seven times as many bytes as it read, and its CPU time grew with them.
Evidence: The plan sorted and dealt out all report times five times: for the runs inside a day, for the days' first and last states, for each station's last time, and again for complete and for unfinished runs. On 7.1 million reports (0.09 GB) that was 620 MB of shuffle written and 721 MB read.
Fix: Reduce each station and day once to its runs and its last times, then link the runs that touch midnight in a window over these few rows. The joins of the times with themselves are gone; no table is broadcast for it.
Effect: at 1 GB of input CPU 1485 -> 672 s, shuffle 5.91 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 0.48 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 688 -> 570 MB; at 6 GB of input CPU 4073 -> 1700 s, shuffle 22.74 -> 7.99 GB, spill 0.00 -> 0.00 GB, read 10.93 -> 2.87 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 564 -> 537 MB; with hot keys, at 1 GB of input CPU 1579 -> 633 s, shuffle 5.90 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 0.48 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 688 -> 570 MB.

@@ -31,59 +31,42 @@ def runs(times: DataFrame) -> DataFrame:
     """Maximal runs of consecutive in-state times per station.
 
     Each run gets ``run_start``, ``run_end``, ``times`` and ``rows``, and
-    ``closed`` when an out-of-state time follows it.
+    ``closed`` when another time follows it. Times of unknown state neither end
+    nor extend a run; a run that only they follow in its day is left out, unless
+    it began the day.
     """
-    t = times.withColumn("day", F.to_date("last_reported"))
-    in_day = Window.partitionBy("station_id", "day").orderBy("last_reported")
+    by_day = Window.partitionBy("station_id", "day")
+    so_far = by_day.orderBy("last_reported").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Out-of-state times seen so far in the day: constant along a run.
-    t = t.withColumn(
-        "brk", F.sum((~F.col("in_state")).cast("int")).over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    pieces = t.where("in_state").groupBy("station_id", "day", "brk").agg(
+    t = times.dropna(subset=["station_id", "last_reported"]).withColumn("day", F.to_date("last_reported"))
+    t = t.withColumn("brk", F.sum((~F.col("in_state")).cast("int")).over(so_far))
+    # One row per run inside a day, and one for all other times of the day in each state.
+    pieces = t.groupBy("station_id", "day", "in_state", F.when(F.col("in_state"), F.col("brk")).alias("piece")).agg(
         F.min("last_reported").alias("run_start"),
         F.max("last_reported").alias("run_end"),
         F.count(F.lit(1)).alias("times"),
         F.sum("rows").alias("rows"),
+        F.max("brk").alias("brk"),
+    ).withColumns({"day_breaks": F.max("brk").over(by_day), "day_end": F.max("run_end").over(by_day)})
+
+    # A run with out-of-state times on both sides in its day is complete. The others are
+    # put in order per station, with each day's last times to tell what the next day continues.
+    complete = (F.col("brk") > 0) & (F.col("brk") < F.col("day_breaks"))
+    pieces = pieces.where("run_end = day_end or (in_state and (brk = 0 or brk < day_breaks))").withColumn(
+        "complete_on", F.when(complete, F.col("day"))
     )
-    days = t.groupBy("station_id", "day").agg(
-        F.min_by("in_state", "last_reported").alias("first_in"),
-        F.max_by("in_state", "last_reported").alias("last_in"),
-        F.max("brk").alias("day_breaks"),
-    )
-    by_day = Window.partitionBy("station_id").orderBy("day")
-    # A day's first piece continues the previous reporting day's last piece
-    # when both ends are in the state.
-    days = days.withColumn("continues", F.col("first_in") & F.coalesce(F.lag("last_in").over(by_day), F.lit(False)))
-
-    pieces = pieces.join(days, ["station_id", "day"]).withColumns(
-        {
-            "leading": F.col("brk") == 0,
-            "trailing": (F.col("brk") == F.col("day_breaks")) & F.col("last_in"),
-        }
-    )
-    boundary = pieces.where(F.col("leading") | F.col("trailing"))
-    interior = pieces.where(~(F.col("leading") | F.col("trailing")))
-
-    order = Window.partitionBy("station_id").orderBy("day", "brk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts_run = ~(F.col("leading") & F.col("continues"))
-    anchored = boundary.withColumn(
-        "anchor", F.last(F.when(starts_run, F.struct("day", "brk")), ignorenulls=True).over(order)
-    )
-    parts = anchored.select("station_id", "anchor", "run_start", "run_end", "times", "rows").unionByName(
-        interior.select("station_id", F.struct("day", "brk").alias("anchor"), "run_start", "run_end", "times", "rows")
-    )
-    merged = parts.groupBy("station_id", "anchor").agg(
+    order = Window.partitionBy("station_id", "complete_on").orderBy("run_end")
+    continues = F.col("in_state") & (F.col("brk") == 0) & F.coalesce(F.lag("in_state").over(order), F.lit(False))
+    linked = pieces.withColumns(
+        {"starts": (~continues).cast("int"), "followed": F.col("complete_on").isNotNull() | F.lead("run_end").over(order).isNotNull()}
+    ).withColumn("run", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return linked.where("in_state").groupBy("station_id", "complete_on", "run").agg(
         F.min("run_start").alias("run_start"),
         F.max("run_end").alias("run_end"),
         F.sum("times").alias("times"),
         F.sum("rows").alias("rows"),
-    )
-    last_time = times.groupBy("station_id").agg(F.max("last_reported").alias("station_last"))
-    return (
-        merged.join(last_time, "station_id")
-        .withColumn("closed", F.col("station_last") > F.col("run_end"))
-        .drop("anchor", "station_last")
-    )
+        F.bool_and("followed").alias("closed"),
+    ).drop("complete_on", "run")
 
 
 def count_changes(times: DataFrame, count: str) -> DataFrame:

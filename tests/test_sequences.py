@@ -47,6 +47,32 @@ def test_runs_across_midnight_and_empty_days(spark):
     assert _as_set(runs(df)) == _single_pass(rows)
 
 
+def test_runs_read_their_times_once(spark):
+    rows = [("s", datetime(2025, 10, 1, 22), True, 1)]
+    plan = runs(spark.createDataFrame(rows, "station_id string, last_reported timestamp_ntz, in_state boolean, rows long"))._jdf.queryExecution()
+    assert plan.optimizedPlan().collectLeaves().size() == 1
+
+
+def test_runs_with_times_of_unknown_state_and_rows_without_station_or_time(spark):
+    def at(day, hour):
+        return datetime(2025, 10, day, hour)
+
+    rows = [
+        ("a", at(1, 8), True, 1), ("a", at(1, 9), None, 5), ("a", at(1, 10), True, 2), ("a", at(1, 11), False, 1),
+        # Continued on the next day, which begins with an unknown state.
+        ("b", at(1, 23), True, 1), ("b", at(2, 0), None, 1), ("b", at(2, 1), True, 1),
+        # A day that ends with an unknown state is not continued.
+        ("c", at(1, 22), True, 1), ("c", at(1, 23), None, 1), ("c", at(2, 0), True, 1),
+        ("d", at(1, 21), False, 1), ("d", at(1, 22), True, 1), ("d", at(1, 23), None, 1),
+        ("e", at(1, 8), None, 1), (None, at(1, 8), True, 1), ("f", None, True, 1),
+    ]
+    df = spark.createDataFrame(rows, "station_id string, last_reported timestamp_ntz, in_state boolean, rows long")
+    assert _as_set(runs(df)) == {
+        ("a", at(1, 8), at(1, 10), 2, 3, True), ("b", at(1, 23), at(2, 1), 2, 2, False),
+        ("c", at(1, 22), at(1, 22), 1, 1, True), ("c", at(2, 0), at(2, 0), 1, 1, False),
+    }
+
+
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])
 def test_runs_on_station_reports(spark, data_dir, folder):
     reports = without_epoch(current_reports(spark.read.parquet(f"{data_dir}/{folder}/station_reports.parquet")))
