@@ -72,8 +72,10 @@ def disruption_effect(fact: DataFrame, near: DataFrame, disrupted: DataFrame) ->
         F.count_if(~is_out).alias("usual_hours"),
         F.sum(F.when(~is_out, F.col("pct_time_empty"))).alias("usual_empty"),
     )
-    usual = per_station.groupBy("line_id", "of_day").agg((F.sum("usual_empty") / F.sum("usual_hours")).alias("usual")).dropna()
-    counted = per_station.where("hours > 0").join(usual, ["line_id", "of_day"])
+    # A window over the stations near a line, so that the station-hours are not worked out again for the usual level.
+    at_hour = Window.partitionBy("line_id", "of_day")
+    usual = F.sum("usual_empty").over(at_hour) / F.sum("usual_hours").over(at_hour)
+    counted = per_station.withColumn("usual", usual).dropna(subset=["line_id", "of_day", "usual"]).where("hours > 0")
     return counted.groupBy("line_id").agg(
         F.count_distinct("station_id").alias("stations"),
         F.sum("hours").alias("disrupted_hours"),

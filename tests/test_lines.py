@@ -68,6 +68,20 @@ def test_effect_matches_a_row_by_row_version(spark):
     assert row["mean_empty_usual"] == pytest.approx(np.mean([np.mean([u[2] for u in usual["a", r[1]]]) for r in counted]))
 
 
+def test_effect_reads_its_inputs_once_and_skips_rows_without_a_key(spark):
+    hour = datetime(2025, 10, 1, 8)
+    days = [hour + timedelta(days=d) for d in range(3)]
+    fact = [("1", days[0], 8, 0.5), ("1", days[1], 8, 0.25), ("1", days[1], 8, 0.25), ("1", days[2], 8, None), ("1", days[0], None, 1.0), (None, days[0], 8, 1.0), ("2", days[0], 8, 1.0)]
+    rows = disruption_effect(
+        spark.createDataFrame(fact, "station_id string, last_reported_hourly_cet timestamp_ntz, last_reported_hour_cet int, pct_time_empty double"),
+        spark.createDataFrame([("a", "1"), (None, "1"), ("b", "2"), ("a", None)], "line_id string, station_id string"),
+        spark.createDataFrame([("a", days[0]), ("b", days[0]), (None, days[0])], "line_id string, hour_cet timestamp_ntz"),
+    )
+    # Line b has no usual hours; an hour without a share counts as an hour.
+    assert [tuple(r) for r in rows.collect()] == [("a", 1, 1, 0.5, pytest.approx(0.5 / 3))]
+    assert rows._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 3
+
+
 def test_exposure_has_one_row_per_event_and_line(spark, data_dir):
     rows = plans.disruption_line_exposure(spark, f"{data_dir}/sf0.01")
     assert rows.count() == rows.select("event_id", "line_id").distinct().count() > 0
