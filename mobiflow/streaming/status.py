@@ -181,12 +181,13 @@ class HourlyStatusUpdater:
       ``lateness``; older rows are dropped (the first run has none).
 
     The rules are per load run, not per micro-batch, so the result is the same
-    however the runs are split into batches. The run and partition summaries
-    are one row per load run and per ingestion hour.
+    however the runs are split into batches. They are judged on one row per
+    load run and ingestion hour, few enough to broadcast however many stations
+    report, so that a batch is read twice and its rows are not shuffled for it.
 
     State lives in three tables under ``state_root``, all written per batch id
-    so that a replayed batch overwrites its own output: the run summaries
-    (newest report time, partitions first seen), the accepted partial sums
+    so that a replayed batch overwrites its own output: the load runs with
+    their partitions and newest report times, the accepted partial sums
     partitioned by UTC date, and the result table. A station-hour touched by a
     batch is recomputed from all partial sums with batch id up to the current
     one and upserted, so replaying a batch never double counts.
@@ -203,50 +204,18 @@ class HourlyStatusUpdater:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        runs = batch.groupBy("loaded_at").agg(F.max("last_reported").alias("max_reported"))
-        parts = batch.groupBy("ingestion_date", "ingestion_hour").agg(F.min("loaded_at").alias("first_loaded_at"))
-        if path_exists(spark, self.runs_path):
-            earlier = spark.read.parquet(self.runs_path).where(F.col("batch_id") < batch_id)
-            all_runs = earlier.where(F.col("kind") == "run").select("loaded_at", "max_reported").unionByName(runs)
-            all_parts = earlier.where(F.col("kind") == "partition").select(
-                "ingestion_date", "ingestion_hour", F.col("loaded_at").alias("first_loaded_at")
-            ).unionByName(parts)
-        else:
-            all_runs, all_parts = runs, parts
-        # A load run may span micro-batches: its newest report time and each
-        # partition's first load run are judged over all batches so far.
-        all_runs = all_runs.groupBy("loaded_at").agg(F.max("max_reported").alias("max_reported"))
-        first_runs = all_parts.groupBy("ingestion_date", "ingestion_hour").agg(
-            F.min("first_loaded_at").alias("first_loaded_at")
-        )
-
-        # Watermark of each run: newest report time of all earlier runs, minus lateness.
-        w = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-        marks = all_runs.select(
-            "loaded_at",
-            (F.max("max_reported").over(w) - F.expr(f"INTERVAL {int(self.lateness.total_seconds())} SECONDS")).alias(
-                "watermark"
-            ),
-        )
-
+        loads = batch.groupBy("loaded_at", "ingestion_date", "ingestion_hour").agg(
+            F.max("last_reported").alias("max_reported")
+        ).withColumn("batch_id", F.lit(batch_id))
+        overwrite_partitions(loads, self.runs_path, ["batch_id"])
+        # A load run may span micro-batches, so it is judged over all batches so far.
+        loads = spark.read.schema(loads.schema).parquet(self.runs_path).where(F.col("batch_id") <= batch_id)
         rows = (
-            batch.where(F.col("station_id").isNotNull())
-            .join(first_runs, ["ingestion_date", "ingestion_hour"])
-            .where(F.col("loaded_at") == F.col("first_loaded_at"))
-            .join(marks, "loaded_at")
+            batch.where(F.col("station_id").isNotNull() & F.col("last_reported").isNotNull())
+            .join(F.broadcast(self._first_runs(loads)), ["ingestion_date", "ingestion_hour", "loaded_at"])
             .where(F.col("watermark").isNull() | (F.col("last_reported") >= F.col("watermark")))
         )
 
-        run_rows = runs.select(
-            F.lit("run").alias("kind"), "loaded_at", "max_reported",
-            F.lit(None).cast("date").alias("ingestion_date"), F.lit(None).cast("int").alias("ingestion_hour"),
-        )
-        part_rows = parts.select(
-            F.lit("partition").alias("kind"), F.col("first_loaded_at").alias("loaded_at"),
-            F.lit(None).cast("timestamp_ntz").alias("max_reported"), "ingestion_date", "ingestion_hour",
-        )
-        overwrite_partitions(run_rows.unionByName(part_rows).withColumn("batch_id", F.lit(batch_id)), self.runs_path, ["batch_id"])
-
         partials = hourly_partials(flag_reports(attach_capacity(rows, self.history))).withColumns(
             {"hour_date": F.to_date("last_reported_hourly_utc"), "batch_id": F.lit(batch_id)}
         )
@@ -254,18 +223,25 @@ class HourlyStatusUpdater:
         if not path_exists(spark, self.partials_path):
             return
 
-        touched = spark.read.parquet(self.partials_path).where(F.col("batch_id") == batch_id).select(
-            "station_id", "last_reported_hourly_utc", "hour_date"
-        )
-        history = spark.read.parquet(self.partials_path).where(F.col("batch_id") <= batch_id)
-        recomputed = merge_partials(
-            history.join(touched.select("hour_date").distinct(), "hour_date", "left_semi").join(
-                touched, ["station_id", "last_reported_hourly_utc", "hour_date"], "left_semi"
-            )
-        )
-        result = finish_hourly(recomputed).withColumn("hour_date", F.to_date("last_reported_hourly_utc"))
+        stored = spark.read.parquet(self.partials_path)
+        changed = stored.where(F.col("batch_id") == batch_id)
+        if path_exists(spark, self.result_path):
+            keys = ["station_id", "last_reported_hourly_utc", "hour_date"]
+            earlier = stored.where(F.col("batch_id") < batch_id).join(changed.select("hour_date").distinct(), "hour_date", "left_semi")
+            changed = merge_partials(changed.unionByName(earlier.join(changed.select(*keys), keys, "left_semi")))
+        result = finish_hourly(changed).withColumn("hour_date", F.to_date("last_reported_hourly_utc"))
         upsert_by_key(spark, result, self.result_path, ["station_id", "last_reported_hourly_utc"], ["hour_date"], self.staging)
 
+    def _first_runs(self, loads: DataFrame) -> DataFrame:
+        """Each ingestion partition's first load run, with the watermark of that run."""
+        earlier_runs = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+        lateness = F.expr(f"INTERVAL {int(self.lateness.total_seconds())} SECONDS")
+        marks = loads.groupBy("loaded_at").agg(F.max("max_reported").alias("newest")).select(
+            "loaded_at", (F.max("newest").over(earlier_runs) - lateness).alias("watermark")
+        )
+        firsts = loads.groupBy("ingestion_date", "ingestion_hour").agg(F.min("loaded_at").alias("loaded_at"))
+        return firsts.join(marks, "loaded_at")
+
     def result(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.result_path).select(*HOURLY_STREAM_COLUMNS)
 

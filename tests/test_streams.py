@@ -1,6 +1,7 @@
 """Streams: restarts add nothing, results do not depend on how input is split into micro-batches."""
 
 import tempfile
+from datetime import datetime, timedelta
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -65,6 +66,41 @@ def test_hourly_stream_does_not_depend_on_batching(spark, data_dir):
     assert diff.count() == 0
 
 
+def test_hourly_update_reads_a_batch_twice_and_skips_reloads_late_and_odd_rows(spark):
+    def report(station, at, loaded, hour, bikes=1):
+        day = datetime(2025, 10, 1)
+        return (station, bikes, 3, True, True, at and day + timedelta(minutes=at), day, day.date(), hour, "f", day + timedelta(minutes=loaded), None)
+
+    reports = [
+        report("a", 300, 360, 5), report("a", 310, 360, 5, 3), report("a", 310, 360, 5, 3), report("b", 60, 360, 5),
+        report("a", 330, 400, 5, 9),  # a reload of hour 5
+        report("a", 315, 420, 6, 5), report("b", 189, 420, 6), report("b", 190, 420, 6), report(None, 400, 420, 6), report("c", None, 420, 6),
+    ]
+    first = [r for r in reports if r[8] == 5]
+    read = spark.sparkContext.accumulator(0)
+
+    def batch(rows):
+        def seen(row):
+            read.add(1)
+            return row
+
+        columns = zip(RAW_STATUS_COLUMNS, ["string", "int", "int", "boolean", "boolean", "timestamp_ntz", "timestamp_ntz", "date", "int", "string", "timestamp_ntz", "boolean"])
+        return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(seen), ", ".join(map(" ".join, columns)))
+
+    history = spark.createDataFrame([("a", datetime(2025, 9, 1), 4)], "station_id string, valid_from timestamp_ntz, capacity int")
+    found = []
+    for batches in ([reports], [first, reports[len(first):]], [first, reports[len(first):], reports[len(first):]]):
+        updater, before = HourlyStatusUpdater(history, f"{_scratch()}/state"), read.value
+        # The last batch may come again after a failure, with the same number.
+        for i, rows in enumerate(batches):
+            updater(batch(rows), min(i, 1))
+        assert read.value - before == 2 * sum(map(len, batches))
+        columns = ["station_id", "last_reported_hourly_utc", "report_count", "avg_num_bikes_available", "capacity"]
+        found.append({(r[0], r[1].hour, *r[2:]) for r in updater.result(spark).select(*columns).collect()})
+    # Hour 6 is loaded when 5:30 is the newest report time, so reports from 3:30 on count.
+    assert found == [{("a", 5, 4, 3.0, 4), ("b", 1, 1, 1.0, None)}] * 3
+
+
 def test_first_sightings_stream_equals_batch_load(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     docs = spark.read.parquet(f"{root}/disruption_docs.parquet").select("file_path", "fetched_at", "disruptions")
